@@ -17,6 +17,7 @@ from tillscore.functions.tiers import speed_tier
 from tillscore.operators.filters import apply_channel_rules, keep_in_store_if_any
 from tillscore.operators.former_staff import drop_former_staff
 from tillscore.settings import DEFAULTS, ReportSettings
+from tillscore.storage.workspace import materialise
 
 TOTALS = ("txns", "timed_txns", "within_target", "total_seconds")
 TOTALS_SCHEMA = "txns bigint, timed_txns bigint, within_target bigint, total_seconds double"
@@ -72,6 +73,15 @@ def counted_totals(
     return drop_former_staff(totals, former_staff)
 
 
+def duration_histogram(
+    checkouts: DataFrame, former_staff: DataFrame | None, settings: ReportSettings = DEFAULTS
+) -> DataFrame:
+    """`txns` per person and distinct `seconds` of the counted checkouts, null included."""
+    counts = apply_channel_rules(checkouts, settings).groupBy("staff", "seconds").count()
+    current = drop_former_staff(counts.withColumnRenamed("count", "txns"), former_staff)
+    return materialise(current, "durations")
+
+
 def plain_mean() -> Column:
     """The mean duration of a row of totals; null if no checkout was timed."""
     return F.try_divide("total_seconds", "timed_txns")

@@ -115,9 +115,9 @@ def data_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("row_no") > 0).drop("reason", "detail")
 
 
-def status_rows(parsed: DataFrame) -> DataFrame:
+def status_rows(parsed: DataFrame, *extra: str) -> DataFrame:
     """One row per upload."""
-    return parsed.where(F.col("row_no") == 0).select(*UPLOAD_COLUMNS, "reason", "detail")
+    return parsed.where(F.col("row_no") == 0).select(*UPLOAD_COLUMNS, "reason", "detail", *extra)
 
 
 def rejects_among(statuses: DataFrame) -> DataFrame:
