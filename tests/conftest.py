@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests.awkward import awkward_tables
 from tests.support import start_spark, write_tables
 
 
@@ -20,6 +21,22 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
+def folder(request):
+    """Ordinary, awkward and empty tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def land(tmp_path_factory):
     """Write rows as a new folder of landed tables, and return its path."""

@@ -4,8 +4,7 @@ import inspect
 
 import pytest
 
-from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql
 from tillscore.audits import queries as audits
 from tillscore.audits import queries_sql as audits_sql
 from tillscore.incremental import queries as incremental
@@ -49,20 +48,8 @@ STEPS = {
 }
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, tables):
-    folder = request.getfixturevalue(tables)
+def test_query_matches_its_sql(spark, query, folder):
     assert_matches_sql(query(spark, folder), folder, QUERIES[query])
 
 
