@@ -14,7 +14,10 @@ STAFF = [
 ]
 MINUTES = ["0", "-0", "-0.4", "1.5", "2", " .75 ", "+5E-1", "30", "30.01", "4000", "0.025", "1."]
 JUNK_NUMBERS = [None, "", "NULL", "1,5", "2d", "NaN", "Infinity", "1e999", "١"]
-ODD_TIMES = [None, "NA", "soon", "2024-02-30 10:00:00", "2024-03-10 02:30:00", "2000-01-01 00:00:00"]
+ODD_TIMES = [
+    *[None, "NA", "soon", "2024-02-30 10:00:00"],
+    *["2024-03-10 02:30:00", "2000-01-01 00:00:00", "1899-12-30 00:00:00"],
+]
 ORDER_TYPES = ["Pickup", "In Store", "Home DELIVERY", "In-Store NonStop", None, "N/A"]
 ORDER_SOURCES = [*["Walk In"] * 12, "Non-Stop", "non stop", 'Fair, "pop-up"', None]
 FEE_NAMES = [*["Frequent Flyer Fee"] * 3, "INFREQUENT FLYERS", "Frequent  Flyer", "Bag Fee", None]
@@ -28,7 +31,7 @@ def awkward_tables(seed=1, size=5000):
         if pick.random() < 0.05:
             return pick.choice(ODD_TIMES)
         day = datetime(2024, 2, 25) + timedelta(days=pick.choice([0, 1, 7, 8, 9, 14, 15, 29]))
-        moment = day + timedelta(minutes=30 * pick.randrange(48), seconds=pick.choice([0, 0, 1, 90]))
+        moment = day + timedelta(seconds=1800 * pick.randrange(48) + pick.choice([0, 0, 1, 90]))
         month_first = f"{moment.month}/{moment.day}/{moment.year} {moment:%I:%M:%S %p}"
         return pick.choice([str(moment), f" {moment.isoformat()} ", month_first])
 

@@ -119,6 +119,10 @@ def read_table(folder, table):
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def uploads_in_order(folder, table):
+    return sorted(read_table(folder, table), key=lambda file: (file["arrived_at"], file["file_id"]))
+
+
 def run_sql(folder, sql):
     """The result of DuckDB SQL over a folder of landed tables, as an Arrow table."""
     with duckdb.connect() as connection:

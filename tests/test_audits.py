@@ -25,7 +25,8 @@ def test_near_misses_equal_brute_force(spark, folder):
         (name, entry, brute_force.edit_distance(key, entry))
         for name, key in zip(names, map(name_key, names))
         for entry in listed
-        if key not in listed and min(len(key), len(entry)) >= 8 and brute_force.within(2, key, entry)
+        if key not in listed and min(len(key), len(entry)) >= 8
+        if brute_force.within(2, key, entry)
     ]
     assert_same_rows(queries.near_miss_former_staff(spark, folder).collect(), expected)
 

@@ -29,7 +29,8 @@ def test_only_invalid_lists_are_rejected(spark, land):
     assert queries.ingest_exclusion_files(spark, folder).isEmpty()
     rejects = queries.rejected_files(spark, folder).collect()
     assert sorted(bodies[row.file_id] for row in rejects) == sorted(INVALID)
-    assert {(row.source_table, row.reason) for row in rejects} == {("exclusion_files", "unreadable")}
+    for row in rejects:
+        assert (row.source_table, row.reason) == ("exclusion_files", "unreadable") and row.detail
 
 
 def test_a_later_list_can_take_a_name_off(spark, land):

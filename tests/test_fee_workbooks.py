@@ -84,7 +84,8 @@ def test_a_bad_workbook_is_skipped_whole_with_the_first_reason(spark, land):
 
 
 def test_rows_and_latest_workbooks_are_combined_with_their_repeats(spark, land):
-    files = [upload(n, workbook([FEE_HEADERS, *[LINE] * n]), "Fee_Transactions.xlsx") for n in (1, 2)]
+    path = "Fee_Transactions.xlsx"
+    files = [upload(lines, workbook([FEE_HEADERS, *[LINE] * lines]), path) for lines in (1, 2)]
     folder = land(fee_workbooks=files, fee_lines=[fee(receipt="8")])
     assert tuples(queries.current_fee_lines(spark, folder), "receipt_id") == [("7",)] * 2
     assert tuples(queries.all_fee_lines(spark, folder), "receipt_id") == [("7",), ("7",), ("8",)]

@@ -1,6 +1,7 @@
 """Column expressions at their edges."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +24,10 @@ def check(spark):
     return run
 
 
+def together(*expressions):
+    return lambda *columns: F.struct(*(expression(*columns) for expression in expressions))
+
+
 def test_only_exact_tokens_are_missing(check):
     cases = {None: "nan", "": "nan", "NA": "nan", "N/A": "nan", "NULL": "nan"}
     check(cells.to_staff, "cell string", {**cases, " NA": " NA", "null": "null", " ": " "})
@@ -105,8 +110,7 @@ def test_rates_round_the_scaled_double_half_to_even(check):
         (3, 2): (150.0, 1.5),
         (1, 0): (None, 0.0),
     }
-    both = lambda *counts: F.struct(metrics.per_100(*counts), metrics.conversion(*counts))
-    check(both, "acquisitions long, txns long", cases)
+    check(together(metrics.per_100, metrics.conversion), "acquisitions long, txns long", cases)
 
 
 def test_a_mean_within_rounding_error_of_a_second_is_that_second(check):
@@ -157,12 +161,11 @@ def test_advice_and_colour_for_each_pair_of_tiers(check):
         ("Green", None): ("manual_review", "#e8f8f5"),
         ("Blue", "High"): ("manual_review", "#eceff1"),
     }
-    both = lambda *pair: F.struct(tiers.recommendation(*pair), tiers.colour(*pair))
-    check(both, "speed string, acquisition string", cases)
+    check(together(tiers.recommendation, tiers.colour), "speed string, acquisition string", cases)
 
 
 def test_advice_can_be_reworded(check):
-    reworded = lambda code: display.advice_text(code, {"mentor": "Teach."})
+    reworded = partial(display.advice_text, wording={"mentor": "Teach."})
     check(reworded, "code string", {"mentor": "Teach.", "trim_time": "trim_time"})
 
 

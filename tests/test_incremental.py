@@ -4,8 +4,16 @@ from datetime import date, datetime
 
 import pytest
 
+from tests.awkward import awkward_tables
 from tests.brute_force import csv_checkouts
-from tests.support import assert_matches_sql, assert_same_rows, checkout, read_table, tuples, upload
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    checkout,
+    tuples,
+    upload,
+    uploads_in_order,
+)
 from tillscore.incremental import queries
 from tillscore.incremental.daily_totals import DailyTotals
 from tillscore.incremental.fee_ledger import FeeLedger
@@ -58,10 +66,25 @@ def test_the_ledger_in_any_order(spark, awkward_dir, tmp_path, merge_every):
     assert ledger.lines_without_receipt().count() == fee_lines.where("receipt_id IS NULL").count()
 
 
-def test_a_tier_backfill_can_be_run_again(spark, awkward_dir, tmp_path):
-    queries.speed_tier_history(spark, awkward_dir, str(tmp_path))
-    again = queries.speed_tier_history(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(again, awkward_dir, SPEED_TIER_HISTORY_SQL)
+@pytest.mark.parametrize(
+    "backfill, sql",
+    [
+        (queries.daily_totals_merge, DAILY_TOTALS_SQL),
+        (queries.fee_ledger_upsert, FEE_LEDGER_SQL),
+        (queries.speed_tier_history, SPEED_TIER_HISTORY_SQL),
+    ],
+    ids=["daily totals", "ledger", "tier history"],
+)
+def test_a_backfill_carries_on_when_more_has_landed(spark, land, tmp_path, backfill, sql):
+    tables = awkward_tables()
+    earlier = {
+        table: [row for row in tables[table] if row["arrived_at"] < datetime(2024, 3, 9)]
+        for table in ("checkouts", "fee_lines")
+    }
+    backfill(spark, land(**{**tables, **earlier}), str(tmp_path))
+    everything = land(**tables)
+    for _ in range(2):
+        assert_matches_sql(backfill(spark, everything, str(tmp_path)), everything, sql)
 
 
 @pytest.mark.parametrize("day", [6, 7])
@@ -71,20 +94,22 @@ def test_tier_history_refuses_a_date_that_it_already_covers(spark, land, tmp_pat
         return LandedTables(spark, land(checkouts=rows)).checkouts
 
     history = TierHistory(spark, str(tmp_path))
-    history.add(arrivals(7), None, "first")
+    for _ in range(2):
+        history.add(arrivals(7), None, "first")
     with pytest.raises(Exception, match="already covers"):
         history.add(arrivals(day), None, "second")
     assert tuples(history.read()) == [("Ada", date(2024, 3, 7), None, "Gray", 1)]
 
 
 def test_stored_uploads_equal_brute_force(spark, folder):
-    files = sorted(read_table(folder, "checkout_files"), key=lambda f: (f["arrived_at"], f["file_id"]))
+    files = uploads_in_order(folder, "checkout_files")
     expected = []
     for path, latest in {file["file_path"]: file for file in files}.items():
         rows = csv_checkouts(latest["file_body"])[1]
         uploads = sum(file["file_path"] == path for file in files)
         last = max((row[2] for row in rows if row[2]), default=None)
-        expected.append((path, latest["file_id"], uploads, len(rows), len({r[0] for r in rows}), last))
+        staff = {row[0] for row in rows}
+        expected.append((path, latest["file_id"], uploads, len(rows), len(staff), last))
     assert_same_rows(queries.upsert_checkout_uploads(spark, folder).collect(), expected)
 
 
@@ -100,7 +125,11 @@ def test_uploads_in_any_order_and_after_compaction(spark, land, tmp_path):
     uploads = LandedTables(spark, land(checkout_files=files)).raw("checkout_files")
     for _, rows in backwards_with_a_repeat(uploads):
         store.upsert(rows)
-    expected = [("a.csv", 2, 2, 2, 1, None), ("b.csv", 4, 2, 0, 0, None), ("c.csv", 5, 1, 1, 1, None)]
+    expected = [
+        ("a.csv", 2, 2, 2, 1, None),
+        ("b.csv", 4, 2, 0, 0, None),
+        ("c.csv", 5, 1, 1, 1, None),
+    ]
     assert tuples(describe_checkout_files(store)) == expected
     assert tuples(store.rejects(), "file_id", "reason") == [(4, "missing_column")]
     store.compact()

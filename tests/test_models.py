@@ -42,8 +42,8 @@ def test_adjusted_speed_equals_alternating_least_squares(spark, folder):
 def test_hour_effects_average_zero_in_each_connected_set(spark, land):
     worked = [("Both", 1, 10), ("Both", 2, 17), ("Peak", 2, 17), ("Alone", 5, 3), ("Alone", 1, 4)]
     rows = [checkout(name, m, f"2024-03-05 {hour:02}:00:00") for name, m, hour in worked]
-    adjusted = tuples(queries.adjusted_speed(spark, land(checkouts=rows)), "staff", "adjusted_seconds")
-    assert_same_rows(adjusted, [("Alone", 180.0), ("Both", 100.0), ("Peak", 100.0)])
+    levels = queries.adjusted_speed(spark, land(checkouts=rows)).select("staff", "adjusted_seconds")
+    assert_same_rows(levels.collect(), [("Alone", 180.0), ("Both", 100.0), ("Peak", 100.0)])
 
 
 def test_tier_confidence_is_close_to_resampling_the_rows(spark, folder):
@@ -141,7 +141,8 @@ def assert_good_segments(rows):
 
 def test_segments_of_the_scorecard(spark, folder):
     rows = queries.staff_segments(spark, folder).collect()
-    rated = f"SELECT staff, pct_within_target, per_100 FROM ({OVERALL_SCORECARD_SQL}) WHERE txns >= 30"
+    columns = "staff, pct_within_target, per_100"
+    rated = f"SELECT {columns} FROM ({OVERALL_SCORECARD_SQL}) WHERE txns >= 30"
     assert_same_rows([row[:3] for row in rows], sql_rows(folder, rated))
     assert_good_segments(rows)
 
@@ -180,7 +181,8 @@ def test_signup_propensity_scores_every_later_checkout(spark, folder):
 def test_signup_propensity_is_accurate_on_held_out_checkouts(spark, data_dir):
     scored = queries.signup_propensity(spark, data_dir).toPandas()
     hits, misses = scored.signed_up.sum(), (~scored.signed_up).sum()
-    area_under_curve = (scored.probability.rank()[scored.signed_up].mean() - (hits + 1) / 2) / misses
+    mean_rank_of_hits = scored.probability.rank()[scored.signed_up].mean()
+    area_under_curve = (mean_rank_of_hits - (hits + 1) / 2) / misses
     assert area_under_curve >= 0.62
     assert scored.probability.mean() == pytest.approx(scored.signed_up.mean(), rel=0.25)
 
@@ -239,8 +241,11 @@ def test_the_forecast_beats_a_flat_one_on_the_held_out_week(spark, data_dir):
 
 def test_the_forecast_never_sees_its_own_week(spark, land):
     def forecast(coming):
-        rows = [checkout(at="2024-03-18 09:10:00")] * 4 + [checkout(at="2024-03-25 00:00:00")] * coming
-        rows.append(checkout(at="2000-01-01 00:00:00", store_id=2))
+        rows = [
+            *[checkout(at="2024-03-18 09:10:00")] * 4,
+            *[checkout(at="2024-03-25 00:00:00")] * coming,
+            checkout(at="2000-01-01 00:00:00", store_id=2),
+        ]
         week = queries.hourly_demand_forecast(spark, land(checkouts=rows))
         return tuples(week.where("forecast_txns > 0").drop("actual_txns"))
 

@@ -6,7 +6,15 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, checkout, fee, leaver, read_table, tuples
+from tests.support import (
+    assert_same_rows,
+    checkout,
+    configured,
+    fee,
+    leaver,
+    tuples,
+    uploads_in_order,
+)
 from tillscore.cli import main
 from tillscore.plans import publishing, queries
 from tillscore.plans.report_job import run_report
@@ -48,7 +56,7 @@ def only_page(folder):
 
 
 def unpack_uploads(data_dir, table, folder):
-    for file in sorted(read_table(data_dir, table), key=lambda f: (f["arrived_at"], f["file_id"])):
+    for file in uploads_in_order(data_dir, table):
         body, path = file["file_body"], folder / table / file["file_path"]
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(body.encode() if isinstance(body, str) else body)
@@ -131,8 +139,10 @@ def test_a_newly_listed_person_is_in_no_current_dataset(spark, land, tmp_path):
 
 
 def test_a_sheet_is_written_in_its_order(spark, data_dir, tmp_path):
-    count = queries.one_sheet_overall(spark, data_dir, str(tmp_path)).count()
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        count = queries.one_sheet_overall(spark, data_dir, str(tmp_path)).count()
     parts = sorted(tmp_path.glob("*/one_sheet/*.parquet"))
+    assert len(parts) > 1
     written = [row.sheet_row for part in parts for row in spark.read.parquet(str(part)).collect()]
     assert written == list(range(1, count + 1))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import tuples
 from tillscore.storage.publication import Dataset, Publication, publish
 from tillscore.storage.stored_table import StoredTable
+from tillscore.storage.versions import VersionedFolder
 from tillscore.storage.workspace import materialise, shared_folder
 
 MONDAY = date(2024, 3, 4)
@@ -34,8 +35,9 @@ def test_a_failed_run_leaves_the_previous_one_published(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Publication(spark, out_dir)
     publish(spark, out_dir, {"a": Dataset(spark.range(1)), "b": Dataset(spark.range(1))})
+    newer = spark.range(5)
     with pytest.raises(Exception, match="lost executor"):
-        publish(spark, out_dir, {"a": Dataset(spark.range(5)), "b": Dataset(failing(spark.range(5)))})
+        publish(spark, out_dir, {"a": Dataset(newer), "b": Dataset(failing(newer))})
     assert Publication(spark, out_dir).read("a").count() == 1
     assert publish(spark, out_dir, {"a": Dataset(spark.range(2))}).names == ["a"]
 
@@ -50,6 +52,16 @@ def test_a_batch_takes_effect_once_even_after_a_failed_attempt(spark, tmp_path):
     assert tuples(table.read()) == [(0,), (0,), (1,), (1,)]
 
 
+def test_only_versions_that_nothing_reads_are_superseded(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    folder = VersionedFolder(spark, str(tmp_path))
+    for _ in range(2):
+        table.append(spark.range(2))
+    assert folder.superseded() == []
+    table.replace(spark.range(1))
+    assert folder.superseded() == [f"{tmp_path}/version=2", f"{tmp_path}/version=1"]
+
+
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     schema = "week date, total bigint"
     table = StoredTable(spark, str(tmp_path), schema, partition_by="week")

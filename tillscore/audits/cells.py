@@ -27,37 +27,36 @@ CHECKED_COLUMNS: dict[str, dict[str, Callable[[Column], Column] | None]] = {
 }
 
 
-def count_bad_cells(raw: DataFrame, table: str) -> DataFrame:
+def rows_for_review(raw: DataFrame, table: str) -> DataFrame:
+    """A copy of the row for each unreadable cell, with `column_name` and `raw_text`."""
+    faults = [
+        F.when(
+            ~is_missing(F.col(column)) & parse(F.col(column)).isNull(),
+            F.struct(F.lit(column).alias("column_name"), F.col(column).alias("raw_text")),
+        )
+        for column, parse in CHECKED_COLUMNS[table].items()
+        if parse
+    ]
+    return raw.select(F.inline(F.array(*faults)), "*").where(F.col("column_name").isNotNull())
+
+
+def count_bad_cells(raw: DataFrame, for_review: DataFrame, table: str) -> DataFrame:
     """The missing and the unreadable cells of each store and checked column."""
     counts = [
         F.struct(
             F.lit(column).alias("column_name"),
             F.count("*").alias("total_rows"),
             F.count_if(is_missing(F.col(column))).alias("missing_cells"),
-            F.count_if(_is_unreadable(table, column)).alias("unreadable_cells"),
         )
         for column in CHECKED_COLUMNS[table]
     ]
+    keys = ["store_id", "column_name"]
+    unreadable = for_review.groupBy(*keys).agg(F.count("*").alias("unreadable_cells"))
     return (
         raw.groupBy("store_id")
         .agg(F.array(*counts).alias("counts"))
-        .select(F.lit(table).alias("source_table"), "store_id", F.inline("counts"))
+        .select("store_id", F.inline("counts"))
+        .join(unreadable, keys, "left")
+        .fillna({"unreadable_cells": 0})
+        .select(F.lit(table).alias("source_table"), "*")
     )
-
-
-def rows_for_review(raw: DataFrame, table: str) -> DataFrame:
-    """A copy of the row for each unreadable cell, with `column_name` and `raw_text`."""
-    faults = [
-        F.when(
-            _is_unreadable(table, column),
-            F.struct(F.lit(column).alias("column_name"), F.col(column).alias("raw_text")),
-        )
-        for column, parse in CHECKED_COLUMNS[table].items()
-        if parse
-    ]
-    return raw.select(F.inline(F.array(*faults)), "*").where(F.col("column_name").isNotNull())
-
-
-def _is_unreadable(table: str, column: str) -> Column:
-    parse, cell = CHECKED_COLUMNS[table][column], F.col(column)
-    return ~is_missing(cell) & parse(cell).isNull() if parse else F.lit(False)

@@ -10,6 +10,7 @@ from tillscore.operators.filters import where_known, with_dropping_rule
 from tillscore.operators.former_staff import mark_former_staff
 from tillscore.operators.joins import lookup
 from tillscore.operators.sequences import group_by_run
+from tillscore.operators.tuning import spread
 from tillscore.settings import DEFAULTS, ReportSettings
 from tillscore.storage.workspace import materialise
 
@@ -78,9 +79,10 @@ def overlapping_fee_exports(fee_lines: DataFrame) -> DataFrame:
         "export-sets",
     )
     members = holders.select("*", F.posexplode("files").alias("place", "file_a"))
-    later_files = F.slice("files", F.col("place") + 2, F.size("files"))
+    later = F.slice("files", F.col("place") + 2, F.size("files")).alias("later")
     pairs = (
-        members.select("store_id", "file_a", "lines", F.explode(later_files).alias("file_b"))
+        spread(members.select("store_id", "file_a", "lines", later), "store_id", "file_a")
+        .select("store_id", "file_a", "lines", F.explode("later").alias("file_b"))
         .groupBy("store_id", "file_a", "file_b")
         .agg(F.sum("lines").alias("shared_lines"))
     )

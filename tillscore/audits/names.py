@@ -20,26 +20,25 @@ def audit_exclusion_list(
     checkouts: DataFrame, fee_lines: DataFrame, former_staff: DataFrame
 ) -> DataFrame:
     """What each key on the list removes, and whether its login was used after it was listed."""
-    listed = materialise(
-        former_staff.groupBy(name_key(F.col("staff_name")).alias("name_key")).agg(
-            F.count("*").alias("entries"), F.min("arrived_at").alias("first_listed_at")
-        ),
-        "listed",
+    listed = former_staff.groupBy(name_key(F.col("staff_name")).alias("name_key")).agg(
+        F.count("*").alias("entries"), F.min("arrived_at").alias("first_listed_at")
     )
-    rows = checkouts.select("staff", "completed_at", F.lit(True).alias("is_checkout")).unionByName(
-        fee_lines.select("staff", F.lit(False).alias("is_checkout")), allowMissingColumns=True
+    spellings = materialise(
+        lookup(_count_rows(checkouts, fee_lines, ["staff"]), listed, ["name_key"], "inner"),
+        "listed-spellings",
     )
-    removed = (
-        lookup(with_name_key(rows), listed, ["name_key"], "inner")
+    later_uses = (
+        lookup(checkouts.select("staff", "completed_at"), spellings, ["staff"], "inner")
         .groupBy("name_key")
-        .agg(
-            F.count_if("is_checkout").alias("checkout_rows"),
-            F.count_if(~F.col("is_checkout")).alias("fee_rows"),
-            F.count_distinct("staff").alias("spellings"),
-            F.count_if(F.col("completed_at") > F.col("first_listed_at")).alias("used_after_listing"),
-        )
+        .agg(F.count_if(F.col("completed_at") > F.col("first_listed_at")))
+        .toDF("name_key", "used_after_listing")
     )
-    return listed.join(removed, "name_key", "left").fillna(0)
+    removed = spellings.groupBy("name_key").agg(
+        F.sum("checkout_rows").alias("checkout_rows"),
+        F.sum("fee_rows").alias("fee_rows"),
+        F.count("*").alias("spellings"),
+    )
+    return listed.join(removed, "name_key", "left").join(later_uses, "name_key", "left").fillna(0)
 
 
 def nearly_listed_staff(
@@ -49,9 +48,8 @@ def nearly_listed_staff(
     directory = staff_directory(checkouts, fee_lines, former_staff)
     current = materialise(directory.where(~F.col("is_former")), "current-staff")
     pairs = pairs_within_two_edits(_comparable(current), _comparable(listed_keys(former_staff)))
-    return current.join(pairs, F.col("name_key") == F.col("left")).select(
-        "staff", F.col("right").alias("listed_key"), "distance"
-    )
+    near = pairs.withColumnsRenamed({"left": "name_key", "right": "listed_key"})
+    return lookup(current, near, ["name_key"], "inner").select("staff", "listed_key", "distance")
 
 
 def alias_groups(checkouts: DataFrame, fee_lines: DataFrame) -> DataFrame:
@@ -60,17 +58,11 @@ def alias_groups(checkouts: DataFrame, fee_lines: DataFrame) -> DataFrame:
     Spellings belong together if their keys are equal, or are one typing error apart and occur in
     the same store, or are connected by a chain of such links.
     """
-    rows = checkouts.select("store_id", "staff", F.lit(1).alias("txns")).union(
-        fee_lines.select("store_id", "staff", F.lit(0))
-    )
-    sightings = materialise(
-        with_name_key(rows.groupBy("store_id", "staff").agg(F.sum("txns").alias("txns"))),
-        "sightings",
-    )
+    sightings = materialise(_count_rows(checkouts, fee_lines, ["store_id", "staff"]), "sightings")
     links = links_within_one_edit(_comparable(sightings, "store_id").distinct(), ["store_id"])
     components = connected_components(links).withColumnRenamed("node", "name_key")
 
-    spellings = sightings.groupBy("staff", "name_key").agg(F.sum("txns").alias("txns"))
+    spellings = sightings.groupBy("staff", "name_key").agg(F.sum("checkout_rows").alias("txns"))
     members = lookup(spellings, components, ["name_key"]).withColumn(
         "component", F.coalesce("component", "name_key")
     )
@@ -81,6 +73,16 @@ def alias_groups(checkouts: DataFrame, fee_lines: DataFrame) -> DataFrame:
     return lookup(members, groups, ["component"]).select("staff", "main_staff", "group_size")
 
 
+def _count_rows(checkouts: DataFrame, fee_lines: DataFrame, keys: list[str]) -> DataFrame:
+    rows = checkouts.select(*keys, F.lit(False).alias("is_fee")).union(
+        fee_lines.select(*keys, F.lit(True))
+    )
+    counts = rows.groupBy(*keys).agg(
+        F.count_if(~F.col("is_fee")).alias("checkout_rows"), F.count_if("is_fee").alias("fee_rows")
+    )
+    return with_name_key(counts)
+
+
 def _comparable(keyed: DataFrame, *others: str) -> DataFrame:
     long_enough = keyed.where(F.length("name_key") >= SHORTEST_COMPARED_KEY)
     return long_enough.select(*others, F.col("name_key").alias("text"))

@@ -16,9 +16,10 @@ def validate_exports(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Count bad cells per store and column, and publish the unreadable rows for review."""
     tables = LandedTables(spark, data_dir)
     raw = {table: tables.raw(table) for table in cells.CHECKED_COLUMNS}
-    review = {table: Dataset(cells.rows_for_review(rows, table)) for table, rows in raw.items()}
-    publish(spark, out_dir or scratch_path(spark, "review"), review)
-    return reduce(DataFrame.union, (cells.count_bad_cells(rows, t) for t, rows in raw.items()))
+    faulty = {table: Dataset(cells.rows_for_review(rows, table)) for table, rows in raw.items()}
+    review = publish(spark, out_dir or scratch_path(spark, "review"), faulty)
+    counts = (cells.count_bad_cells(rows, review.read(table), table) for table, rows in raw.items())
+    return reduce(DataFrame.union, counts)
 
 
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,11 +18,23 @@ from tillscore.plans.report_job import run_report
 from tillscore.session import build_session
 from tillscore.settings import DEFAULTS, PEAK_FEE_MODES, ReportSettings, checked_hours
 from tillscore.sources import queries as sources
-from tillscore.sources.inputs import PARSERS
+from tillscore.sources.inputs import PARSERS, load_former_staff
 from tillscore.storage.publication import Dataset, Publication, publish
-from tillscore.streaming.arrivals import table_stream
+from tillscore.storage.versions import VersionedFolder
+from tillscore.streaming import lateness, shifts, signups, speed
+from tillscore.streaming.arrivals import checkout_stream, fee_line_stream, table_stream
 from tillscore.streaming.refresh import refresh_reports
 
+# Each streaming job with the inputs that it takes before its folder.
+STREAM_JOBS = {
+    "speed": (speed.update_speed_report, ("checkouts", "former_staff")),
+    "alerts": (speed.update_slowdown_alerts, ("checkouts",)),
+    "lateness": (lateness.update_late_arrivals, ("checkouts",)),
+    "shifts": (shifts.update_shifts, ("checkouts",)),
+    "signups": (signups.update_signup_feed, ("fee_lines",)),
+    "matches": (signups.update_signup_matches, ("checkouts", "fee_lines")),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -55,6 +67,13 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--state", required=True, help="folder for checkpoints and landed rows")
     refresh.set_defaults(run=_refresh)
 
+    stream = commands.add_parser("stream", help="bring one streaming job's table up to date")
+    stream.add_argument("name", choices=STREAM_JOBS)
+    stream.add_argument("--inbox", required=True, help="folder that holds checkouts and fee_lines")
+    stream.add_argument("--state", required=True, help="folder for the checkpoint and the table")
+    stream.add_argument("--exclusions", help="JSON list of former staff, for the speed job")
+    stream.set_defaults(run=_stream)
+
     query = commands.add_parser("query", help="publish the result of one query")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see `queries`")
     query.add_argument("--tables", required=True, help="folder of landed tables")
@@ -62,6 +81,10 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("queries", help="list the queries").set_defaults(run=_list_queries)
 
+    superseded = commands.add_parser("superseded", help="list old versions that can be expired")
+    superseded.add_argument("folder", help="an output folder or a stored table")
+    superseded.set_defaults(run=_list_superseded)
+
     for command in (report, refresh, query):
         command.add_argument("--out", required=True, help="folder to publish in")
     for command in (report, query):
@@ -94,6 +117,17 @@ def _refresh(arguments: argparse.Namespace) -> None:
     _announce(refresh_reports(uploads, arguments.state, arguments.out, _settings(arguments)))
 
 
+def _stream(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    sources_by_name = {
+        "checkouts": lambda: checkout_stream(spark, f"{arguments.inbox}/checkouts"),
+        "fee_lines": lambda: fee_line_stream(spark, f"{arguments.inbox}/fee_lines"),
+        "former_staff": lambda: load_former_staff(spark, arguments.exclusions).rows,
+    }
+    job, inputs = STREAM_JOBS[arguments.name]
+    job(*(sources_by_name[name]() for name in inputs), arguments.state).show()
+
+
 def _query(arguments: argparse.Namespace) -> None:
     spark, query = build_session(), named_queries()[arguments.name]
     writes_tables = "out_dir" in inspect.signature(query).parameters
@@ -107,6 +141,11 @@ def _list_queries(_arguments: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _list_superseded(arguments: argparse.Namespace) -> None:
+    for path in VersionedFolder(build_session(), arguments.folder).superseded():
+        print(path)
+
+
 def _announce(publication: Publication) -> None:
     print(f"Published {', '.join(publication.names)} in {publication.folder}")
     if "rejected_files" in publication.names:

@@ -12,8 +12,8 @@ MISSING_TOKENS = ("", "NA", "N/A", "NULL")
 UNKNOWN_STAFF = "nan"
 
 # Spark's casts accept far more than an export may hold ("2d", "NaN", a bare year, a time zone),
-# so a cell must have one of these shapes before it is cast.
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+# so a cell is checked against these patterns before it is cast.
+_NOT_IN_A_DECIMAL = r"[^0-9.eE+-]"
 _YEAR_FIRST = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
 _MONTH_FIRST = r"\A\d\d?/\d\d?/(?!0000)\d{4} (?:0?[1-9]|1[0-2]):\d\d:\d\d [AP]M\z"
 
@@ -36,8 +36,9 @@ def to_staff(cell: Column, unknown: str = UNKNOWN_STAFF) -> Column:
 def to_number(cell: Column) -> Column:
     """A finite decimal number, with optional sign, exponent and surrounding spaces."""
     text = F.trim(cell)
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
+    # The remainder is the number itself if that is finite, and NaN if it has overflowed.
+    finite = F.nanvl(text.try_cast("double") % math.inf, F.lit(None))
+    return F.when(~text.rlike(_NOT_IN_A_DECIMAL), finite)
 
 
 def to_wall_clock(cell: Column) -> Column:
@@ -47,9 +48,9 @@ def to_wall_clock(cell: Column) -> Column:
     move it.
     """
     text = F.trim(cell)
-    return F.when(text.rlike(_YEAR_FIRST), text.try_cast("timestamp_ntz")).when(
-        text.rlike(_MONTH_FIRST), _from_month_first(text)
-    )
+    month_first = F.when(text.rlike(_MONTH_FIRST), _from_month_first(text))
+    year_first = F.when(text.rlike(_YEAR_FIRST), text.try_cast("timestamp_ntz"))
+    return F.when(text.endswith("M"), month_first).otherwise(year_first)
 
 
 def _from_month_first(text: Column) -> Column:

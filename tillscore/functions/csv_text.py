@@ -5,8 +5,8 @@ as a whole, and reads a file with quoted line breaks in one task. The exports ne
 on all three points, so their text is split with these expressions instead.
 
 A cell that starts with a double quote may hold commas, doubled quotes and line breaks. Any other
-quote, and every backslash, is ordinary text. Records end in LF or CRLF. All repeats in the
-patterns are possessive, which keeps matching linear in the length of the text.
+quote, and every backslash, is ordinary text. Records end in LF or CRLF. All repeated groups
+in the patterns are possessive, which keeps matching linear in the text and off the stack.
 """
 
 from __future__ import annotations
@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
-_CELL_IN_FILE = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_NEXT_RECORD = (
-    rf"\G(?:\A{BYTE_ORDER_MARK})?+(?:\r?\n)*+(?!\z)({_CELL_IN_FILE}(?:,{_CELL_IN_FILE})*+)"
-)
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
+_QUOTED = rf'"{_QUOTED_TEXT}"'
+_QUOTED_OR_CUT_OFF = rf"{_QUOTED}?"
+
+_RECORD = rf'(?:{_QUOTED_OR_CUT_OFF})?+(?:[^"\r\n]+|(?<=,){_QUOTED_OR_CUT_OFF}|"|\r(?!\n))*+'
+_NEXT_RECORD = rf"\G(?:\A{BYTE_ORDER_MARK})?+(?:\r?\n)*+(?!\z)({_RECORD})"
+_NEXT_CELL = rf"\G,((?:{_QUOTED})?+[^,]*)"
+_ALL_QUOTES_CLOSED = rf'\A(?:[^"]+|(?<![^,]){_QUOTED}|(?<=[^,])")*+\z'
 
 
 def split_records(text: Column) -> Column:
@@ -31,12 +33,12 @@ def split_records(text: Column) -> Column:
 
 def ends_inside_quotes(record: Column) -> Column:
     """Whether the text, read from the start of a record, stops within a quoted cell."""
-    return record.contains('"') & ~record.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z")
+    return record.contains('"') & ~record.rlike(_ALL_QUOTES_CLOSED)
 
 
 def split_cells(record: Column) -> Column:
     """The cells of a record, still in their quotes, so that only wanted ones need unquoting."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_CELL})"), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_CELL), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 

@@ -15,7 +15,7 @@ ADVICE = {
     "improve_both": "Work on pace and on the offer, watch a mentor, and review after a week.",
     "speed_training": "Signs people up but holds the queue. Book register practice.",
     "improvement_plan": "Behind on both. Start a supervised plan and escalate after two weeks.",
-    "insufficient_data": "Too few checkouts to judge. Look again in the next report.",
+    "insufficient_data": "Too few checkouts to rate. Look again in the next report.",
     "manual_review": "No rule fits. Look at this case by hand.",
 }
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_WORDS = r"\A\w++(?: \w++)*+\z"
+_PLAIN_WORDS = r"\A(?>\w+)(?: \w+)*+\z"
 
 
 def strip_white_space(text: Column) -> Column:
@@ -20,9 +20,7 @@ def name_key(name: Column) -> Column:
     white space become one space. It is not stripped again, so "A B ." gives "a b ". Null gives
     the empty key.
     """
-    text = F.coalesce(name, F.lit(""))
-    bare = F.regexp_replace(F.lower(strip_white_space(text)), r"(?U)[^\p{L}\p{N}_\s]", "")
+    bare = F.regexp_replace(F.lower(strip_white_space(name)), r"(?U)[^\p{L}\p{N}_\s]", "")
     # Most names are plain ASCII words, for which one match saves three replacements.
-    return F.when(text.rlike(_PLAIN_WORDS), F.lower(text)).otherwise(
-        F.regexp_replace(bare, r"(?U)\s+", " ")
-    )
+    plain = F.when(name.rlike(_PLAIN_WORDS), F.lower(name))
+    return F.coalesce(plain, F.regexp_replace(bare, r"(?U)\s+", " "), F.lit(""))

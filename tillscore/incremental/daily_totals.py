@@ -37,7 +37,7 @@ class DailyTotals:
 
     def add(self, checkouts: DataFrame, batch: str) -> None:
         """Add typed checkouts to their own dates, rewriting only the weeks that they touch."""
-        if self._table.has_batch(batch):
+        if batch in self.batches():
             return
         keyed = counter_checkouts(checkouts, self._settings).withColumns(
             {
@@ -52,6 +52,10 @@ class DailyTotals:
             batch,
         )
 
+    def batches(self) -> list[str]:
+        """The labels of the batches applied so far."""
+        return self._table.batches()
+
     def read(self) -> DataFrame:
         """The totals. Seconds are rounded only here, so that rounding never adds up."""
         rounded = self._table.read().withColumn("total_seconds", F.round("total_seconds", 4))

@@ -50,6 +50,10 @@ class FeeLedger:
         else:
             self._entries.replace(_latest(self._entries.read().unionByName(entries)), batch)
 
+    def batches(self) -> list[str]:
+        """The labels of the batches applied so far."""
+        return self._entries.batches()
+
     def read(self) -> DataFrame:
         """The current entry of every receipt."""
         return _latest(self._entries.read())

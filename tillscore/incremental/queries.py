@@ -1,7 +1,8 @@
 """Backfills of the stored tables from the landed history, in batches of arrival dates.
 
 Each takes a session, the folder of landed tables and the folder of the stored table, which is
-scratch space if none is given. A backfill that was stopped can simply be run again.
+scratch space if none is given. Run again on the same folder, a backfill carries on after the last
+arrival date that it applied, so run it once that date's exports are all in.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def fee_ledger_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The ledger of fees per receipt, in which overlapping exports no longer double the totals."""
     ledger = FeeLedger(spark, out_dir or scratch_path(spark, "fee-ledger"))
     fee_lines = LandedTables(spark, data_dir).fee_lines
-    for batch, rows in arrival_batches(fee_lines, BACKFILL_BATCHES).items():
+    for batch, rows in arrival_batches(fee_lines, BACKFILL_BATCHES, ledger.batches()).items():
         ledger.upsert(rows, batch)
     return ledger.read()
 
@@ -44,7 +45,7 @@ def daily_totals_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Daily speed totals per person, with late rows added to their own dates."""
     totals = DailyTotals(spark, out_dir or scratch_path(spark, "daily-totals"))
     checkouts = LandedTables(spark, data_dir).checkouts
-    for batch, rows in arrival_batches(checkouts, BACKFILL_BATCHES).items():
+    for batch, rows in arrival_batches(checkouts, BACKFILL_BATCHES, totals.batches()).items():
         totals.add(rows, batch)
     return totals.read()
 
@@ -54,6 +55,6 @@ def speed_tier_history(spark: SparkSession, data_dir: str, out_dir: str | None =
     history = TierHistory(spark, out_dir or scratch_path(spark, "tier-history"))
     tables = LandedTables(spark, data_dir)
     checkouts = apply_channel_rules(tables.checkouts)
-    for batch, rows in arrival_batches(checkouts, BACKFILL_BATCHES).items():
+    for batch, rows in arrival_batches(checkouts, BACKFILL_BATCHES, history.batches()).items():
         history.add(rows, tables.former_staff, batch)
     return history.read()

@@ -36,7 +36,8 @@ WHERE day <= valid_from
 """
 
 SPEED_TIER_HISTORY_SQL = f"""
-SELECT staff, valid_from, lead(valid_from) OVER (PARTITION BY staff ORDER BY valid_from) AS valid_to,
+SELECT staff, valid_from,
+       lead(valid_from) OVER (PARTITION BY staff ORDER BY valid_from) AS valid_to,
        speed_tier, txns AS txns_at_start
 FROM (
   SELECT * FROM ({speed_sql(_ARRIVED_BY_EACH_DATE, "staff, valid_from")})

@@ -48,6 +48,10 @@ class TierHistory:
         steps = current.unionByName(drop_former_staff(days, former_staff), allowMissingColumns=True)
         self._table.replace(self._periods(steps), batch, partitions=[True])
 
+    def batches(self) -> list[str]:
+        """The labels of the batches applied so far."""
+        return self._table.batches()
+
     def read(self) -> DataFrame:
         """All periods. `valid_to` is the next period's first date, and null for a current one."""
         return self._table.read().select(*_PERIOD)

@@ -57,7 +57,7 @@ class UploadStore:
         self._log.append(status_rows(landed, "load_id"))
 
     def files(self) -> DataFrame:
-        """Each path with its latest upload, the load of it that counts, and its number of uploads."""
+        """Each path's latest upload, the load of it that counts, and its number of uploads."""
         latest = F.max(F.struct("arrived_at", *_LOAD))
         return (
             self._log.read()

@@ -27,7 +27,8 @@ def peak_against_off_peak(
 ) -> DataFrame:
     """Each person's speed in peak hours beside their speed in the rest of the day."""
     is_peak = F.hour("completed_at").isin(list(settings.peak_hours)).alias("is_peak")
-    sides = with_speed_figures(_totals_by_time(checkouts, former_staff, is_peak, settings), settings)
+    totals = _totals_by_time(checkouts, former_staff, is_peak, settings)
+    sides = with_speed_figures(totals, settings)
 
     def both_sides(column: str, if_absent: object) -> tuple[Column, ...]:
         return tuple(
@@ -64,8 +65,9 @@ def trailing_speed(
     """For every day a person worked, their speed over the `days` calendar days that end with it."""
     work_date = date_of(F.col("completed_at")).alias("work_date")
     daily = _totals_by_time(checkouts, former_staff, work_date, settings)
-    trailing = Window.partitionBy("staff").orderBy(F.unix_date("work_date")).rangeBetween(1 - days, 0)
-    return with_speed_figures(sum_totals_over(daily, trailing), settings).select(
+    by_date = Window.partitionBy("staff").orderBy(F.unix_date("work_date"))
+    trailing = sum_totals_over(daily, by_date.rangeBetween(1 - days, 0))
+    return with_speed_figures(trailing, settings).select(
         "staff", "work_date", "txns", "avg_seconds", "pct_within_target", "speed_tier"
     )
 

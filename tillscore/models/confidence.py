@@ -14,6 +14,7 @@ from tillscore.operators.filters import apply_channel_rules
 from tillscore.operators.former_staff import drop_former_staff
 from tillscore.operators.scoring import eligible
 from tillscore.operators.speed import TOTALS_SCHEMA, as_totals, total_sums, with_speed_figures
+from tillscore.operators.tuning import spread
 from tillscore.settings import DEFAULTS, ReportSettings
 
 # With this many draws a probability has a standard error of at most 0.025.
@@ -48,7 +49,8 @@ def tier_probabilities(
     people = bands.groupBy("staff").agg(
         F.sort_array(F.collect_list(described)).alias("bands"), *total_sums()
     )
-    rated = with_speed_figures(drop_former_staff(eligible(people, settings), former_staff), settings)
+    current = drop_former_staff(eligible(people, settings), former_staff)
+    rated = with_speed_figures(spread(current, "staff"), settings)
     draws = rated.select(
         "staff", F.col("speed_tier").alias("own_tier"), "bands", F.xxhash64("staff").alias("seed")
     ).mapInArrow(_draw_totals, f"staff string, own_tier string, {TOTALS_SCHEMA}")

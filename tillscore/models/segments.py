@@ -84,7 +84,11 @@ def _starting_centres(cells: np.ndarray, segments: int) -> np.ndarray:
 
 
 def _refine(points: DataFrame, centres: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's passes over everyone. Returns the centres that split them, and the parts' means."""
+    """Lloyd's passes over everyone. Returns the centres that split them, and the parts' means.
+
+    While segments are missing, an extreme point of some part starts a new one. Either kind of pass
+    lowers the sum of squared distances, so the loop ends.
+    """
     while True:
         parts = (
             points.withColumn("nearest", _nearest(centres))
@@ -100,8 +104,7 @@ def _refine(points: DataFrame, centres: np.ndarray, segments: int) -> tuple[np.n
         means = np.array([part.mean for part in parts])
         divisible = next((part for part in parts if part.least != part.greatest), None)
         if len(parts) < segments and divisible:
-            others = [part.mean for part in parts if part is not divisible]
-            centres = np.array([*others, divisible.least, divisible.greatest])
+            centres = np.vstack([means, divisible.greatest])
         elif len(parts) == len(centres) and _moving_share(points, centres, means) <= _SETTLED_SHARE:
             return centres, means
         else:

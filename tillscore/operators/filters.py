@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tillscore.functions.channels import is_delivery, is_in_store, is_non_stop
 from tillscore.functions.clock import in_hours
+from tillscore.operators.former_staff import former_spellings
 from tillscore.operators.joins import lookup
+from tillscore.operators.tuning import computed_once
 from tillscore.settings import DEFAULTS, ReportSettings
 
 # Outside these limits a duration is a clock fault or a till that was left open.
@@ -52,6 +54,14 @@ def apply_channel_rules(checkouts: DataFrame, settings: ReportSettings = DEFAULT
     return keep_in_store_if_any(counter_checkouts(checkouts, settings))
 
 
+def counted_rows(
+    checkouts: DataFrame, former_staff: DataFrame | None, settings: ReportSettings = DEFAULTS
+) -> DataFrame:
+    """The single checkouts that pass the channel rules and were not rung by former staff."""
+    leavers = former_spellings(checkouts, former_staff)
+    return lookup(apply_channel_rules(checkouts, settings), leavers, ["staff"], "left_anti")
+
+
 def with_dropping_rule(checkouts: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Add `dropped_by`: the first channel rule that drops the row, or null if none does."""
     rule = F.when(is_delivery(settings), "delivery").when(is_non_stop(settings), "non_stop")
@@ -92,9 +102,4 @@ def plausibly_timed(checkouts: DataFrame) -> DataFrame:
 
 
 def _where_parsed(rows: DataFrame, column: str, condition: Column) -> DataFrame:
-    """Filter on a parsed column without parsing it again.
-
-    Spark would push the condition below the projection, with a copy of the parsing for each use
-    of the column. It cannot push it through a generator, and this one yields every row once.
-    """
-    return rows.withColumn(column, F.explode_outer(F.array(column))).where(condition)
+    return computed_once(rows, {column: F.col(column)}).where(condition)

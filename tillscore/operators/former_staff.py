@@ -1,7 +1,7 @@
 """Matching names against the list of people who have left.
 
-These work on any table with a `staff` column. Apply them after aggregating where that is
-possible: a name is then normalised once, not once per checkout.
+These work on any table with a `staff` column. Normalising a name costs more than all the rest of a
+checkout, so jobs drop leavers after aggregating, or match single rows on `former_spellings`.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillscore.functions.names import name_key
 from tillscore.operators.joins import lookup
+from tillscore.storage.workspace import materialise
 
 
 def listed_keys(former_staff: DataFrame) -> DataFrame:
@@ -39,6 +40,12 @@ def drop_former_staff(rows: DataFrame, former_staff: DataFrame | None) -> DataFr
     return mark_former_staff(rows, former_staff).where(~F.col("is_former")).select(*rows.columns)
 
 
+def former_spellings(rows: DataFrame, former_staff: DataFrame | None) -> DataFrame:
+    """The exact `staff` values under which people on the list appear in the rows."""
+    marked = mark_former_staff(rows.select("staff").distinct(), former_staff)
+    return materialise(marked.where("is_former").select("staff"), "former-spellings")
+
+
 def staff_directory(
     checkouts: DataFrame, fee_lines: DataFrame, former_staff: DataFrame | None
 ) -> DataFrame:

@@ -8,24 +8,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscore.storage.workspace import materialise
+from tillscore.storage.workspace import checkpoint
 
 Order = Sequence[str | Column]
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Add a column that numbers all rows from 1, without gaps, in the given order."""
+    """Sort the rows, and add a column that numbers them from 1 without gaps."""
     placed = _in_sorted_blocks(rows, order)
     blocks = placed.groupBy("_block").agg(F.min("_place"), F.count("*")).collect()
-    shifts, numbered = [], 0
+    shifts, numbered = {}, 0
     for block, first_place, size in sorted(blocks):
-        shifts.append(f"{block}, {numbered + 1 - first_place}L")
+        shifts[block] = numbered + 1 - first_place
         numbered += size
-    shift = F.expr(f"map({', '.join(shifts)})").cast("map<int, bigint>")[F.col("_block")]
-    return placed.select(*rows.columns, (F.col("_place") + shift).alias(name))
+    per_block = np.array([shifts.get(block, 0) for block in range(max(shifts, default=0) + 1)])
+    number = F.col("_place") + F.lit(per_block)[F.col("_block")]
+    return placed.select(*rows.columns, number.alias(name))
 
 
 def running_total(
@@ -64,4 +66,4 @@ def _in_sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
     placed = rows.orderBy(*order).withColumns(
         {"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     )
-    return materialise(placed, "sorted")
+    return checkpoint(placed)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscore.operators.joins import lookup
+from tillscore.operators.tuning import spread
 from tillscore.storage.workspace import materialise
 
 # Up to this length it is cheaper to try deleting every character than to work out which matter.
@@ -28,15 +29,16 @@ def pairs_within_two_edits(
         .distinct(),
         "texts",
     )
-    remnants = _with_places_to_delete(texts, short_text).select(
+    remnants = spread(_with_places_to_delete(texts, short_text), "text").select(
         "text", "side", F.explode_outer(_remnants(F.col("text"), F.col("places"))).alias("remnant")
     )
     left_remnants, right_remnants = (
         remnants.where(F.col("side") == side).select(F.col("text").alias(side), "remnant")
         for side in ("left", "right")
     )
+    # Spark takes a side to be as small as its texts, and would broadcast a hundred times that.
     return (
-        left_remnants.join(right_remnants, "remnant")
+        left_remnants.join(right_remnants.hint("merge"), "remnant")
         .select("left", "right")
         .distinct()
         .withColumn("distance", F.levenshtein("left", "right"))
@@ -69,7 +71,8 @@ def _forks(texts: DataFrame) -> DataFrame:
     offset = F.when(forwards, step).otherwise(length - 1 - step)
     stem = F.when(forwards, F.left("text", step)).otherwise(F.right("text", step))
     steps = (
-        texts.select("text", F.explode(F.array(F.lit(True), F.lit(False))).alias("forwards"))
+        spread(texts, "text")
+        .select("text", F.explode(F.lit([True, False])).alias("forwards"))
         .withColumn("step", F.explode(F.sequence(F.lit(0), length)))
         .select(
             F.xxhash64("text").alias("text_hash"),
@@ -108,22 +111,18 @@ def links_within_one_edit(texts: DataFrame, within: Sequence[str]) -> DataFrame:
 
     Texts that share all that comes before and after one character, or one gap, are mutually one
     edit apart. Each is linked to the least of them, which connects them without listing all pairs.
+    There cannot be more of them than there are characters.
     """
+    # Even cuts are the gaps between characters, and odd cuts the characters.
     cut = F.col("cut")
     before = F.shiftright(cut, 1)
     surroundings = F.concat(F.left("text", before), F.substr("text", before + cut % 2 + 1))
-    cuts = texts.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("text") * 2))).select(
-        *within, "text", before.alias("before"), surroundings.alias("surroundings")
-    )
-    alike = [*within, "before", "surroundings"]
-    hubs = (
-        cuts.groupBy(*alike)
-        .agg(F.min("text").alias("a"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-    )
+    alike = Window.partitionBy("surroundings", "before", *within)
     return (
-        cuts.join(hubs, alike)
-        .where(F.col("a") != F.col("text"))
-        .select("a", F.col("text").alias("b"))
+        spread(texts, "text", *within)
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("text") * 2)))
+        .withColumns({"before": before, "surroundings": surroundings})
+        .select(F.min("text").over(alike).alias("a"), F.col("text").alias("b"))
+        .where(F.col("a") != F.col("b"))
         .distinct()
     )

@@ -37,7 +37,7 @@ def publish_scorecards(
     file_format: str = "parquet",
     extras: Mapping[str, Dataset] | None = None,
 ) -> Publication:
-    """Publish the overall, peak and thresholds datasets, and any extras, in place of the last run."""
+    """Replace the last run by the overall, peak and thresholds datasets, and any extras."""
     datasets = {
         OVERALL: Dataset(cards.report(OVERALL), file_format),
         PEAK: Dataset(cards.report(PEAK), file_format),

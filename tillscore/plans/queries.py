@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tillscore.functions.channels import ORDER_COLUMNS
 from tillscore.functions.clock import date_of
 from tillscore.operators.dayparts import OVERALL, PEAK, Dayparts
-from tillscore.operators.filters import apply_channel_rules
-from tillscore.operators.former_staff import drop_former_staff, staff_directory
+from tillscore.operators.filters import counted_rows
+from tillscore.operators.former_staff import staff_directory
 from tillscore.operators.scoring import REPORT_COLUMNS, rescore_without
 from tillscore.operators.signups import signup_report
 from tillscore.operators.speed import speed_report
@@ -38,8 +38,7 @@ DAYPARTS = {
 def counted_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checkouts that pass the channel rules and were not rung by former staff."""
     tables = LandedTables(spark, data_dir)
-    counted = drop_former_staff(apply_channel_rules(tables.checkouts), tables.former_staff)
-    return counted.select(
+    return counted_rows(tables.checkouts, tables.former_staff).select(
         "receipt_id",
         "store_id",
         "staff",

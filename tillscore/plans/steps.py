@@ -184,7 +184,7 @@ def thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rates_beside_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every overall and peak rate with the overall thresholds that judge it."""
+    """Every overall and peak rate with the overall thresholds that apply to it."""
     return _both(spark, data_dir).rows.select("report", "staff", "per_100", "p25", "p75")
 
 
@@ -222,7 +222,7 @@ def published_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def sheet_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's place on the overall sheet, with the values that it is sorted by."""
     keys = _overall(spark, data_dir).rows.select("speed_tier", "per_100", "staff")
-    return number_rows(keys, sheets.sheet_order(), "sheet_row").orderBy("sheet_row")
+    return number_rows(keys, sheets.sheet_order(), "sheet_row")
 
 
 def displayed_figures(spark: SparkSession, data_dir: str) -> DataFrame:

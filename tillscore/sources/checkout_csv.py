@@ -9,6 +9,7 @@ from tillscore.functions.csv_text import ends_inside_quotes, split_cells, split_
 from tillscore.functions.names import strip_white_space
 from tillscore.operators.cleaning import type_checkouts
 from tillscore.operators.joins import lookup
+from tillscore.operators.tuning import computed_once
 from tillscore.sources.large_csv import scan_csv_files
 from tillscore.sources.uploads import (
     MISSING_COLUMN,
@@ -83,7 +84,7 @@ def read_checkout_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
-    """Work out from `header` and `is_cut_off` where each column is, and whether to skip the file."""
+    """From `header` and `is_cut_off`, find each column's place and whether to skip the file."""
     places = F.struct(*(_place_of(headers).alias(column) for column, headers in HEADERS.items()))
     problem = (
         F.when(F.col("is_cut_off"), _problem(UNREADABLE, "the file ends inside a quoted cell"))
@@ -93,12 +94,13 @@ def _with_layout(files: DataFrame) -> DataFrame:
             _problem(MISSING_COLUMN, f"no header is {STAFF_HEADER}"),
         )
     )
-    return (
+    placed = (
         files.withColumn("written_headers", F.transform(split_cells(F.col("header")), unquote))
         .withColumn("headers", F.transform("written_headers", strip_white_space))
         .withColumn("places", places)
-        .withColumns({"reason": problem["reason"], "detail": problem["detail"]})
     )
+    layout = {"places": F.col("places"), "reason": problem["reason"], "detail": problem["detail"]}
+    return computed_once(placed, layout)
 
 
 def _place_of(headers: tuple[str, ...]) -> Column:
@@ -118,7 +120,4 @@ def _typed(records: DataFrame) -> DataFrame:
         .withColumns(picked)
         .drop("record", "cells", "places")
     )
-    # A generator keeps later filters from being pushed below, where each would split the record.
-    unquoted = F.array(F.struct(*(unquote(F.col(column)).alias(column) for column in HEADERS)))
-    others = [column for column in cells.columns if column not in HEADERS]
-    return type_checkouts(cells.select(*others, F.inline_outer(unquoted)))
+    return type_checkouts(computed_once(cells, {name: unquote(F.col(name)) for name in HEADERS}))

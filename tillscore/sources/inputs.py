@@ -17,7 +17,6 @@ from tillscore.sources.exclusion_lists import parse_exclusion_uploads
 from tillscore.sources.fee_workbooks import FILE_NAME_PATTERN, parse_fee_uploads
 from tillscore.sources.landed import SCHEMAS
 from tillscore.sources.uploads import Ingested, current_contents, read_files, spread_over_cores
-from tillscore.storage.workspace import materialise
 
 PARSERS = {
     "checkout_files": parse_checkout_uploads,
@@ -27,10 +26,10 @@ PARSERS = {
 
 
 def load_checkouts(spark: SparkSession, path: str) -> Ingested:
-    """Typed checkouts. There is no report without them, so a path that names nothing is an error."""
+    """Typed checkouts. A report needs them, so a path that names nothing is an error."""
     if not _is_upload_table(path):
         return read_checkout_files(spark, path)
-    return _parsed_once(parse_checkout_uploads(_uploads(spark, path, "checkout_files")))
+    return current_contents(parse_checkout_uploads(_uploads(spark, path, "checkout_files")))
 
 
 def load_fee_lines(spark: SparkSession, path: str | None) -> Ingested:
@@ -40,12 +39,12 @@ def load_fee_lines(spark: SparkSession, path: str | None) -> Ingested:
     only files with the export's usual name are read.
     """
     name_pattern = "*" if path and path.endswith(".xlsx") else FILE_NAME_PATTERN
-    return _parsed_once(parse_fee_uploads(_uploads(spark, path, "fee_workbooks"), name_pattern))
+    return current_contents(parse_fee_uploads(_uploads(spark, path, "fee_workbooks"), name_pattern))
 
 
 def load_former_staff(spark: SparkSession, path: str | None) -> Ingested:
     """The `staff_name` entries of all lists; an empty table if there is no list."""
-    return _parsed_once(parse_exclusion_uploads(_uploads(spark, path, "exclusion_files")))
+    return current_contents(parse_exclusion_uploads(_uploads(spark, path, "exclusion_files")))
 
 
 def rejects_table(rejects: Mapping[str, DataFrame]) -> DataFrame:
@@ -62,7 +61,3 @@ def _uploads(spark: SparkSession, path: str | None, table: str) -> DataFrame:
     if _is_upload_table(path):
         return spread_over_cores(spark.read.schema(SCHEMAS[table]).parquet(path))
     return read_files(spark, path)
-
-
-def _parsed_once(parsed: DataFrame) -> Ingested:
-    return current_contents(materialise(parsed, "parsed-files"))

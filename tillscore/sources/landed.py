@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 from functools import cached_property
 from itertools import pairwise
 
@@ -70,16 +71,21 @@ class LandedTables:
         return self.checkouts, self.fee_lines, self.former_staff
 
 
-def arrival_batches(rows: DataFrame, count: int) -> dict[str, DataFrame]:
-    """Cut a table into at most `count` spans of whole arrival dates, oldest first, for a backfill.
+def arrival_batches(
+    rows: DataFrame, count: int, applied: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """Cut a table into at most `count` spans of whole arrival dates, oldest first.
 
-    Every row is in exactly one span. Spans are labelled by their first and last date.
+    Each span is labelled with its last date. Dates up to the latest of the `applied` labels are
+    left out, so a backfill carries on where it stopped, even if the table has grown since.
     """
     arrival_date = date_of(F.col("arrived_at"))
+    if applied:
+        rows = rows.where(arrival_date > max(map(date.fromisoformat, applied)))
     first, last = rows.agg(F.min(arrival_date), F.max(arrival_date)).first()
     if first is None:
         return {}
     days = (last - first).days + 1
     offsets = sorted({days * step // count for step in range(count + 1)})
     spans = [(first + timedelta(a), first + timedelta(b - 1)) for a, b in pairwise(offsets)]
-    return {f"{start}_{end}": rows.where(arrival_date.between(start, end)) for start, end in spans}
+    return {str(end): rows.where(arrival_date.between(start, end)) for start, end in spans}

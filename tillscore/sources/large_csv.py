@@ -149,7 +149,7 @@ def _split_states(lines: DataFrame) -> DataFrame:
 
 
 def _glue(pieces: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Join each piece that ends inside a quoted cell with those after it, up to the record's end."""
+    """Join each piece that ends inside a quoted cell with the rest of its record."""
     earlier = _in_file_order(within).rowsBetween(Window.unboundedPreceding, -1)
     part = F.struct("split", "place", "text", "starts_inside", "ends_inside")
     first, last = F.element_at("parts", 1), F.element_at("parts", -1)

@@ -50,7 +50,8 @@ def clean_fee_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_checkout_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every uploaded transaction CSV, replaced uploads included, in one table."""
     rows = data_rows(_parsed(spark, data_dir, "checkout_files"))
-    return rows.select("file_id", F.col("row_no").cast("long").alias("record_no"), *_CHECKOUT_VALUES)
+    record_no = F.col("row_no").cast("long").alias("record_no")
+    return rows.select("file_id", record_no, *_CHECKOUT_VALUES)
 
 
 def ingest_fee_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ def number_sql(cell: str) -> str:
     """The finite decimal number in a cell."""
     number = f"TRY_CAST(trim({cell}, ' ') AS DOUBLE)"
     shape = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
-    return f"CASE WHEN regexp_full_match({cell}, '{shape}') AND isfinite({number}) THEN {number} END"
+    return f"if(regexp_full_match({cell}, '{shape}') AND isfinite({number}), {number}, NULL)"
 
 
 def time_sql(cell: str) -> str:
@@ -23,7 +23,8 @@ def time_sql(cell: str) -> str:
 
 def name_key_sql(name: str) -> str:
     """The normalised form of a name."""
-    stripped = f"regexp_replace(coalesce({name}, ''), '^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '', 'g')"
+    ends = f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$"
+    stripped = f"regexp_replace(coalesce({name}, ''), '{ends}', '', 'g')"
     bare = rf"regexp_replace(lower({stripped}), '[^\p{{L}}\p{{N}}_{WHITE_SPACE}]', '', 'g')"
     return f"regexp_replace({bare}, '[{WHITE_SPACE}]+', ' ', 'g')"
 

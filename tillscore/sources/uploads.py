@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from tillscore.operators.joins import lookup
 from tillscore.storage import files
 from tillscore.storage.stored_table import empty_table
+from tillscore.storage.workspace import materialise
 
 UPLOAD_COLUMNS = ("file_id", "store_id", "file_path", "arrived_at")
 UPLOAD_SCHEMA = "file_id bigint, store_id bigint, file_path string, arrived_at timestamp_ntz"
@@ -133,7 +134,8 @@ def latest_uploads(statuses: DataFrame) -> DataFrame:
 
 
 def current_contents(parsed: DataFrame) -> Ingested:
-    """The rows of each path's latest upload, and all rejects. `parsed` is read several times."""
-    statuses = status_rows(parsed)
+    """The rows of each path's latest upload, and all rejects, with every file parsed only once."""
+    parsed = materialise(parsed, "parsed-files")
+    statuses = materialise(status_rows(parsed), "file-statuses")
     rows = lookup(data_rows(parsed), latest_uploads(statuses), ["file_id"], "left_semi")
     return Ingested(rows, rejects_among(statuses))

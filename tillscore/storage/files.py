@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -54,9 +56,17 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _locate(spark, path)
+    if not (file_system.exists(location) or file_system.mkdirs(location)):
+        raise OSError(f"could not create {path}")
+
+
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name in `parent`. It is removed when the application ends."""
+    path = f"{parent}/tillscore-{uuid.uuid4().hex}"
+    create_folder(spark, path)
     file_system, location = _locate(spark, path)
-    if file_system.exists(location) or not file_system.mkdirs(location):
-        raise OSError(f"could not create a new folder at {path}")
     file_system.deleteOnExit(location)
+    return path

@@ -43,18 +43,19 @@ class StoredTable:
         """The folders that hold the table's rows, relative to its path. Others are superseded."""
         return self._folder.current().get("folders", [])
 
-    def has_batch(self, batch: str | None) -> bool:
-        """Whether a change with this label has taken effect."""
-        return batch in self._folder.current().get("batches", [])
+    def batches(self) -> list[str]:
+        """The labels of the changes that have taken effect."""
+        return self._folder.current().get("batches", [])
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The whole table as it is now, or only the given partitions."""
         folders = self.folders() if partitions is None else self._folders_of(partitions)
         return self._scan(folders)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions into which the rows fall."""
-        return [row[0] for row in rows.select(self._partition_by).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
+        """The partitions into which the rows fall, as text."""
+        values = rows.select(self._partition_by).distinct()
+        return [row[0] for row in values.select(values[0].cast("string")).collect()]
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add rows, and return a scan of what was added."""

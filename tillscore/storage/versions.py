@@ -45,6 +45,19 @@ class VersionedFolder:
                 return json.loads(files.read_text(self._spark, commit_file))
         return {}
 
+    def superseded(self) -> list[str]:
+        """The paths of older versions from which the current one takes none of its `folders`.
+
+        They can be expired once no reader that started before the last commit is still running.
+        """
+        current = self.current()
+        in_use = {folder.partition("/")[0] for folder in current.get("folders", [])}
+        return [
+            f"{self.path}/{version}"
+            for version in self.versions()
+            if current and _number(version) < _number(current["version"]) and version not in in_use
+        ]
+
 
 def _number(version: str) -> int:
     return int(version.removeprefix(_PREFIX))

@@ -33,8 +33,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
-            folder = f"{shared_folder(spark)}/tillscore-{uuid.uuid4().hex}"
-            files.create_temporary_folder(spark, folder)
+            folder = files.create_temporary_folder(spark, shared_folder(spark))
             _application_folders[application] = folder
     return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex}"
 
@@ -49,3 +48,11 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `materialise`, but keeping the rows' partitions and order in place of their size."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+    return rows.checkpoint()

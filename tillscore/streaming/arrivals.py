@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscore.operators.cleaning import type_checkouts, type_fee_lines
 from tillscore.sources.landed import SCHEMAS
+from tillscore.storage import files
 
 
 def table_stream(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files of one landed table, as they appear in a folder."""
+    """A landed table's Parquet files as they appear in a folder, which is made if missing."""
+    files.create_folder(spark, inbox)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(inbox)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscore.functions.clock import interval, week_of
@@ -14,7 +14,7 @@ from tillscore.streaming.arrivals import catch_up
 
 _SCHEMA = (
     "store_id bigint, staff string, shift_start timestamp_ntz, shift_end timestamp_ntz, "
-    "txns bigint, within_target bigint, week_start date"
+    "txns bigint, within_target bigint, week_start date, reach_from date, reach_to date"
 )
 
 
@@ -29,30 +29,31 @@ def update_shifts(
     shifts = StoredTable(checkouts.sparkSession, f"{job_dir}/shifts", _SCHEMA, "week_start")
 
     def absorb(rows: DataFrame, batch: str) -> None:
-        pieces = materialise(_with_week(shift_pieces(rows, settings)), "shift-pieces")
-        weeks = shifts.partitions_of(_within_reach(shifts.read(), pieces))
+        pieces = materialise(_with_weeks(shift_pieces(rows, settings)), "shift-pieces")
+        new_weeks = shifts.partitions_of(pieces)
+        neighbours = shifts.read().where(_reaches_any(new_weeks))
+        weeks = {*new_weeks, *shifts.partitions_of(neighbours)}
         joined = join_into_shifts(shifts.read(weeks).unionByName(pieces))
-        shifts.replace(_with_week(joined), batch, weeks)
+        shifts.replace(_with_weeks(joined), batch, weeks)
 
     catch_up(checkouts, job_dir, absorb)
-    return shifts.read().drop("week_start")
-
-
-def _with_week(shifts: DataFrame) -> DataFrame:
-    return shifts.withColumn("week_start", week_of(F.col("shift_start")))
-
-
-def _within_reach(stored: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The weeks of the pieces, and of stored shifts that reach into one of them from outside."""
-    gap = interval(SHIFT_GAP_SECONDS)
-    first, last = week_of(F.col("shift_start") - gap), week_of(F.col("shift_end") + gap)
-    reached = F.sequence(F.unix_date(first), F.unix_date(last), F.lit(7))
-    new_weeks = pieces.select("week_start").distinct()
-    return (
-        stored.where(first != last)
-        .select("week_start", F.explode(reached).alias("reached"))
-        .distinct()
-        .join(new_weeks.select(F.unix_date("week_start").alias("reached")), "reached", "left_semi")
-        .select("week_start")
-        .union(new_weeks)
-    )
+    return shifts.read().drop("week_start", "reach_from", "reach_to")
+
+
+def _with_weeks(shifts: DataFrame) -> DataFrame:
+    """Add the week that stores a shift, and the first and last week whose checkouts could join it.
+
+    Parquet's statistics on the latter two let a batch skip the files of all other weeks.
+    """
+    start, end, gap = F.col("shift_start"), F.col("shift_end"), interval(SHIFT_GAP_SECONDS)
+    times = {"week_start": start, "reach_from": start - gap, "reach_to": end + gap}
+    return shifts.withColumns({name: week_of(time) for name, time in times.items()})
+
+
+def _reaches_any(weeks: list[str]) -> Column:
+    """Halving keeps the condition shallow when a batch spans very many weeks."""
+    if len(weeks) > 1:
+        half = len(weeks) // 2
+        return _reaches_any(weeks[:half]) | _reaches_any(weeks[half:])
+    week = F.lit(weeks[0] if weeks else None).cast("date")
+    return week.between(F.col("reach_from"), F.col("reach_to"))

@@ -41,7 +41,7 @@ def update_signup_feed(fee_lines: DataFrame, job_dir: str) -> DataFrame:
     )
 
     def append(rows: DataFrame, batch: str) -> None:
-        if feed.has_batch(batch):
+        if batch in feed.batches():
             # A replayed batch must still be computed, or Spark would not save its state.
             rows.count()
         feed.append(rows, batch)
@@ -62,13 +62,14 @@ def update_signup_matches(checkouts: DataFrame, fee_lines: DataFrame, job_dir: s
 
     def match(rows: DataFrame, batch: str) -> None:
         new = materialise(rows.distinct(), "events")
-        events.append(new, batch)
         reach = interval(MATCH_SECONDS)
         near = F.array(week_of(F.col("at") - reach), week_of(F.col("at") + reach))
         weeks = events.partitions_of(new.select(F.explode(near).alias("week_start")))
-        known = events.read(weeks)
-        found = _matches(fees=new, checkouts=known).union(_matches(fees=known, checkouts=new))
+        old = events.read(weeks)
+        of_new_fees = _matches(fees=new, checkouts=old.unionByName(new))
+        found = of_new_fees.union(_matches(fees=old, checkouts=new))
         matches.append(found.subtract(matches.read(weeks)), batch)
+        events.append(new, batch)
 
     catch_up(_as_events(checkouts, fee_lines), job_dir, match)
     return matches.read().drop("week_start")

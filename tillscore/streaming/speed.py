@@ -47,7 +47,8 @@ def update_speed_report(
         totals = materialise(totals, "totals")
         report.replace(speed_report_from_totals(totals, former_staff, settings), batch)
 
-    totals = speed_totals(counter_checkouts(checkouts, settings), ["staff", "is_in_store"], settings)
+    at_the_counter = counter_checkouts(checkouts, settings)
+    totals = speed_totals(at_the_counter, ["staff", "is_in_store"], settings)
     catch_up(totals, job_dir, republish, "complete")
     return report.read()
 
