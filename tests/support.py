@@ -29,6 +29,7 @@ def start_spark(shared_folder):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(shared_folder),
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             # Clocks in this zone skip an hour on 2024-03-10, which no result may notice.
             "spark.sql.session.timeZone": "America/New_York",

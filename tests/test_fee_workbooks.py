@@ -72,12 +72,13 @@ def test_a_bad_workbook_is_skipped_whole_with_the_first_reason(spark, land):
         upload(8, workbook([FEE_HEADERS, LINE, [RawCell("s", "<v>99</v>")]])),
         upload(9, workbook([[*FEE_HEADERS[:4], "Budtender "], LINE])),
         upload(10, workbook([None, FEE_HEADERS, LINE])),
+        upload(11, workbook([FEE_HEADERS, LINE], damage=lambda xml: xml.replace('"2"', '"0"'))),
     ]
     folder = land(fee_workbooks=files)
     assert tuples(queries.ingest_fee_workbooks(spark, folder), "file_id") == [(1,)]
     assert dict(tuples(queries.rejected_files(spark, folder), "file_id", "reason")) == {
         3: "name_mismatch",
-        **dict.fromkeys([4, 5, 7, 8], "unreadable"),
+        **dict.fromkeys([4, 5, 7, 8, 11], "unreadable"),
         6: "missing_sheet",
         **dict.fromkeys([9, 10], "missing_column"),
     }

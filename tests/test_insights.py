@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_matches_sql, checkout, fee, run_sql, tuples
 from tillscore.insights import queries
 from tillscore.insights.queries_sql import PROGRESS_FIGURES_SQL
+from tillscore.plans.queries_sql import ONE_SHEET_PEAK_SQL
 from tillscore.sources.queries_sql import CLEAN_CHECKOUTS_SQL, CLEAN_FEE_LINES_SQL
 
 
@@ -35,6 +36,13 @@ def test_progress_needs_a_notable_change_and_enough_checkouts(spark, land):
     assert dict(tuples(report, "staff", "progress")) == {n: p[-1] for n, p in people.items()}
 
 
+def test_the_peak_sheet_gains_only_the_progress_column(spark, awkward_dir):
+    sheet = queries.peak_sheet_with_progress(spark, awkward_dir)
+    assert_matches_sql(sheet.drop("progress"), awkward_dir, ONE_SHEET_PEAK_SQL)
+    progress = tuples(queries.recent_progress(spark, awkward_dir), "staff", "progress")
+    assert set(tuples(sheet, "staff", "progress")) <= set(progress)
+
+
 def test_approximate_percentiles_are_close_in_rank(spark, folder):
     timed = f"""
         SELECT store_id, date_trunc('week', completed_at)::DATE, seconds

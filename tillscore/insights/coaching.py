@@ -18,6 +18,7 @@ from tillscore.operators.scoring import Scorecards, join_signups, score
 from tillscore.operators.sequences import WORKER, group_by_run, join_into_shifts, shift_pieces
 from tillscore.operators.signups import count_signups
 from tillscore.operators.speed import counted_totals, total_sums
+from tillscore.operators.tuning import computed_once
 from tillscore.settings import DEFAULTS, ReportSettings
 from tillscore.storage.workspace import materialise
 
@@ -134,7 +135,8 @@ def assign_mentors(
     cards = score(join_signups(speed, count_signups(fee_lines)), settings)
 
     is_mentor = F.col("recommendation") == "mentor"
-    people = cards.rows.where(
+    advised = computed_once(cards.rows, {"recommendation": F.col("recommendation")})
+    people = advised.where(
         (F.col("staff") != UNKNOWN_STAFF) & F.col("recommendation").isin("mentor", *LEARNER_CODES)
     ).select("staff", "store_id", "recommendation", "per_100", is_mentor.alias("is_mentor"))
     best_or_weakest_first = F.when(is_mentor, -F.col("per_100")).otherwise(F.col("per_100"))

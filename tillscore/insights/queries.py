@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscore.insights import coaching, pace, sketches, stores, what_if
+from tillscore.operators.dayparts import PEAK
 from tillscore.plans.scorecards import (
     OVERALL_ONLY,
     build_scorecards,
     build_store_scorecards,
     build_weekly_scorecards,
 )
+from tillscore.plans.sheets import one_sheet
 from tillscore.sources.landed import LandedTables
 from tillscore.storage.publication import Dataset, publish
 from tillscore.storage.workspace import scratch_path
@@ -21,6 +23,13 @@ def recent_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return coaching.progress_report(*LandedTables(spark, data_dir).exports)
 
 
+def peak_sheet_with_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The peak one-sheet with each person's recent progress beside their advice."""
+    exports = LandedTables(spark, data_dir).exports
+    progress = coaching.progress_report(*exports).select("staff", "progress")
+    return one_sheet(build_scorecards(*exports).report(PEAK).join(progress, "staff"), "progress")
+
+
 def escalation_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long people stay on the improvement plan, and who is due for escalation."""
     weekly = build_weekly_scorecards(*LandedTables(spark, data_dir).exports)

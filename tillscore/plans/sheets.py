@@ -58,10 +58,10 @@ def with_display_text(scorecard: DataFrame) -> DataFrame:
     )
 
 
-def one_sheet(scorecard: DataFrame) -> DataFrame:
-    """One report as a display-ready table, numbered and sorted by `sheet_row`."""
+def one_sheet(scorecard: DataFrame, *extra: str) -> DataFrame:
+    """One report as a display-ready table, sorted by `sheet_row`, with any `extra` columns."""
     numbered = number_rows(scorecard, sheet_order(), "sheet_row")
-    return with_display_text(numbered).select("sheet_row", *_CELLS, "colour")
+    return with_display_text(numbered).select("sheet_row", *_CELLS, "colour", *extra)
 
 
 def sheet_pages(sheet: DataFrame, title: str, wording: Mapping[str, str] = ADVICE) -> DataFrame:

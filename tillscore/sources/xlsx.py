@@ -34,20 +34,22 @@ class Workbook:
 
     def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, Cell]]]:
         """Each row that holds a value: its number and its cells by column. Errors are None."""
-        strings = []
+        strings = {}
         if "sharedStrings" in self._parts:
             items = self._parse(self._parts["sharedStrings"]).findall(f"{self._ns}si")
-            strings = [self._text(item) for item in items]
+            strings = dict(enumerate(map(self._text, items)))
         row_tag, number = f"{self._ns}row", 0
         with self._archive.open(self._parts[self._sheet_ids[sheet]]) as part:
             for _, element in ElementTree.iterparse(part):
                 if element.tag == row_tag:
                     number = int(element.get("r", number + 1))
+                    if number not in range(1, 2**31):
+                        raise ValueError(f"impossible row number {number}")
                     if cells := self._cells(element, strings):
                         yield number, cells
                     element.clear()
 
-    def _cells(self, row: ElementTree.Element, strings: list[str]) -> dict[int, Cell]:
+    def _cells(self, row: ElementTree.Element, strings: dict[int, str]) -> dict[int, Cell]:
         cells, column = {}, 0
         for cell in row.findall(f"{self._ns}c"):
             column = _column_number(cell.get("r")) if cell.get("r") else column + 1
@@ -56,7 +58,7 @@ class Workbook:
                 cells[column] = value
         return cells
 
-    def _value(self, cell: ElementTree.Element, strings: list[str]) -> Cell:
+    def _value(self, cell: ElementTree.Element, strings: dict[int, str]) -> Cell:
         kind, stored = cell.get("t", "n"), cell.findtext(f"{self._ns}v")
         if kind == "inlineStr":
             return "".join(map(self._text, cell.findall(f"{self._ns}is")))
