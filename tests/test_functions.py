@@ -1,5 +1,6 @@
 """Column expressions at their edges."""
 
+import math
 from datetime import date, datetime
 from functools import partial
 
@@ -120,7 +121,8 @@ def test_a_mean_within_rounding_error_of_a_second_is_that_second(check):
 
 def test_minutes_and_seconds_are_floored(check):
     cases = {90.5: "1:30", 59.999: "0:59", 3700.0: "61:40", -20.0: "-1:40", 0.0: "0:00", None: ""}
-    check(display.mmss, "seconds double", cases)
+    extremes = {6e21: "100000000000000000000:00", math.inf: "", math.nan: ""}
+    check(display.mmss, "seconds double", {**cases, **extremes})
 
 
 def test_speed_tier_limits(check):

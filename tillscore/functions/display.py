@@ -33,10 +33,11 @@ _HTML_ENTITIES = {
 
 
 def mmss(seconds: Column) -> Column:
-    """Seconds floored to `m:ss`: 3700 gives "61:40", -20 gives "-1:40" and null gives ""."""
-    whole = F.floor(seconds)
-    rest = F.lpad(F.pmod(whole, F.lit(60)).cast("string"), 2, "0")
-    return F.coalesce(F.concat(F.floor(whole / 60).cast("string"), F.lit(":"), rest), F.lit(""))
+    """Seconds floored to `m:ss`: 3700 gives "61:40", -20 "-1:40", and null or infinity ""."""
+    rest = F.pmod(seconds, F.lit(60.0))
+    minutes = ((seconds - rest) / 60).try_cast("decimal(38, 0)").cast("string")
+    text = F.concat(minutes, F.lit(":"), F.lpad(F.floor(rest).cast("string"), 2, "0"))
+    return F.coalesce(text, F.lit(""))
 
 
 def decimal_text(value: Column, digits: int) -> Column:

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillscore.functions.csv_text import ends_inside_quotes
@@ -98,29 +99,37 @@ def _join_broken_records(lines: DataFrame) -> DataFrame:
     forces that state, flips it or leaves it alone, and so does each run of lines. So the effect of
     every split is found first, and from those the state in which every split starts.
     """
-    from_outside = ends_inside_quotes(F.col("text"))
-    from_inside = ends_inside_quotes(F.concat(F.lit('"'), "text"))
-    effect = {
-        "forced": F.when(from_outside == from_inside, from_outside),
-        "flips": from_outside & ~from_inside,
-    }
-    lines = _accumulate_effects(materialise(lines.withColumns(effect), "lines"), _SPLIT)
+    lines = materialise(_with_effects(lines), "lines")
     splits = materialise(_split_states(lines), "splits")
 
-    stated = lines.join(splits.where("NOT is_cut_off"), list(_SPLIT)).withColumn(
-        "ends_inside", F.coalesce("forced", F.col("split_starts_inside") != F.col("flips"))
+    def state(effect: str) -> Column:
+        unforced = F.col("split_starts_inside") != F.col(f"{effect}.flips")
+        return F.coalesce(f"{effect}.forced", unforced, "split_starts_inside")
+
+    stated = lines.join(splits.where("NOT is_cut_off"), list(_SPLIT)).withColumns(
+        {"starts_inside": state("before"), "ends_inside": state("after")}
     )
-    in_order = Window.partitionBy(*_SPLIT).orderBy("place")
-    starts_inside = F.coalesce(F.lag("ends_inside").over(in_order), "split_starts_inside")
-    pieces = materialise(_glue(stated.withColumn("starts_inside", starts_inside), _SPLIT), "pieces")
+    is_partial = F.col("starts_inside") | F.col("ends_inside")
+    within_splits = materialise(_glue(stated.where(is_partial), _SPLIT), "pieces")
+    across_splits = _glue(within_splits.where(is_partial), ["uri"])
+    cut_off = splits.where("is_cut_off").withColumns({"place": F.lit(0), "text": F.lit('"')})
+    records = stated.where(~is_partial), within_splits.where(~is_partial), across_splits, cut_off
+    return reduce(DataFrame.union, (rows.select(*_SPLIT, "place", "text") for rows in records))
 
-    crosses_splits = F.col("starts_inside") | F.col("ends_inside")
-    cut_off = splits.where("is_cut_off").select(*_SPLIT, F.lit(0), F.lit('"'))
-    return (
-        pieces.where(~crosses_splits)
-        .unionByName(_glue(pieces.where(crosses_splits), ["uri"]))
-        .select(*_SPLIT, "place", "text")
-        .union(cut_off)
+
+def _with_effects(lines: DataFrame) -> DataFrame:
+    """Add the joint effect of the split's lines `before` each line, and `after` it."""
+    from_outside = ends_inside_quotes(F.col("text"))
+    from_inside = ~F.col("text").contains('"') | ends_inside_quotes(F.concat(F.lit('"'), "text"))
+    own_effect = {
+        "forced": F.when(from_outside == from_inside, from_outside),
+        "flips": from_outside & ~from_inside,
+    }
+    after = F.struct("forced", "flips")
+    return _accumulate_effects(lines.withColumns(own_effect), _SPLIT).select(
+        *lines.columns,
+        F.lag(after).over(_in_file_order(_SPLIT)).alias("before"),
+        after.alias("after"),
     )
 
 
@@ -137,8 +146,8 @@ def _accumulate_effects(steps: DataFrame, within: Sequence[str]) -> DataFrame:
 def _split_states(lines: DataFrame) -> DataFrame:
     last_lines = lines.groupBy(*_SPLIT).agg(
         F.max("place").alias("place"),
-        F.max_by("forced", "place").alias("forced"),
-        F.max_by("flips", "place").alias("flips"),
+        F.max_by("after.forced", "place").alias("forced"),
+        F.max_by("after.flips", "place").alias("flips"),
     )
     ends_inside = F.coalesce("forced", "flips")
     return _accumulate_effects(last_lines, ["uri"]).select(
@@ -168,6 +177,6 @@ def _glue(pieces: DataFrame, within: Sequence[str]) -> DataFrame:
     )
 
 
-def _in_file_order(within: Sequence[str]):
+def _in_file_order(within: Sequence[str]) -> WindowSpec:
     order = [column for column in ("split", "place") if column not in within]
     return Window.partitionBy(*within).orderBy(*order)
