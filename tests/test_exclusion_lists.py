@@ -2,6 +2,7 @@
 
 from tests.support import tuples, upload
 from tillscore.sources import queries
+from tillscore.storage.publication import Publication
 
 HARMLESS = ['{"former_staff": []}', '{"Former_Staff": ["Ada"]}', "{}"]
 INVALID = [
@@ -23,11 +24,12 @@ def test_entries_keep_their_place_and_spelling(spark, land):
     ]
 
 
-def test_only_invalid_lists_are_rejected(spark, land):
+def test_only_invalid_lists_are_rejected(spark, land, tmp_path):
     bodies = INVALID + HARMLESS
     folder = land(exclusion_files=[upload(number, body) for number, body in enumerate(bodies)])
-    assert queries.ingest_exclusion_files(spark, folder).isEmpty()
+    assert queries.ingest_exclusion_files(spark, folder, str(tmp_path)).isEmpty()
     rejects = queries.rejected_files(spark, folder).collect()
+    assert set(Publication(spark, str(tmp_path)).read("rejected_files").collect()) == set(rejects)
     assert sorted(bodies[row.file_id] for row in rejects) == sorted(INVALID)
     for row in rejects:
         assert (row.source_table, row.reason) == ("exclusion_files", "unreadable") and row.detail

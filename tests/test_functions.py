@@ -59,6 +59,15 @@ def test_times_have_one_of_three_layouts(check):
     check(cells.to_wall_clock, "cell string", {**times, **dict.fromkeys(junk)})
 
 
+def test_further_time_layouts_can_be_added(check):
+    cases = {
+        "10.03.2024 02:30": datetime(2024, 3, 10, 2, 30),
+        "2024-03-05 15:04:07": datetime(2024, 3, 5, 15, 4, 7),
+        "31.02.2024 02:30": None,
+    }
+    check(partial(cells.to_wall_clock, other_layouts=["dd.MM.yyyy HH:mm"]), "cell string", cases)
+
+
 def test_calendar_arithmetic_ignores_daylight_saving(check):
     def read(cell):
         time = cells.to_wall_clock(cell)

@@ -5,7 +5,10 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.support import by_staff, checkout, donation, fee, leaver, tuples
+from tillscore.operators.scoring import with_coaching, with_rates
+from tillscore.operators.speed import TOTALS_SCHEMA, with_speed_figures
 from tillscore.plans import queries
+from tillscore.plans.sheets import one_sheet
 from tillscore.settings import ReportSettings
 
 PEAK_TIME = "2024-03-05 16:00:00"
@@ -90,3 +93,29 @@ def test_the_target_moves_the_share_but_not_the_tier_limits(spark, land):
 def test_impossible_dayparts_are_refused(spark, land, dayparts):
     with pytest.raises(ValueError):
         queries.daypart_scorecards(spark, land(), dayparts)
+
+
+def test_a_sheet_of_realistic_counts_with_rates_near_the_cut_points(spark):
+    sheet = [
+        (14, "1:15", "71.4%", "Gray", 0, "0.000", "0.00%", "Low", "#eceff1"),
+        (3447, "1:34", "71.5%", "Green", 5, "0.145", "0.15%", "Mid", "#e8f8f5"),
+        (1505, "1:29", "67.4%", "Green", 1, "0.066", "0.07%", "Mid", "#e8f8f5"),
+        (2729, "1:25", "74.0%", "Green", 1, "0.037", "0.04%", "Low", "#e8f8f5"),
+        (6752, "2:21", "42.6%", "Red", 69, "1.022", "1.02%", "High", "#f5b7b1"),
+        (208, "2:00", "45.2%", "Red", 0, "0.000", "0.00%", "Low", "#f5b7b1"),
+        (445, "1:30", "64.0%", "Yellow", 5, "1.124", "1.12%", "High", "#fcf3cf"),
+        (2760, "1:52", "65.3%", "Yellow", 4, "0.145", "0.14%", "Mid", "#fef5e7"),
+        (2512, "2:07", "60.0%", "Yellow", 1, "0.040", "0.04%", "Mid", "#fef5e7"),
+        (3077, "1:31", "69.6%", "Yellow", 1, "0.032", "0.03%", "Low", "#fef5e7"),
+    ]
+
+    def counts(txns, time, share, _tier, acquisitions, *_):
+        minutes, seconds = map(int, time.split(":"))
+        within_target = round(float(share.rstrip("%")) * txns / 100)
+        total = (minutes * 60 + seconds + 0.5) * txns
+        return str(txns), txns, txns, within_target, total, acquisitions, 0.039, 0.3
+
+    schema = f"staff string, {TOTALS_SCHEMA}, acquisitions long, p25 double, p75 double"
+    people = spark.createDataFrame(sorted(counts(*row) for row in sheet), schema)
+    shown = one_sheet(with_coaching(with_rates(with_speed_figures(people))))
+    assert shown.drop("sheet_row", "staff", "recommendation").collect() == sheet

@@ -18,7 +18,7 @@ from tillscore.plans.report_job import run_report
 from tillscore.session import build_session
 from tillscore.settings import DEFAULTS, PEAK_FEE_MODES, ReportSettings, checked_hours
 from tillscore.sources import queries as sources
-from tillscore.sources.inputs import PARSERS, load_former_staff
+from tillscore.sources.inputs import PARSERS, REJECTED_FILES, load_former_staff
 from tillscore.storage.publication import Dataset, Publication, publish
 from tillscore.storage.versions import VersionedFolder
 from tillscore.streaming import lateness, shifts, signups, speed
@@ -148,5 +148,5 @@ def _list_superseded(arguments: argparse.Namespace) -> None:
 
 def _announce(publication: Publication) -> None:
     print(f"Published {', '.join(publication.names)} in {publication.folder}")
-    if "rejected_files" in publication.names:
-        print(f"Skipped files: {publication.read('rejected_files').count()}")
+    if REJECTED_FILES in publication.names:
+        print(f"Skipped files: {publication.read(REJECTED_FILES).count()}")

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillscore.functions.clock import HOUR, from_wall_seconds, interval
+
 # What the tills write for a missing value, and the name under which unsigned rows are grouped.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL")
 UNKNOWN_STAFF = "nan"
@@ -41,16 +44,22 @@ def to_number(cell: Column) -> Column:
     return F.when(~text.rlike(_NOT_IN_A_DECIMAL), finite)
 
 
-def to_wall_clock(cell: Column) -> Column:
+def to_wall_clock(cell: Column, other_layouts: Sequence[str] = ()) -> Column:
     """A time written like `2024-03-05 15:04:07`, `2024-03-05T15:04:07` or `3/5/2024 3:04:07 PM`.
 
-    The value never passes through the session's time zone, where a daylight saving gap would
-    move it.
+    `other_layouts` are Spark datetime patterns to try after these. The value never passes through
+    the session's time zone, where a daylight saving gap would move it.
     """
     text = F.trim(cell)
     month_first = F.when(text.rlike(_MONTH_FIRST), _from_month_first(text))
     year_first = F.when(text.rlike(_YEAR_FIRST), text.try_cast("timestamp_ntz"))
-    return F.when(text.endswith("M"), month_first).otherwise(year_first)
+    usual = F.when(text.endswith("M"), month_first).otherwise(year_first)
+    return F.coalesce(usual, *(_from_layout(text, layout) for layout in other_layouts))
+
+
+def _from_layout(text: Column, layout: str) -> Column:
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{layout} X"))
+    return from_wall_seconds(F.unix_seconds(in_utc))
 
 
 def _from_month_first(text: Column) -> Column:
@@ -58,4 +67,4 @@ def _from_month_first(text: Column) -> Column:
     year_and_clock = F.substring_index(F.substring_index(text, "/", -1), " ", 2)
     year_first = F.overlay(year_and_clock, F.concat(F.lit("-"), month_and_day), 5, 0)
     half_days = text.endswith("PM").cast("int") - text.contains(" 12:").cast("int")
-    return year_first.try_cast("timestamp_ntz") + half_days * F.expr("INTERVAL 12 HOURS")
+    return year_first.try_cast("timestamp_ntz") + half_days * interval(12 * HOUR)

@@ -14,6 +14,8 @@ HOUR = 60 * MINUTE
 WEEK = 7 * 24 * HOUR
 HOURS_PER_WEEK = 7 * 24
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def to_seconds(minutes: Column) -> Column:
     """Decimal minutes as seconds."""
@@ -42,7 +44,12 @@ def hour_of_week(time: Column) -> Column:
 
 def wall_seconds(time: Column) -> Column:
     """Whole wall-clock seconds since 1970-01-01 00:00."""
-    return (time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("long")
+    return (time - F.expr(_EPOCH)).cast("long")
+
+
+def from_wall_seconds(seconds: Column) -> Column:
+    """The inverse of `wall_seconds`."""
+    return F.expr(_EPOCH) + seconds * interval(1)
 
 
 def time_slot(time: Column, seconds: int) -> Column:

@@ -15,7 +15,6 @@ from tillscore.incremental.tier_history import TierHistory
 from tillscore.incremental.upload_store import UploadStore, describe_checkout_files
 from tillscore.operators.filters import apply_channel_rules
 from tillscore.sources.landed import LandedTables, arrival_batches
-from tillscore.sources.uploads import spread_over_cores
 from tillscore.storage.workspace import scratch_path
 
 BACKFILL_BATCHES = 3
@@ -27,8 +26,9 @@ def upsert_checkout_uploads(
     """Store the uploaded CSVs' checkouts, re-uploads replacing earlier ones; describe each path."""
     store = UploadStore(spark, out_dir or scratch_path(spark, "uploads"), "checkout_files")
     uploads = LandedTables(spark, data_dir).raw("checkout_files")
-    for rows in arrival_batches(uploads, BACKFILL_BATCHES).values():
-        store.upsert(spread_over_cores(rows))
+    for batch, rows in arrival_batches(uploads, BACKFILL_BATCHES, store.batches()).items():
+        store.upsert(rows, batch)
+    store.compact()
     return describe_checkout_files(store)
 
 

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from tillscore.operators.joins import lookup
 from tillscore.sources.inputs import PARSERS
 from tillscore.sources.landed import SCHEMAS
-from tillscore.sources.uploads import STATUS_SCHEMA, data_rows, rejects_among, status_rows
+from tillscore.sources.uploads import (
+    STATUS_SCHEMA,
+    data_rows,
+    rejects_among,
+    spread_over_cores,
+    status_rows,
+)
 from tillscore.storage.stored_table import StoredTable, empty_table
 
 _LOAD = ["file_id", "load_id"]
@@ -49,12 +55,18 @@ class UploadStore:
             for name, summarise in self._summaries.items()
         }
 
-    def upsert(self, uploads: DataFrame) -> None:
-        """Parse and store a batch of uploads."""
-        landed = self._rows.append(self._parse_as_load(uploads))
+    def upsert(self, uploads: DataFrame, batch: str | None = None) -> None:
+        """Parse and store some uploads. A `batch` label only saves parsing them again on replay."""
+        if batch in self.batches():
+            return
+        landed = self._rows.append(self._parse_as_load(spread_over_cores(uploads)))
         for name, summarise in self._summaries.items():
             self._summary_tables[name].append(summarise(data_rows(landed), _LOAD))
-        self._log.append(status_rows(landed, "load_id"))
+        self._log.append(status_rows(landed, "load_id"), batch)
+
+    def batches(self) -> list[str]:
+        """The labels of the batches applied so far."""
+        return self._log.batches()
 
     def files(self) -> DataFrame:
         """Each path's latest upload, the load of it that counts, and its number of uploads."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscore.functions.clock import HOUR, HOURS_PER_WEEK, interval, time_slot
@@ -80,19 +80,18 @@ def _with_forecast(coming_hours: DataFrame, history: DataFrame) -> DataFrame:
     scale = F.try_divide(
         F.sum("seen").over(store), F.sum(F.col("rhythm") * F.col("days_seen")).over(store)
     )
-    hours = hours.withColumns(
-        {"usual": F.col("rhythm") * scale, "weeks_seen": F.max("days_seen").over(store)}
-    )
+    hours = hours.withColumn("usual", F.col("rhythm") * scale)
 
-    def taste(part, occasions: str, prior: float):
+    def taste(part: Column, prior: float) -> Column:
         alike = Window.partitionBy("store_id", part)
-        expected = F.sum(F.col("usual") * F.col(occasions)).over(alike)
+        expected = F.sum(F.col("usual") * F.col("days_seen")).over(alike)
         return (F.sum("seen").over(alike) + prior) / (expected + prior)
 
-    is_closed = (F.col("days_seen") == 0) & (F.col("weeks_seen") >= HISTORY_WEEKS / 2)
+    # A weekday without sales in half the history or more is a closing day, not a lost export.
+    is_closed = (F.col("days_seen") == 0) & (F.max("days_seen").over(store) >= HISTORY_WEEKS / 2)
     forecast = (
         F.col("usual")
-        * taste(F.col("slot") % 24, "days_seen", HOUR_PRIOR_TXNS)
-        * taste("weekday", "days_seen", WEEKDAY_PRIOR_TXNS)
+        * taste(F.col("slot") % 24, HOUR_PRIOR_TXNS)
+        * taste(F.col("weekday"), WEEKDAY_PRIOR_TXNS)
     )
     return hours.withColumn("forecast_txns", F.when(is_closed, 0.0).otherwise(forecast))

@@ -1,7 +1,12 @@
-"""Typed checkouts and fee lines from text cells. No row is lost and other columns pass through."""
+"""Typed checkouts and fee lines from text cells. No row is lost and other columns pass through.
+
+`unknown_staff` labels rows without a name, and `time_layouts` are further ways to write a time.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +15,9 @@ from tillscore.functions.channels import ORDER_COLUMNS, PROGRAMME_NAME, mentions
 from tillscore.functions.clock import to_seconds
 
 
-def type_checkouts(cells: DataFrame, unknown_staff: str = UNKNOWN_STAFF) -> DataFrame:
+def type_checkouts(
+    cells: DataFrame, unknown_staff: str = UNKNOWN_STAFF, time_layouts: Sequence[str] = ()
+) -> DataFrame:
     """Give staff, minutes, seconds, completed_at and hour_of_day, and null out missing labels."""
     return (
         cells.withColumns(
@@ -18,7 +25,7 @@ def type_checkouts(cells: DataFrame, unknown_staff: str = UNKNOWN_STAFF) -> Data
                 **{name: to_text(F.col(name)) for name in ("receipt_id", *ORDER_COLUMNS)},
                 "staff": to_staff(F.col("transaction_by"), unknown_staff),
                 "minutes": to_number(F.col("transaction_time")),
-                "completed_at": to_wall_clock(F.col("transaction_completed")),
+                "completed_at": to_wall_clock(F.col("transaction_completed"), time_layouts),
             }
         )
         .withColumns(
@@ -29,14 +36,17 @@ def type_checkouts(cells: DataFrame, unknown_staff: str = UNKNOWN_STAFF) -> Data
 
 
 def type_fee_lines(
-    cells: DataFrame, unknown_staff: str = UNKNOWN_STAFF, programme: str = PROGRAMME_NAME
+    cells: DataFrame,
+    unknown_staff: str = UNKNOWN_STAFF,
+    time_layouts: Sequence[str] = (),
+    programme: str = PROGRAMME_NAME,
 ) -> DataFrame:
     """Give fee_name, fee_at, a numeric cash_value, and is_programme for loyalty sign-ups."""
     return cells.withColumns(
         {
             "receipt_id": to_text(F.col("receipt_id")),
             "fee_name": to_text(F.col("fee_donation_name")),
-            "fee_at": to_wall_clock(F.col("transaction_date")),
+            "fee_at": to_wall_clock(F.col("transaction_date"), time_layouts),
             "cash_value": to_number(F.col("cash_value")),
             "staff": to_staff(F.col("staff"), unknown_staff),
             "is_programme": mentions(F.col("fee_donation_name"), programme),

@@ -77,13 +77,12 @@ def eligible(rows: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
 def quartiles(rated: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The exact, interpolated p25 and p75 of `per_100`; without a scope, 0 for no rows.
 
-    `percentile` merges one count per distinct value. Rates have three decimals, so those from 0 to
-    100 take at most 100,001 values however many people there are.
+    People are first counted per rate. Rates have three decimals, so those from 0 to 100 take at
+    most 100,001 values however many people there are, and only those counts meet in one task.
     """
-    cuts = F.percentile("per_100", [0.25, 0.75])
-    return rated.groupBy(*scope).agg(
-        F.coalesce(cuts[0], F.lit(0.0)).alias("p25"), F.coalesce(cuts[1], F.lit(0.0)).alias("p75")
-    )
+    cuts = F.coalesce(F.percentile("per_100", [0.25, 0.75], F.col("count")), F.lit([0.0, 0.0]))
+    histogram = rated.groupBy(*scope, "per_100").count()
+    return histogram.groupBy(*scope).agg(cuts[0].alias("p25"), cuts[1].alias("p75"))
 
 
 def with_thresholds(rows: DataFrame, thresholds: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Two corrections for places where the optimiser misjudges the cost of a row."""
+"""Corrections for places where the optimiser misjudges the cost of a row."""
 
 from __future__ import annotations
 
@@ -24,4 +24,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Spark sizes tasks by their input, so it would leave the whole step to a few of them.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_tasks(rows), *keys)
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of shuffle tasks that the rows' session is sized for."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillscore.operators.dayparts import OVERALL, PEAK
 from tillscore.operators.scoring import Scorecards, with_thresholds
+from tillscore.operators.tuning import shuffle_tasks
 from tillscore.storage.publication import Dataset, Publication, publish
 from tillscore.storage.stored_table import StoredTable
 
@@ -124,5 +125,4 @@ def _labelled(publication: Publication, name: str, label: str) -> DataFrame:
 
 def _in_store_ranges(rows: DataFrame, then_by: str) -> DataFrame:
     """Few files per store, with a large store still shared between tasks."""
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartitionByRange(tasks, "store_id", then_by)
+    return rows.repartitionByRange(shuffle_tasks(rows), "store_id", then_by)

@@ -55,7 +55,7 @@ def run_report(
     overall_sheets, peak_sheets = run_together(
         spark, *(partial(_sheet_datasets, cards, report, file_format) for report in (OVERALL, PEAK))
     )
-    extras = {**overall_sheets, **peak_sheets, "rejected_files": Dataset(rejects, file_format)}
+    extras = overall_sheets | peak_sheets | {inputs.REJECTED_FILES: Dataset(rejects, file_format)}
     return publish_scorecards(cards, out_dir, file_format, extras)
 
 

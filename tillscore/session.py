@@ -14,6 +14,7 @@ def build_session(
     builder = (
         SparkSession.builder.appName("tillscore")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording a Python call site for every column expression slows plan building.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Streaming state is never expired, because late rows count, so keep it off the heap.

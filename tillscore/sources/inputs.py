@@ -18,6 +18,8 @@ from tillscore.sources.fee_workbooks import FILE_NAME_PATTERN, parse_fee_uploads
 from tillscore.sources.landed import SCHEMAS
 from tillscore.sources.uploads import Ingested, current_contents, read_files, spread_over_cores
 
+REJECTED_FILES = "rejected_files"
+
 PARSERS = {
     "checkout_files": parse_checkout_uploads,
     "fee_workbooks": parse_fee_uploads,

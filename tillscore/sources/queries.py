@@ -11,7 +11,7 @@ from tillscore.sources import checkout_csv, inputs
 from tillscore.sources.landed import LandedTables
 from tillscore.sources.uploads import data_rows, rejects_among, status_rows
 from tillscore.storage.publication import Dataset, publish
-from tillscore.storage.workspace import scratch_path
+from tillscore.storage.workspace import materialise, scratch_path
 
 _CHECKOUT_VALUES = ("staff", "minutes", "completed_at", *ORDER_COLUMNS)
 _FEE_VALUES = ("receipt_id", "fee_name", "fee_at", "cash_value", "staff")
@@ -60,9 +60,16 @@ def ingest_fee_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("file_id", "row_no", *_FEE_VALUES)
 
 
-def ingest_exclusion_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of every uploaded list of former staff, with the key by which each matches."""
-    return data_rows(_parsed(spark, data_dir, "exclusion_files")).select(
+def ingest_exclusion_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The entries of every uploaded list of former staff, with the key by which each matches.
+
+    An invalid list would quietly put leavers back in the reports, so those are published.
+    """
+    parsed = materialise(_parsed(spark, data_dir, "exclusion_files"), "lists")
+    _publish_rejects(spark, {"exclusion_files": parsed}, out_dir)
+    return data_rows(parsed).select(
         "file_id",
         F.col("row_no").alias("entry_no"),
         "staff_name",
@@ -72,14 +79,8 @@ def ingest_exclusion_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish and return the uploads that a report run skips, each with its reason."""
-    rejects = inputs.rejects_table(
-        {
-            table: rejects_among(status_rows(_parsed(spark, data_dir, table)))
-            for table in inputs.PARSERS
-        }
-    )
-    out_dir = out_dir or scratch_path(spark, "rejects")
-    return publish(spark, out_dir, {"rejected_files": Dataset(rejects)}).read("rejected_files")
+    parsed = {table: _parsed(spark, data_dir, table) for table in inputs.PARSERS}
+    return _publish_rejects(spark, parsed, out_dir)
 
 
 def current_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +144,15 @@ def _parsed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return inputs.PARSERS[table](LandedTables(spark, data_dir).uploads(table))
 
 
+def _publish_rejects(
+    spark: SparkSession, parsed: dict[str, DataFrame], out_dir: str | None
+) -> DataFrame:
+    rejects = {table: rejects_among(status_rows(rows)) for table, rows in parsed.items()}
+    datasets = {inputs.REJECTED_FILES: Dataset(inputs.rejects_table(rejects))}
+    publication = publish(spark, out_dir or scratch_path(spark, "rejects"), datasets)
+    return publication.read(inputs.REJECTED_FILES)
+
+
 def _accepted_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = LandedTables(spark, data_dir).uploads("checkout_files")
     return checkout_csv.upload_layouts(uploads).where(F.col("reason").isNull())

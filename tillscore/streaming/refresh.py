@@ -14,8 +14,7 @@ from tillscore.operators.speed import speed_totals
 from tillscore.plans.publishing import publish_scorecards
 from tillscore.plans.scorecards import scorecards_from_totals
 from tillscore.settings import DEFAULTS, ReportSettings
-from tillscore.sources.inputs import rejects_table
-from tillscore.sources.uploads import spread_over_cores
+from tillscore.sources.inputs import REJECTED_FILES, rejects_table
 from tillscore.storage.publication import Dataset, Publication
 from tillscore.streaming.arrivals import catch_up
 
@@ -42,7 +41,7 @@ def refresh_reports(
     def land(table: str, **summaries) -> UploadStore:
         folder = f"{job_dir}/{table}"
         store = UploadStore(spark, folder, table, summaries)
-        catch_up(uploads[table], folder, lambda rows, _: store.upsert(spread_over_cores(rows)))
+        catch_up(uploads[table], folder, store.upsert)
         return store
 
     checkouts, fees, lists = run_together(
@@ -59,4 +58,4 @@ def refresh_reports(
             "exclusion_files": lists.rejects(),
         }
     )
-    return publish_scorecards(cards, out_dir, extras={"rejected_files": Dataset(rejects)})
+    return publish_scorecards(cards, out_dir, extras={REJECTED_FILES: Dataset(rejects)})
