@@ -23,7 +23,8 @@ def forecast_week(checkouts: DataFrame, week_start: date) -> DataFrame:
     """Forecast and actual checkouts for each of the 168 hours from `week_start`, per store.
 
     A forecast is the chain's weekly rhythm, scaled to the store's volume on the days it sent
-    exports, then bent toward the store's own hours and weekdays.
+    exports, bent toward the store's own hours and weekdays, and reduced by the share of days on
+    which it sends nothing.
     """
     start = F.lit(week_start).cast("timestamp_ntz")
     hours_ahead = time_slot(F.col("completed_at"), HOUR) - time_slot(start, HOUR)
@@ -87,11 +88,14 @@ def _with_forecast(coming_hours: DataFrame, history: DataFrame) -> DataFrame:
         expected = F.sum(F.col("usual") * F.col("days_seen")).over(alike)
         return (F.sum("seen").over(alike) + prior) / (expected + prior)
 
-    # A weekday without sales in half the history or more is a closing day, not a lost export.
-    is_closed = (F.col("days_seen") == 0) & (F.max("days_seen").over(store) >= HISTORY_WEEKS / 2)
+    weeks_seen = F.max("days_seen").over(store)
+    share_of_days = F.try_divide(F.avg(F.nullif("days_seen", F.lit(0))).over(store), weeks_seen)
     forecast = (
         F.col("usual")
         * taste(F.col("slot") % 24, HOUR_PRIOR_TXNS)
         * taste(F.col("weekday"), WEEKDAY_PRIOR_TXNS)
+        * share_of_days
     )
+    # A weekday without sales in half the history or more is a closing day, not a lost export.
+    is_closed = (F.col("days_seen") == 0) & (weeks_seen >= HISTORY_WEEKS / 2)
     return hours.withColumn("forecast_txns", F.when(is_closed, 0.0).otherwise(forecast))

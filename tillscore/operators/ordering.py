@@ -16,6 +16,8 @@ from tillscore.storage.workspace import checkpoint
 
 Order = Sequence[str | Column]
 
+_ROWS_PER_SMALL_BLOCK = 2**16
+
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Sort the rows, and add a column that numbers them from 1 without gaps."""
@@ -34,7 +36,9 @@ def running_total(
     rows: DataFrame, within: Sequence[str], order: Order, weight: Column
 ) -> DataFrame:
     """Add `preceding`, the weight of the group's earlier rows, and the `group_total`."""
-    placed = _in_sorted_blocks(rows, [*within, *order])
+    # These blocks are shuffled again, and many small ones spread more evenly than one per task.
+    small_block = F.floor(F.col("_place") / _ROWS_PER_SMALL_BLOCK)
+    placed = _in_sorted_blocks(rows, [*within, *order]).withColumn("_block", small_block)
     block = [*within, "_block"]
     blocks = placed.groupBy(*block).agg(F.sum(weight).alias("_weight"))
     starts = running_total_in_one_task(blocks, within, ["_block"], F.col("_weight"))

@@ -10,11 +10,12 @@ from tillscore.concurrency import run_together
 from tillscore.operators.dayparts import OVERALL, PEAK
 from tillscore.operators.scoring import Scorecards
 from tillscore.plans.publishing import publish_scorecards
-from tillscore.plans.scorecards import build_scorecards
+from tillscore.plans.scorecards import hourly_totals, scorecards_from_totals
 from tillscore.plans.sheets import one_sheet, sheet_pages
 from tillscore.settings import DEFAULTS, ReportSettings
 from tillscore.sources import inputs
 from tillscore.storage.publication import Dataset, Publication
+from tillscore.storage.workspace import materialise
 
 
 def run_report(
@@ -44,7 +45,8 @@ def run_report(
         partial(inputs.load_fee_lines, spark, fees),
         partial(inputs.load_former_staff, spark, exclusions),
     )
-    cards = build_scorecards(checkouts.rows, fee_lines.rows, former_staff.rows, settings)
+    totals = materialise(hourly_totals(checkouts.rows, settings=settings), "hourly-totals")
+    cards = scorecards_from_totals(totals, fee_lines.rows, former_staff.rows, settings)
     rejects = inputs.rejects_table(
         {
             "checkout_files": checkouts.rejects,

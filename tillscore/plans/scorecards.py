@@ -44,6 +44,14 @@ def build_scorecards(
     return scorecards_from_totals(totals, fee_lines, former_staff, settings, dayparts)
 
 
+def hourly_totals(
+    checkouts: DataFrame, keys: Sequence[str] = (), settings: ReportSettings = DEFAULTS
+) -> DataFrame:
+    """All that the scorecards need to know of some checkouts, for any hours and any leavers."""
+    keys = [*keys, "staff", "is_in_store", "hour_of_day"]
+    return speed_totals(counter_checkouts(checkouts, settings), keys, settings)
+
+
 def scorecards_from_totals(
     totals: DataFrame,
     fee_lines: DataFrame,
@@ -51,7 +59,7 @@ def scorecards_from_totals(
     settings: ReportSettings = DEFAULTS,
     dayparts: Dayparts | None = None,
 ) -> Scorecards:
-    """The same from totals of `counter_checkouts` by staff, is_in_store and hour_of_day."""
+    """`build_scorecards` for checkouts that are already reduced to their `hourly_totals`."""
     dayparts = _or_peak(dayparts, settings)
     speed = speed_per_report(keep_in_store_if_any(totals), ["staff"], dayparts)
     signups = signups_per_report(fee_lines, ["staff"], dayparts, settings)

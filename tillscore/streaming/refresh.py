@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame
 
 from tillscore.concurrency import run_together
 from tillscore.incremental.upload_store import UploadStore
-from tillscore.operators.filters import counter_checkouts
-from tillscore.operators.speed import speed_totals
 from tillscore.plans.publishing import publish_scorecards
-from tillscore.plans.scorecards import scorecards_from_totals
+from tillscore.plans.scorecards import hourly_totals, scorecards_from_totals
 from tillscore.settings import DEFAULTS, ReportSettings
 from tillscore.sources.inputs import REJECTED_FILES, rejects_table
 from tillscore.storage.publication import Dataset, Publication
@@ -34,10 +32,6 @@ def refresh_reports(
     """
     spark = uploads["checkout_files"].sparkSession
 
-    def hourly_totals(checkouts: DataFrame, keys: list[str]) -> DataFrame:
-        keys = [*keys, "staff", "is_in_store", "hour_of_day"]
-        return speed_totals(counter_checkouts(checkouts, settings), keys, settings)
-
     def land(table: str, **summaries) -> UploadStore:
         folder = f"{job_dir}/{table}"
         store = UploadStore(spark, folder, table, summaries)
@@ -46,7 +40,7 @@ def refresh_reports(
 
     checkouts, fees, lists = run_together(
         spark,
-        partial(land, "checkout_files", totals=hourly_totals),
+        partial(land, "checkout_files", totals=partial(hourly_totals, settings=settings)),
         partial(land, "fee_workbooks"),
         partial(land, "exclusion_files"),
     )
