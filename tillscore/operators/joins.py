@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,7 +16,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     relies on the join's partitioning. An aggregate on the join keys, before or after, breaks that.
     The extra key gives the join a partitioning of its own, so that the split always applies.
     """
-    key_hash = F.xxhash64(*on)
+    key_hash = F.xxhash64(*(_comparable(rows, table, name) for name in on))
     return (
         rows.withColumn("_key_hash", key_hash)
         .join(table.withColumn("_key_hash", key_hash), [*on, "_key_hash"], how)
@@ -27,3 +27,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changed rows, and the stored rows whose keys they lack. Keys must not be null."""
     return stored.join(changes, list(keys), "left_anti").unionByName(changes)
+
+
+def _comparable(rows: DataFrame, table: DataFrame, name: str) -> Column:
+    """A key in the wider of its two types, since equal values of unlike types hash differently."""
+    if rows.schema[name].dataType == table.schema[name].dataType:
+        return F.col(name)
+    return F.col(name).cast(rows.select(name).union(table.select(name)).schema[0].dataType)
