@@ -23,7 +23,8 @@ from tillscore.operators.ordering import running_total
 from tillscore.storage.workspace import materialise
 
 # Decimal sums do not depend on how rows are grouped into blocks, so reruns agree.
-_EXACT = "decimal(22, 14)"
+_EXACT = "decimal(16, 10)"
+_EXACT_SUM = "decimal(30, 10)"
 
 Weights = DataFrame | Mapping[str | None, float]
 
@@ -97,7 +98,7 @@ def _plan(docs, weights: Weights, mixture: Mixture, id_col, text_col, source_col
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(_EXACT)
     rows = rows.withColumns({"expected": expected, "draw": F.xxhash64(seed, "key.id")})
     summed = running_total(rows, ["source"], ["size", "draw", "key"], F.col("expected"))
-    start = F.col("preceding") + uniform(seed, F.col("source")).cast(_EXACT)
+    start = F.col("preceding").cast(_EXACT_SUM) + uniform(seed, F.col("source")).cast(_EXACT)
     crossed = F.floor(start + F.col("expected")) - F.floor(start)
     return summed.withColumn("copies", crossed.cast("int"))
 
