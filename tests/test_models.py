@@ -241,12 +241,20 @@ def test_the_forecast_beats_a_flat_one_on_the_held_out_week(spark, data_dir):
 
 def test_the_forecast_never_sees_its_own_week(spark, land):
     def forecast(coming):
-        rows = [
-            *[checkout(at="2024-03-18 09:10:00")] * 4,
-            *[checkout(at="2024-03-25 00:00:00")] * coming,
-            checkout(at="2000-01-01 00:00:00", store_id=2),
-        ]
+        rows = [checkout(at="2024-03-18 09:10:00")] * 4
+        rows += [checkout(at="2024-03-25 00:00:00")] * coming
         week = queries.hourly_demand_forecast(spark, land(checkouts=rows))
         return tuples(week.where("forecast_txns > 0").drop("actual_txns"))
 
     assert forecast(0) == forecast(50) == [(1, datetime(2024, 3, 25, 9), 4.0)]
+
+
+def test_the_forecast_learns_from_history_of_any_age(spark, land):
+    def steady(store, year, month, per_day):
+        days = [datetime(year, month, day, 10) for day in range(1, 25)]
+        return [checkout(at=day, store_id=store) for day in days] * per_day
+
+    folder = land(checkouts=steady(1, 2024, 3, 3) + steady(2, 2022, 8, 20))
+    week = queries.hourly_demand_forecast(spark, folder)
+    totals = dict(week.groupBy("store_id").sum("forecast_txns").collect())
+    assert totals == pytest.approx({1: 21, 2: 140}, rel=0.2)

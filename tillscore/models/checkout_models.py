@@ -17,7 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscore.functions.clock import date_of
-from tillscore.operators.filters import counted_rows, plausibly_timed, signup_lines, where_known
+from tillscore.operators.filters import (
+    apply_channel_rules,
+    plausibly_timed,
+    signup_lines,
+    where_known,
+)
+from tillscore.operators.former_staff import former_spellings
 from tillscore.operators.joins import lookup
 from tillscore.settings import DEFAULTS, ReportSettings
 from tillscore.storage.workspace import materialise
@@ -72,8 +78,8 @@ def predict_durations(
     Durations are fitted as logarithms, so the expectation is a typical time, not a mean that the
     long tail inflates.
     """
-    timed = _with_features(plausibly_timed(counted_rows(checkouts, former_staff, settings)))
-    cells = _learning_cells(timed, F.log("seconds"), learn_before)
+    timed = _with_features(plausibly_timed(apply_channel_rules(checkouts, settings)))
+    cells, later = _split(timed, former_staff, F.log("seconds"), learn_before)
     txns, total = F.col("txns"), F.col("total")
     mean_log = cells.agg(F.sum(total) / F.sum(txns)).first()[0]
     model = fit_factors(
@@ -81,7 +87,7 @@ def predict_durations(
         math.log(settings.target_seconds) if mean_log is None else mean_log,
         lambda predicted: F.sum(total - txns * predicted) / (F.sum(txns) + PRIOR_CHECKOUTS),
     )
-    return model.with_prediction(_later_rows(timed, learn_before)).select(
+    return model.with_prediction(later).select(
         *_IDENTITY, "seconds", F.exp("log_prediction").alias("expected_seconds")
     )
 
@@ -96,14 +102,14 @@ def predict_signups(
     """Learn from the checkouts before a date, and give each later one its sign-up `probability`."""
     receipt = ["store_id", "receipt_id"]
     signups = materialise(signup_lines(fee_lines).select(*receipt).distinct(), "signups")
-    with_receipt = counted_rows(checkouts, former_staff, settings).dropna(subset="receipt_id")
+    with_receipt = apply_channel_rules(checkouts, settings).dropna(subset="receipt_id")
     labelled = lookup(
         _with_features(where_known(with_receipt, "completed_at")),
         signups.withColumn("signed_up", F.lit(True)),
         receipt,
     ).fillna({"signed_up": False})
 
-    cells = _learning_cells(labelled, F.col("signed_up").cast("int"), learn_before)
+    cells, later = _split(labelled, former_staff, F.col("signed_up").cast("int"), learn_before)
     txns, total = F.col("txns"), F.col("total")
     seen, signed_up = (count or 0 for count in cells.agg(F.sum(txns), F.sum(total)).first())
     model = fit_factors(
@@ -114,7 +120,7 @@ def predict_signups(
         ),
     )
     probability = F.least(F.exp("log_prediction"), F.lit(1.0))
-    return model.with_prediction(_later_rows(labelled, learn_before)).select(
+    return model.with_prediction(later).select(
         *_IDENTITY, "signed_up", probability.alias("probability")
     )
 
@@ -124,14 +130,18 @@ def _with_features(checkouts: DataFrame) -> DataFrame:
     return checkouts.withColumns({"channel": channel, "hour": F.hour("completed_at")})
 
 
-def _learning_cells(rows: DataFrame, outcome: Column, learn_before: date) -> DataFrame:
-    cells = (
-        rows.where(date_of(F.col("completed_at")) < learn_before)
-        .groupBy(*FEATURES)
-        .agg(F.count("*").alias("txns"), F.sum(outcome).alias("total"))
-    )
-    return materialise(cells, "learning-cells")
-
+def _split(
+    rows: DataFrame, former_staff: DataFrame | None, outcome: Column, learn_before: date
+) -> tuple[DataFrame, DataFrame]:
+    """Of current staff: the totals to learn from, and the later rows to score.
 
-def _later_rows(rows: DataFrame, learn_before: date) -> DataFrame:
-    return rows.where(date_of(F.col("completed_at")) >= learn_before)
+    The pass that makes the totals also finds every spelling, so leavers cost no scan of their own.
+    """
+    is_later = date_of(F.col("completed_at")) >= learn_before
+    cells = rows.groupBy(*FEATURES, is_later.alias("is_later")).agg(
+        F.count("*").alias("txns"), F.sum(outcome).alias("total")
+    )
+    cells = materialise(cells, "cells")
+    leavers = former_spellings(cells, former_staff)
+    learning, later = cells.where("NOT is_later"), rows.where(is_later)
+    return tuple(lookup(part, leavers, ["staff"], "left_anti") for part in (learning, later))

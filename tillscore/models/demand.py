@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from tillscore.functions.clock import HOUR, HOURS_PER_WEEK, interval, time_slot
 from tillscore.operators.filters import where_known
+from tillscore.operators.joins import lookup
 from tillscore.storage.workspace import materialise
 
-HISTORY_WEEKS = 8
+# A week this much older than a store's latest counts a quarter as much. No week counts for nothing.
+FADING_WEEKS = 26
+
+# After this many weeks of trade, a weekday that has had next to none is a closing day.
+CLOSING_DAY_WEEKS = 3.5
+CLOSING_DAY_SHARE = 0.05
 
 # The expected checkouts at which a store's own taste for an hour of the day, or for a weekday, is
 # trusted halfway. Weekdays need more, because a single lost export distorts one.
@@ -24,27 +30,24 @@ def forecast_week(checkouts: DataFrame, week_start: date) -> DataFrame:
 
     A forecast is the chain's weekly rhythm, scaled to the store's volume on the days it sent
     exports, bent toward the store's own hours and weekdays, and reduced by the share of days on
-    which it sends nothing.
+    which it sends nothing. All earlier rows count, each store's recent weeks the most.
     """
     start = F.lit(week_start).cast("timestamp_ntz")
     hours_ahead = time_slot(F.col("completed_at"), HOUR) - time_slot(start, HOUR)
-    # Anything older than the history only shows that the store exists, so it is counted as one.
-    too_old = -HISTORY_WEEKS * HOURS_PER_WEEK - 1
     hourly = materialise(
         where_known(checkouts, "completed_at")
         .where(hours_ahead < HOURS_PER_WEEK)
-        .groupBy("store_id", F.greatest(hours_ahead, F.lit(too_old)).alias("ahead"))
+        .groupBy("store_id", hours_ahead.alias("ahead"))
         .agg(F.count("*").alias("txns")),
         "hourly-checkouts",
     )
     ahead = F.col("ahead")
-    history = hourly.where((ahead > too_old) & (ahead < 0))
-    coming_hours = (
-        hourly.where(ahead < 0)
-        .select("store_id")
-        .distinct()
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))))
-    )
+    week = F.floor(ahead / HOURS_PER_WEEK)
+    stores = hourly.where(ahead < 0).groupBy("store_id").agg(F.max(week).alias("latest_week"))
+    weight = F.pow(1 + (F.col("latest_week") - week) / FADING_WEEKS, -2)
+    history = lookup(hourly.where(ahead < 0), stores, ["store_id"]).withColumn("weight", weight)
+    slots = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1)))
+    coming_hours = stores.select("store_id", slots.alias("slot"))
     actual = hourly.where(ahead >= 0).toDF("store_id", "slot", "actual_txns")
     return (
         _with_forecast(coming_hours, history)
@@ -63,12 +66,12 @@ def _with_forecast(coming_hours: DataFrame, history: DataFrame) -> DataFrame:
     """Every window here covers at most one store's 168 hours."""
     weekday = F.floor(F.col("slot") / 24).alias("weekday")
     history = history.withColumn("slot", F.pmod("ahead", F.lit(HOURS_PER_WEEK)))
-    seen = history.groupBy("store_id", "slot").agg(F.sum("txns").alias("seen"))
-    days_seen = history.groupBy("store_id", weekday).agg(
-        F.count_distinct(F.floor(F.col("ahead") / 24)).alias("days_seen")
-    )
+    txns = F.sum(F.col("txns") * F.col("weight"))
+    seen = history.groupBy("store_id", "slot").agg(txns.alias("seen"))
+    days = history.select("store_id", weekday, F.floor(F.col("ahead") / 24), "weight").distinct()
+    days_seen = days.groupBy("store_id", "weekday").agg(F.sum("weight").alias("days_seen"))
     # At most 168 rows.
-    rhythm = F.broadcast(history.groupBy("slot").agg(F.sum("txns").alias("rhythm")))
+    rhythm = F.broadcast(history.groupBy("slot").agg(txns.alias("rhythm")))
     hours = (
         coming_hours.select("*", weekday)
         .join(seen, ["store_id", "slot"], "left")
@@ -88,14 +91,14 @@ def _with_forecast(coming_hours: DataFrame, history: DataFrame) -> DataFrame:
         expected = F.sum(F.col("usual") * F.col("days_seen")).over(alike)
         return (F.sum("seen").over(alike) + prior) / (expected + prior)
 
-    weeks_seen = F.max("days_seen").over(store)
-    share_of_days = F.try_divide(F.avg(F.nullif("days_seen", F.lit(0))).over(store), weeks_seen)
+    hours = hours.withColumn("weeks_seen", F.max("days_seen").over(store))
+    trades = F.col("days_seen") >= CLOSING_DAY_SHARE * F.col("weeks_seen")
+    share_of_days = F.avg(F.when(trades, F.col("days_seen"))).over(store) / F.col("weeks_seen")
     forecast = (
         F.col("usual")
         * taste(F.col("slot") % 24, HOUR_PRIOR_TXNS)
         * taste(F.col("weekday"), WEEKDAY_PRIOR_TXNS)
         * share_of_days
     )
-    # A weekday without sales in half the history or more is a closing day, not a lost export.
-    is_closed = (F.col("days_seen") == 0) & (weeks_seen >= HISTORY_WEEKS / 2)
+    is_closed = ~trades & (F.col("weeks_seen") >= CLOSING_DAY_WEEKS)
     return hours.withColumn("forecast_txns", F.when(is_closed, 0.0).otherwise(forecast))
