@@ -1,6 +1,7 @@
 """The distributed building blocks against brute force, with groups cut across many tasks."""
 
 import random
+import re
 from itertools import accumulate, combinations, pairwise
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_same_rows, configured, tuples
 from tillscore.operators.components import connected_components
+from tillscore.operators.joins import lookup
 from tillscore.operators.ordering import number_rows, running_total
 from tillscore.operators.quantiles import exact_quantiles
 from tillscore.operators.similarity import links_within_one_edit, pairs_within_two_edits
@@ -92,6 +94,24 @@ def test_links_connect_exactly_the_texts_one_edit_apart(spark):
     assert brute_force.components(texts, links.collect()) == brute_force.components(texts, expected)
 
 
+def test_very_long_texts_are_linked_through_hashes_alone(spark, capsys):
+    text = "".join(random.Random(0).choices("abc ", k=10_000))
+    texts = [text, text[:5000] + "я" + text[5001:], "xy" + text]
+    links = links_within_one_edit(spark.createDataFrame(zip(texts), "text string"), [])
+    assert [set(link) for link in links.collect()] == [set(texts[:2])]
+    links.explain("formatted")
+    shuffled = re.findall(r"(.*)\nArguments: hashpartitioning\(head", capsys.readouterr().out)
+    assert shuffled and not any("text" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize("left, right", [("int", "long"), ("long", "double"), ("string", "int")])
+def test_lookup_matches_keys_of_different_types_as_a_plain_join_does(spark, left, right):
+    rows = spark.range(9).select((F.col("id") % 4).cast(left).alias("key"), "id")
+    table = spark.range(3).select(F.col("id").cast(right).alias("key"), F.col("id").alias("value"))
+    for how in ("left", "left_anti"):
+        assert tuples(lookup(rows, table, ["key"], how)) == tuples(rows.join(table, "key", how))
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [*pairwise(range(200)), *((1000, leaf) for leaf in range(1001, 1300)), (500, 501)]
     labels = connected_components(spark.createDataFrame(links, "a long, b long"))

@@ -111,18 +111,23 @@ def links_within_one_edit(texts: DataFrame, within: Sequence[str]) -> DataFrame:
 
     Texts that share all that comes before and after one character, or one gap, are mutually one
     edit apart. Each is linked to the least of them, which connects them without listing all pairs.
-    There cannot be more of them than there are characters.
+    There cannot be more of them than there are characters. Only hashes are shuffled for each cut, so
+    the bytes grow in step with a text's length. The few links are then checked on the texts.
     """
+    named = texts.withColumn("name", F.unhex(F.sha1("text")))
     # Even cuts are the gaps between characters, and odd cuts the characters.
     cut = F.col("cut")
     before = F.shiftright(cut, 1)
-    surroundings = F.concat(F.left("text", before), F.substr("text", before + cut % 2 + 1))
-    alike = Window.partitionBy("surroundings", "before", *within)
-    return (
-        spread(texts, "text", *within)
+    head, tail = F.left("text", before), F.substr("text", before + cut % 2 + 1)
+    links = (
+        spread(named, "name", *within)
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("text") * 2)))
-        .withColumns({"before": before, "surroundings": surroundings})
-        .select(F.min("text").over(alike).alias("a"), F.col("text").alias("b"))
-        .where(F.col("a") != F.col("b"))
+        .select("name", F.xxhash64(*within, head).alias("head"), F.xxhash64(tail).alias("tail"))
+        .select(F.min("name").over(Window.partitionBy("head", "tail")).alias("least"), "name")
+        .where(F.col("least") != F.col("name"))
         .distinct()
     )
+    spellings = named.select("name", "text").distinct()
+    links = lookup(links, spellings.toDF("least", "a"), ["least"], "inner")
+    links = lookup(links, spellings.toDF("name", "b"), ["name"], "inner")
+    return links.where(F.levenshtein("a", "b", 1) == 1).select("a", "b")

@@ -14,7 +14,8 @@ from tillscore.functions.metrics import percent
 from tillscore.functions.names import name_key
 from tillscore.operators import filters
 from tillscore.operators.dayparts import OVERALL, PEAK
-from tillscore.operators.former_staff import drop_former_staff
+from tillscore.operators.former_staff import former_spellings
+from tillscore.operators.joins import lookup
 from tillscore.operators.ordering import number_rows
 from tillscore.operators.scoring import REPORT_COLUMNS, Scorecards, eligible
 from tillscore.operators.signups import signup_report
@@ -102,7 +103,8 @@ def rows_of_current_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = checkouts.select(F.lit("checkouts").alias("source_table"), *_CHECKOUT).union(
         fee_lines.select(F.lit("fee_lines"), *_CHECKOUT)
     )
-    return drop_former_staff(rows, former_staff)
+    leavers = former_spellings(rows, former_staff)
+    return lookup(rows, leavers, ["staff"], "left_anti").select(*rows.columns)
 
 
 # Counting per person
