@@ -4,6 +4,7 @@ from datetime import date
 from html.parser import HTMLParser
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -13,14 +14,18 @@ from tests.support import (
     fee,
     leaver,
     tuples,
+    upload,
     uploads_in_order,
 )
 from tillscore.cli import main
-from tillscore.plans import publishing, queries
+from tillscore.insights.queries import peak_sheet_with_progress
+from tillscore.plans import pages, publishing, queries
 from tillscore.plans.report_job import run_report
 from tillscore.plans.scorecards import build_scorecards, build_weekly_scorecards
+from tillscore.settings import ReportSettings
 from tillscore.sources import queries as sources
 from tillscore.sources.landed import LandedTables
+from tillscore.sources.xlsx import Workbook
 from tillscore.storage.publication import Publication
 
 ODD_NAMES = [' Bo "B", <b>&amp; ', "Two\r\nLines\t%s", "Зоя's \\"]
@@ -50,11 +55,6 @@ class Page(HTMLParser):
             self.rows[-1][-1] += data
 
 
-def only_page(folder):
-    (file,) = Path(folder.removeprefix("file:")).glob("*.htm")
-    return file.read_text(encoding="utf-8").rstrip("\n")
-
-
 def unpack_uploads(data_dir, table, folder):
     for file in uploads_in_order(data_dir, table):
         body, path = file["file_body"], folder / table / file["file_path"]
@@ -91,12 +91,22 @@ def test_loose_files_give_the_same_report_as_uploads(spark, data_dir, tmp_path):
     assert_same_rows(publishing.read_scorecards(publication).collect(), expected)
     assert set(publication.names) == {
         *("overall", "peak", "thresholds", "rejected_files"),
-        *("one_sheet_overall", "one_sheet_peak", "pages_overall", "pages_peak"),
+        *("one_sheet_overall", "one_sheet_peak"),
     }
     assert not publication.read("rejected_files").isEmpty()
     sheet = publication.read("one_sheet_peak").orderBy("sheet_row").collect()
-    page = Page(only_page(f"{publication.folder}/pages_peak/page_no=1"))
-    assert [cells[0] for cells in page.rows[1:]] == [row.staff for row in sheet]
+    page = Page((tmp_path / "new/out/pages/peak-1.html").read_text("utf-8"))
+    assert [cells[0] for cells in page.rows[1:]] == [row.staff for row in sheet[:100]]
+
+
+def test_the_job_stores_no_single_checkouts(spark, land):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    folder = land(checkout_files=[upload(n, "TransactionBy" + "\nAda" * 500, "a") for n in (1, 2)])
+    before = set(scratch.rglob("*.parquet"))
+    assert tuples(queries.report_run_from_files(spark, folder), "txns") == [(500,)]
+    assert sources.current_checkouts(spark, folder).count() == 500
+    written = set(scratch.rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) < 20
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
@@ -166,8 +176,79 @@ def test_store_pages_show_the_sheet_with_names_as_written(spark, land, tmp_path)
     assert [len(cells) for cells in page.rows] == [10] * 5
     assert [cells[:9] for cells in page.rows[1:]] == [list(map(str, line[1:10])) for line in sheet]
     assert page.styles[1:] == [f"background:{line.colour}" for line in sheet]
-    written = f"{Publication(spark, str(tmp_path)).folder}/store_pages/store_id=1/report=overall"
-    assert only_page(written) == row.page
+    assert (tmp_path / "store_pages/store-1-overall-1.html").read_text("utf-8") == row.page
+
+
+def test_pages_show_whole_sheets_across_page_breaks(spark, data_dir, tmp_path):
+    published = sorted(queries.publish_report_pages(spark, data_dir, str(tmp_path)).collect())
+    sheets = {
+        "overall": sorted(queries.one_sheet_overall(spark, data_dir).collect()),
+        "peak": sorted(peak_sheet_with_progress(spark, data_dir).collect()),
+    }
+    assert [row[:2] for row in published] == [(name, n) for name in sheets for n in (1, 2)]
+    for row in published:
+        page, lines = Page(row.page), sheets[row.report][row.page_no * 100 - 100 : row.page_no * 100]
+        assert row[2:5] == (len(lines), lines[0].staff, lines[-1].staff)
+        shown = [[*map(str, line[1:10]), *line[12:]] for line in lines]
+        assert [cells[:-1] for cells in page.rows[1:]] == shown
+        assert len(page.rows[0]) == len(page.rows[1])
+        assert (tmp_path / row.page_path).read_text("utf-8") == row.page
+        assert row.page.count("href") == 1 and f'"{row.report}-{3 - row.page_no}.html"' in row.page
+        assert ("15, 16, 17, 18, 19" in row.page) == (row.report == "peak")
+
+
+def test_no_page_keeps_earlier_rows_and_other_files_stay(spark, land, tmp_path):
+    def publish(rows):
+        settings = ReportSettings(peak_hours=(7, 8), min_txns=12, rows_per_page=2)
+        return queries.publish_report_pages(spark, land(checkouts=rows), str(tmp_path), settings)
+
+    first = publish([checkout(f"Earlier {n}", at="2024-03-05 08:00:00") for n in range(3)]).collect()
+    assert len(first) == 4 and all("at least 12 checkouts" in row.page for row in first)
+    assert sum("7, 8." in row.page for row in first) == 2
+    (tmp_path / "pages/notes.html").write_text("mine")
+
+    assert tuples(publish([checkout("Later")]), "page_path") == [("pages/overall-1.html",)]
+    assert not any("Earlier" in (tmp_path / row.page_path).read_text("utf-8") for row in first)
+    assert (tmp_path / "pages/notes.html").read_text() == "mine"
+
+
+def test_a_large_store_is_divided_into_pages(spark, land):
+    rows = [checkout(f"Name {n}") for n in range(5)] + [checkout(store_id=2)]
+    reports = queries.store_reports(spark, land(checkouts=rows))
+    assert [row[:5] for row in tuples(pages.store_pages(reports, ReportSettings(rows_per_page=3)))] == [
+        (1, "overall", 1, 3, "Name 0"),
+        (1, "overall", 2, 2, "Name 3"),
+        (2, "overall", 1, 1, "Ada Lane"),
+    ]
+
+
+def test_workbooks_hold_each_store_s_reports_until_they_are_replaced(spark, land, tmp_path):
+    def sheet(body, name):
+        return [[cells.get(n, "") for n in range(1, 10)] for _, cells in Workbook(body).rows(name)]
+
+    rows = [checkout(name, None) for name in (*ODD_NAMES, "=1+1", "123")]
+    rows += [checkout("Ada", 1.25, "2024-03-05 16:00:00", store_id=2)] * 30
+    folder = land(checkouts=rows, fee_lines=[fee("Ada", store_id=2)])
+    reports = sorted(queries.store_reports(spark, folder).collect())
+    books = sorted(queries.store_report_workbooks(spark, folder, str(tmp_path)).collect())
+    assert [book[:5] for book in books] == [(1, 5, 0, 0, 0), (2, 1, 1, 3.333, 3.333)]
+    for book in books:
+        assert sheet(book.workbook, "Thresholds")[1][:2] == [book.p25, book.p75]
+        for report, name in {"overall": "Overall", "peak": "Peak_3to7pm"}.items():
+            expected = [list(row[2:11]) for row in reports if row[:2] == (book.store_id, report)]
+            assert Workbook(book.workbook).has_sheet(name) == bool(expected)
+            assert not expected or sheet(book.workbook, name)[1:] == expected
+
+    assert queries.store_report_workbooks(spark, land(checkouts=rows[:1]), str(tmp_path)).count() == 1
+    assert len(sheet((tmp_path / "workbooks/store-2.xlsx").read_bytes(), "Overall")) == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.publish_report_pages, queries.paged_store_sheets, queries.store_report_workbooks],
+)
+def test_without_staff_there_are_no_pages_or_workbooks(spark, empty_dir, query):
+    assert query(spark, empty_dir).isEmpty()
 
 
 def test_one_week_can_be_replaced_alone(spark, land, tmp_path):

@@ -20,9 +20,11 @@ from tests.support import (
 from tillscore.plans.publishing import read_scorecards
 from tillscore.plans.queries import report_run_from_files
 from tillscore.plans.queries_sql import SPEED_BY_STAFF_SQL
+from tillscore.plans.report_job import read_sheets
 from tillscore.sources.inputs import PARSERS
 from tillscore.sources.landed import SCHEMAS, LandedTables
 from tillscore.sources.queries import rejected_files
+from tillscore.storage.publication import Publication
 from tillscore.storage.versions import VersionedFolder
 from tillscore.streaming import results_sql
 from tillscore.streaming.arrivals import checkout_stream, fee_line_stream, table_stream
@@ -157,15 +159,22 @@ def test_a_signup_matches_up_to_an_hour_away_in_another_week(inbox):
         assert [str(at) for (at,) in tuples(inbox.matches(), "fee_at")] == times[1:]
 
 
-def test_refreshed_reports_equal_a_full_run(spark, inbox, data_dir, monkeypatch):
+def test_a_refresh_publishes_all_that_a_full_run_does(spark, inbox, data_dir, monkeypatch, tmp_path):
     files = {table: read_table(data_dir, table)[::-1] for table in PARSERS}
     inbox.deliver(**{table: rows[0::2] for table, rows in files.items()}).refresh()
     inbox.deliver(**{table: rows[1::2] for table, rows in files.items()})
     crash_after_a_commit(monkeypatch, inbox.refresh)
 
-    expected = report_run_from_files(spark, data_dir).collect()
+    def pages(folder):
+        return {path.name: path.read_bytes() for path in (tmp_path / folder / "pages").iterdir()}
+
+    expected = report_run_from_files(spark, data_dir, f"{tmp_path}/full").collect()
+    full_run = Publication(spark, f"{tmp_path}/full")
     for publication in (inbox.refresh(), inbox.refresh()):
         assert_same_rows(read_scorecards(publication).collect(), expected)
+    assert publication.names == full_run.names
+    assert tuples(read_sheets(publication)) == tuples(read_sheets(full_run))
+    assert pages("full") and pages("full").items() <= pages("out").items()
     assert tuples(publication.read("rejected_files")) == tuples(rejected_files(spark, data_dir))
 
 

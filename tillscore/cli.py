@@ -87,13 +87,13 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (report, refresh, query):
         command.add_argument("--out", required=True, help="folder to publish in")
-    for command in (report, query):
         command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     for command in (report, refresh):
         command.add_argument(
             "--peak-hours", type=hours, default=DEFAULTS.peak_hours, help="such as 15,16,17"
         )
         command.add_argument("--peak-fees", choices=PEAK_FEE_MODES, default=DEFAULTS.peak_fees)
+        command.add_argument("--rows-per-page", type=int, default=DEFAULTS.rows_per_page)
     return parser
 
 
@@ -103,7 +103,11 @@ def hours(text: str) -> tuple[int, ...]:
 
 
 def _settings(arguments: argparse.Namespace) -> ReportSettings:
-    return ReportSettings(peak_hours=arguments.peak_hours, peak_fees=arguments.peak_fees)
+    return ReportSettings(
+        peak_hours=arguments.peak_hours,
+        peak_fees=arguments.peak_fees,
+        rows_per_page=arguments.rows_per_page,
+    )
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -114,7 +118,8 @@ def _report(arguments: argparse.Namespace) -> None:
 def _refresh(arguments: argparse.Namespace) -> None:
     spark = build_session()
     uploads = {table: table_stream(spark, f"{arguments.inbox}/{table}", table) for table in PARSERS}
-    _announce(refresh_reports(uploads, arguments.state, arguments.out, _settings(arguments)))
+    folders = arguments.state, arguments.out
+    _announce(refresh_reports(uploads, *folders, _settings(arguments), arguments.format))
 
 
 def _stream(arguments: argparse.Namespace) -> None:

@@ -50,6 +50,13 @@ def progress_report(
     """
     day = date_of(F.col("completed_at")).alias("day")
     daily = materialise(counted_totals(checkouts, former_staff, [day], settings), "daily-totals")
+    return progress_from_totals(daily, fee_lines, settings)
+
+
+def progress_from_totals(
+    daily: DataFrame, fee_lines: DataFrame, settings: ReportSettings = DEFAULTS
+) -> DataFrame:
+    """`progress_report` for counted checkouts that are already reduced to totals per `day`."""
     last_day = F.lit(daily.agg(F.max("day")).first()[0]).cast("date")
     is_recent = F.datediff(last_day, "day") < RECENT_DAYS
     periods = {"recent": is_recent, "earlier": ~is_recent}

@@ -16,7 +16,6 @@ from tillscore.storage.stored_table import StoredTable
 
 THRESHOLDS = "thresholds"
 STORE_REPORTS = "store_reports"
-STORE_PAGES = "store_pages"
 
 _WEEKLY_SCHEMA = (
     "week_start date, staff string, txns bigint, avg_mmss string, pct_within_target double, "
@@ -94,13 +93,6 @@ def publish_store_reports(cards: Scorecards, out_dir: str) -> Publication:
     return publish(rows.sparkSession, out_dir, {STORE_REPORTS: dataset})
 
 
-def publish_store_pages(pages: DataFrame, out_dir: str) -> Publication:
-    """Publish each page as the only file in the folder of its store and report."""
-    rows = _in_store_ranges(pages.select("store_id", "report", "page"), "report")
-    dataset = Dataset(rows, "html", ("store_id", "report"))
-    return publish(rows.sparkSession, out_dir, {STORE_PAGES: dataset})
-
-
 def weekly_history(spark: SparkSession, path: str) -> StoredTable:
     """The stored weekly scorecards, with a folder per week."""
     return StoredTable(spark, path, _WEEKLY_SCHEMA, partition_by="week_start")

@@ -18,9 +18,10 @@ from tillscore.operators.former_staff import staff_directory
 from tillscore.operators.scoring import REPORT_COLUMNS, rescore_without
 from tillscore.operators.signups import signup_report
 from tillscore.operators.speed import speed_report
-from tillscore.plans import publishing, scorecards, sheets
-from tillscore.plans.report_job import run_report
+from tillscore.plans import pages, publishing, scorecards, sheets
+from tillscore.plans.report_job import run_report, score_for_display
 from tillscore.plans.scorecards import OVERALL_ONLY, build_scorecards
+from tillscore.plans.workbooks import publish_workbooks
 from tillscore.settings import DEFAULTS, ReportSettings
 from tillscore.sources.inputs import load_fee_lines
 from tillscore.sources.landed import LandedTables
@@ -153,12 +154,48 @@ def store_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return publication.read(publishing.STORE_REPORTS)
 
 
+def publish_report_pages(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ReportSettings = DEFAULTS,
+) -> DataFrame:
+    """Publish both one-sheets as web pages at fixed addresses, and return what is read back."""
+    checkouts, fee_lines, former_staff = LandedTables(spark, data_dir).exports
+    totals = materialise(scorecards.report_totals(checkouts, settings=settings), "totals")
+    _, by_report = score_for_display(totals, fee_lines, former_staff, settings)
+    rendered = pages.chain_pages(sheets.stacked(by_report), settings)
+    out_dir = out_dir or scratch_path(spark, "site")
+    pages.publish_pages(rendered, pages.CHAIN_PAGES, out_dir)
+    return pages.read_pages(rendered, pages.CHAIN_PAGES, out_dir)
+
+
 def store_sheet_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish and return every store's two one-sheets as web pages for its manager."""
+    """Publish and return every store's two one-sheets, each as one web page for its manager."""
+    return _published_store_pages(spark, data_dir, out_dir, False).drop("page_no", "page_path")
+
+
+def paged_store_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish and return every store's one-sheets in pages of 100 rows, for stores of any size."""
+    return _published_store_pages(spark, data_dir, out_dir, True)
+
+
+def _published_store_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None, paged: bool
+) -> DataFrame:
+    cards = scorecards.build_store_scorecards(*LandedTables(spark, data_dir).exports)
+    rendered = pages.store_pages(cards.all_reports(), paged=paged)
+    out_dir = out_dir or scratch_path(spark, "store-pages")
+    pages.publish_pages(rendered, pages.STORE_PAGES, out_dir)
+    return pages.read_pages(rendered, pages.STORE_PAGES, out_dir)
+
+
+def store_report_workbooks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish and return every store's reports and thresholds as a spreadsheet workbook."""
     cards = scorecards.build_store_scorecards(*LandedTables(spark, data_dir).exports)
-    pages = materialise(sheets.store_pages(cards.all_reports()), "pages")
-    publishing.publish_store_pages(pages, out_dir or scratch_path(spark, "store-pages"))
-    return pages
+    return publish_workbooks(cards.all_reports(), out_dir or scratch_path(spark, "workbooks"))
 
 
 def weekly_scorecards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

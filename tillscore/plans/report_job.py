@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillscore.concurrency import run_together
+from tillscore.insights.coaching import progress_from_totals
 from tillscore.operators.dayparts import OVERALL, PEAK
+from tillscore.operators.filters import keep_in_store_if_any
+from tillscore.operators.former_staff import drop_former_staff
 from tillscore.operators.scoring import Scorecards
+from tillscore.plans import pages
 from tillscore.plans.publishing import publish_scorecards
-from tillscore.plans.scorecards import hourly_totals, scorecards_from_totals
-from tillscore.plans.sheets import one_sheet, sheet_pages
+from tillscore.plans.scorecards import report_totals, scorecards_from_totals
+from tillscore.plans.sheets import managers_sheets, stacked
 from tillscore.settings import DEFAULTS, ReportSettings
 from tillscore.sources import inputs
+from tillscore.sources.uploads import Ingested
 from tillscore.storage.publication import Dataset, Publication
 from tillscore.storage.workspace import materialise
 
@@ -29,8 +35,7 @@ def run_report(
 ) -> Publication:
     """Read the exports, score the staff and replace what is published in `out_dir`.
 
-    The run publishes both scorecards, the thresholds, both one-sheets as tables and as web pages,
-    and the files that it had to skip.
+    Checkouts are reduced to totals as they are parsed, and never stored one by one.
 
     Args:
         transactions: Transaction CSVs: a file, a folder, a glob or a table of uploads.
@@ -39,32 +44,59 @@ def run_report(
         settings: The business rules, among them the peak hours.
         file_format: "parquet" or "csv", for the published tables.
     """
-    checkouts, fee_lines, former_staff = run_together(
+    summarise = partial(report_totals, settings=settings)
+    loaded = run_together(
         spark,
-        partial(inputs.load_checkouts, spark, transactions),
+        partial(inputs.summarise_checkouts, spark, transactions, summarise),
         partial(inputs.load_fee_lines, spark, fees),
         partial(inputs.load_former_staff, spark, exclusions),
     )
-    totals = materialise(hourly_totals(checkouts.rows, settings=settings), "hourly-totals")
-    cards = scorecards_from_totals(totals, fee_lines.rows, former_staff.rows, settings)
-    rejects = inputs.rejects_table(
-        {
-            "checkout_files": checkouts.rejects,
-            "fee_workbooks": fee_lines.rejects,
-            "exclusion_files": former_staff.rejects,
-        }
-    )
-    overall_sheets, peak_sheets = run_together(
-        spark, *(partial(_sheet_datasets, cards, report, file_format) for report in (OVERALL, PEAK))
+    return publish_run(dict(zip(inputs.PARSERS, loaded)), out_dir, settings, file_format)
+
+
+def publish_run(
+    sources: Mapping[str, Ingested],
+    out_dir: str,
+    settings: ReportSettings = DEFAULTS,
+    file_format: str = "parquet",
+) -> Publication:
+    """Publish both scorecards, the thresholds, both one-sheets, their pages and the skipped files.
+
+    `sources` holds the `report_totals` of checkout_files, the lines of fee_workbooks and the entries
+    of exclusion_files. The pages follow once the datasets are committed.
+    """
+    cards, sheets = score_for_display(*(sources[table].rows for table in inputs.PARSERS), settings)
+    rejects = inputs.rejects_table({table: source.rejects for table, source in sources.items()})
+    extras = {f"one_sheet_{name}": Dataset(sheet, file_format) for name, sheet in sheets.items()}
+    extras[inputs.REJECTED_FILES] = Dataset(rejects, file_format)
+    publication = publish_scorecards(cards, out_dir, file_format, extras)
+    pages.publish_pages(pages.chain_pages(stacked(sheets), settings), pages.CHAIN_PAGES, out_dir)
+    return publication
+
+
+def score_for_display(
+    totals: DataFrame,
+    fee_lines: DataFrame,
+    former_staff: DataFrame | None,
+    settings: ReportSettings = DEFAULTS,
+) -> tuple[Scorecards, dict[str, DataFrame]]:
+    """The scorecards and the `managers_sheets`, from stored `report_totals`."""
+    hourly = totals.where("NOT is_daily")
+
+    def recent_progress() -> DataFrame:
+        daily = drop_former_staff(keep_in_store_if_any(totals.where("is_daily")), former_staff)
+        figures = progress_from_totals(daily, fee_lines, settings)
+        return materialise(figures.select("staff", "progress"), "progress")
+
+    cards, progress = run_together(
+        totals.sparkSession,
+        partial(scorecards_from_totals, hourly, fee_lines, former_staff, settings),
+        recent_progress,
     )
-    extras = overall_sheets | peak_sheets | {inputs.REJECTED_FILES: Dataset(rejects, file_format)}
-    return publish_scorecards(cards, out_dir, file_format, extras)
+    return cards, managers_sheets(cards, progress)
 
 
-def _sheet_datasets(cards: Scorecards, report: str, file_format: str) -> dict[str, Dataset]:
-    sheet = one_sheet(cards.report(report))
-    pages = sheet_pages(sheet, f"{report.capitalize()} scorecard").select("page_no", "page")
-    return {
-        f"one_sheet_{report}": Dataset(sheet, file_format),
-        f"pages_{report}": Dataset(pages, "html", ("page_no",)),
-    }
+def read_sheets(publication: Publication, settings: ReportSettings = DEFAULTS) -> DataFrame:
+    """Both published one-sheets in one table, with the `page_path` at which each row is shown."""
+    sheets = {name: publication.read(f"one_sheet_{name}") for name in (OVERALL, PEAK)}
+    return pages.with_page(stacked(sheets), settings).drop("page_no")

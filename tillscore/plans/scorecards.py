@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscore.functions.channels import ORDER_COLUMNS
-from tillscore.functions.clock import week_of
+from tillscore.functions.clock import date_of, week_of
 from tillscore.operators.dayparts import PEAK, Dayparts, signups_per_report, speed_per_report
 from tillscore.operators.filters import (
     apply_channel_rules,
@@ -44,12 +44,23 @@ def build_scorecards(
     return scorecards_from_totals(totals, fee_lines, former_staff, settings, dayparts)
 
 
-def hourly_totals(
+def report_totals(
     checkouts: DataFrame, keys: Sequence[str] = (), settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
-    """All that the scorecards need to know of some checkouts, for any hours and any leavers."""
-    keys = [*keys, "staff", "is_in_store", "hour_of_day"]
-    return speed_totals(counter_checkouts(checkouts, settings), keys, settings)
+    """All that a report run needs to know of some checkouts, for any hours and any leavers.
+
+    Each checkout is in two rows: one per `hour_of_day` for the scorecards, and one per `day`, marked
+    `is_daily`, for recent progress.
+    """
+    is_daily = F.col("is_daily")
+    both_ways = (
+        counter_checkouts(checkouts, settings)
+        .withColumn("is_daily", F.explode(F.lit([False, True])))
+        .withColumn("hour_of_day", F.when(~is_daily, F.col("hour_of_day")))
+        .withColumn("day", F.when(is_daily, date_of(F.col("completed_at"))))
+    )
+    keys = [*keys, "staff", "is_in_store", "is_daily", "hour_of_day", "day"]
+    return speed_totals(both_ways, keys, settings)
 
 
 def scorecards_from_totals(
@@ -59,7 +70,7 @@ def scorecards_from_totals(
     settings: ReportSettings = DEFAULTS,
     dayparts: Dayparts | None = None,
 ) -> Scorecards:
-    """`build_scorecards` for checkouts that are already reduced to their `hourly_totals`."""
+    """`build_scorecards` for checkouts that are already reduced to totals per hour of the day."""
     dayparts = _or_peak(dayparts, settings)
     speed = speed_per_report(keep_in_store_if_any(totals), ["staff"], dayparts)
     signups = signups_per_report(fee_lines, ["staff"], dayparts, settings)

@@ -1,20 +1,21 @@
-"""One-sheets: scorecards sorted, formatted and coloured for display, as tables or web pages."""
+"""One-sheets: scorecards sorted, formatted and coloured for display."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscore.functions.display import ADVICE, advice_text, decimal_text, html_escape, percent_text
+from tillscore.concurrency import run_together
+from tillscore.functions.display import decimal_text, percent_text
 from tillscore.functions.tiers import colour
+from tillscore.operators.dayparts import OVERALL, PEAK
 from tillscore.operators.ordering import number_rows
-
-ROWS_PER_PAGE = 10_000
+from tillscore.operators.scoring import Scorecards
 
 # The cells of a sheet row, in order, with their headings on a page.
-_CELLS = {
+HEADINGS = {
     "staff": "Staff",
     "txns": "Checkouts",
     "avg_mmss": "Mean time",
@@ -27,19 +28,6 @@ _CELLS = {
     "recommendation": "Advice",
 }
 
-_STYLE = (
-    "body{font:14px system-ui,sans-serif;padding:1rem}"
-    "table{border-spacing:0 2px}"
-    "td,th{padding:.4em .8em;text-align:end}"
-    "tr>:first-child,tr>:last-child{text-align:start;white-space:pre-wrap}"
-)
-_PAGE = (
-    '<!DOCTYPE html><html lang="en"><head><meta charset="utf-8"><title>%1$s</title>'
-    f"<style>{_STYLE}</style></head><body><h1>%1$s</h1><table><thead><tr>"
-    + "".join(f"<th>{heading}</th>" for heading in _CELLS.values())
-    + "</tr></thead><tbody>%2$s</tbody></table></body></html>"
-)
-
 
 def sheet_order() -> list[Column]:
     """Ascending sort keys: speed tiers by name, the best recruiters first, then the name."""
@@ -61,53 +49,23 @@ def with_display_text(scorecard: DataFrame) -> DataFrame:
 def one_sheet(scorecard: DataFrame, *extra: str) -> DataFrame:
     """One report as a display-ready table, sorted by `sheet_row`, with any `extra` columns."""
     numbered = number_rows(scorecard, sheet_order(), "sheet_row")
-    return with_display_text(numbered).select("sheet_row", *_CELLS, "colour", *extra)
-
-
-def sheet_pages(sheet: DataFrame, title: str, wording: Mapping[str, str] = ADVICE) -> DataFrame:
-    """A whole one-sheet as web pages of up to `ROWS_PER_PAGE` rows, numbered by `page_no`."""
-    paged = sheet.withColumn("page_no", F.ceil(F.col("sheet_row") / ROWS_PER_PAGE))
-    heading = F.format_string("%s, page %d", F.lit(title), "page_no")
-    return _pages(paged, ["page_no"], [F.col("sheet_row")], heading, wording)
+    return with_display_text(numbered).select("sheet_row", *HEADINGS, "colour", *extra)
 
 
-def store_pages(store_reports: DataFrame, wording: Mapping[str, str] = ADVICE) -> DataFrame:
-    """One web page per store and report.
-
-    A page is a single value, built from one line per member of that store's staff. For a team too
-    large for one page, pass the store's `one_sheet` to `sheet_pages`.
-    """
-    heading = F.format_string("Store %d: %s scorecard", "store_id", "report")
-    rows = with_display_text(store_reports)
-    return _pages(rows, ["store_id", "report"], sheet_order(), heading, wording)
+def managers_sheets(cards: Scorecards, progress: DataFrame) -> dict[str, DataFrame]:
+    """The one-sheet of each report. The peak sheet also has each person's `progress`."""
+    peak = cards.report(PEAK).join(progress.select("staff", "progress"), "staff", "left")
+    overall_sheet, peak_sheet = run_together(
+        peak.sparkSession,
+        lambda: one_sheet(cards.report(OVERALL)),
+        lambda: one_sheet(peak, "progress"),
+    )
+    return {OVERALL: overall_sheet, PEAK: peak_sheet}
 
 
-def _pages(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    heading: Column,
-    wording: Mapping[str, str],
-) -> DataFrame:
-    shown = {name: F.col(name) for name in _CELLS}
-    shown["staff"] = html_escape(F.col("staff"))
-    shown["recommendation"] = html_escape(advice_text(F.col("recommendation"), wording))
-    line = F.format_string(
-        '<tr style="background:%s" class="%s">' + "<td>%s</td>" * len(shown) + "</tr>",
-        "colour",
-        "recommendation",
-        *shown.values(),
-    )
-    entry = F.struct(F.struct(*order).alias("place"), "staff", line.alias("line"))
-    body = F.array_join("entries.line", "")
-    return (
-        rows.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select(
-            *keys,
-            F.size("entries").cast("long").alias("staff_count"),
-            F.element_at("entries.staff", 1).alias("first_staff"),
-            F.element_at("entries.staff", -1).alias("last_staff"),
-            F.format_string(_PAGE, html_escape(heading), body).alias("page"),
-        )
-    )
+def stacked(sheets: Mapping[str, DataFrame]) -> DataFrame:
+    """The `managers_sheets` in one table, labelled by `report`."""
+    overall, peak = (sheets[name].withColumn("report", F.lit(name)) for name in (OVERALL, PEAK))
+    *figures, advice = HEADINGS
+    both = overall.unionByName(peak, allowMissingColumns=True)
+    return both.select("report", "sheet_row", *figures, "progress", advice, "colour")

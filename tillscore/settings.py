@@ -33,6 +33,7 @@ class ReportSettings:
             acquisition for anyone who has ever rung a sign-up. "programme" counts sign-ups only.
         delivery_word, in_store_word: Looked for in the order type, in any case.
         non_stop_words: Looked for in all order columns, with any white space or none between.
+        rows_per_page: The people on one web page.
     """
 
     target_seconds: float = 90.0
@@ -46,9 +47,12 @@ class ReportSettings:
     delivery_word: str = "delivery"
     in_store_word: str = "in-store"
     non_stop_words: tuple[str, ...] = ("non", "stop")
+    rows_per_page: int = 100
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "peak_hours", checked_hours(self.peak_hours))
+        if self.rows_per_page < 1:
+            raise ValueError(f"rows_per_page must be positive, got {self.rows_per_page}")
         if self.peak_fees not in PEAK_FEE_MODES:
             raise ValueError(f"peak_fees must be one of {PEAK_FEE_MODES}, got {self.peak_fees!r}")
 

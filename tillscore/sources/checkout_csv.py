@@ -43,9 +43,13 @@ def parse_checkout_uploads(uploads: DataFrame) -> DataFrame:
     """Typed checkouts from uploaded exports, each read by its own header, without a shuffle.
 
     An upload is a single value, so Spark limits it to 2 GB and none can dominate a large job.
-    Larger exports stay files, which `read_checkout_files` splits between tasks.
+    Larger exports stay files, which `read_checkout_files` splits between tasks. Uploads that are
+    marked `is_replaced` get only their status row.
     """
-    accepted = F.when(F.col("reason").isNull(), F.col("records")).otherwise(F.array(F.lit(None)))
+    wanted = F.col("reason").isNull()
+    if "is_replaced" in uploads.columns:
+        wanted &= ~F.col("is_replaced")
+    accepted = F.when(wanted, F.col("records")).otherwise(F.array(F.lit(None)))
     records = upload_layouts(uploads).select(
         *UPLOAD_COLUMNS,
         "reason",

@@ -6,8 +6,8 @@ counts. Any other path is a file, a folder or a glob.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,16 @@ from tillscore.sources.checkout_csv import parse_checkout_uploads, read_checkout
 from tillscore.sources.exclusion_lists import parse_exclusion_uploads
 from tillscore.sources.fee_workbooks import FILE_NAME_PATTERN, parse_fee_uploads
 from tillscore.sources.landed import SCHEMAS
-from tillscore.sources.uploads import Ingested, current_contents, read_files, spread_over_cores
+from tillscore.sources.uploads import (
+    Ingested,
+    current_contents,
+    data_rows,
+    mark_replaced,
+    read_files,
+    rejects_among,
+    spread_over_cores,
+)
+from tillscore.storage.workspace import materialise
 
 REJECTED_FILES = "rejected_files"
 
@@ -26,12 +35,32 @@ PARSERS = {
     "exclusion_files": parse_exclusion_uploads,
 }
 
+# Aggregates typed rows by the given keys and any of its own.
+Summary = Callable[[DataFrame, list[str]], DataFrame]
+
 
 def load_checkouts(spark: SparkSession, path: str) -> Ingested:
     """Typed checkouts. A report needs them, so a path that names nothing is an error."""
     if not _is_upload_table(path):
         return read_checkout_files(spark, path)
-    return current_contents(parse_checkout_uploads(_uploads(spark, path, "checkout_files")))
+    parsed = _parse_latest_checkouts(spark, path)
+    return Ingested(data_rows(parsed), rejects_among(parsed))
+
+
+def summarise_checkouts(spark: SparkSession, path: str, summarise: Summary) -> Ingested:
+    """`load_checkouts` in one pass, storing only a summary, which must count a row of nulls too."""
+    if not _is_upload_table(path):
+        files = read_checkout_files(spark, path)
+        return Ingested(materialise(summarise(files.rows, []), "totals"), files.rejects)
+    parsed = _parse_latest_checkouts(spark, path)
+    is_reject = F.col("reason").isNotNull()
+    reject = F.when(is_reject, F.struct(*rejects_among(parsed).columns))
+    rows = parsed.where(is_reject | (F.col("row_no") > 0)).withColumn("reject", reject)
+    summary = materialise(summarise(rows, ["reject"]), "totals")
+    return Ingested(
+        summary.where("reject IS NULL").drop("reject"),
+        summary.where("reject IS NOT NULL").select("reject.*").distinct(),
+    )
 
 
 def load_fee_lines(spark: SparkSession, path: str | None) -> Ingested:
@@ -41,12 +70,13 @@ def load_fee_lines(spark: SparkSession, path: str | None) -> Ingested:
     only files with the export's usual name are read.
     """
     name_pattern = "*" if path and path.endswith(".xlsx") else FILE_NAME_PATTERN
-    return current_contents(parse_fee_uploads(_uploads(spark, path, "fee_workbooks"), name_pattern))
+    parse = partial(parse_fee_uploads, name_pattern=name_pattern)
+    return current_contents(_uploads(spark, path, "fee_workbooks"), parse)
 
 
 def load_former_staff(spark: SparkSession, path: str | None) -> Ingested:
     """The `staff_name` entries of all lists; an empty table if there is no list."""
-    return current_contents(parse_exclusion_uploads(_uploads(spark, path, "exclusion_files")))
+    return current_contents(_uploads(spark, path, "exclusion_files"), parse_exclusion_uploads)
 
 
 def rejects_table(rejects: Mapping[str, DataFrame]) -> DataFrame:
@@ -55,11 +85,16 @@ def rejects_table(rejects: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
+def _parse_latest_checkouts(spark: SparkSession, path: str) -> DataFrame:
+    uploads = _uploads(spark, path, "checkout_files")
+    return parse_checkout_uploads(mark_replaced(spread_over_cores(uploads), uploads))
+
+
 def _is_upload_table(path: str | None) -> bool:
     return bool(path) and path.rstrip("/").endswith(".parquet")
 
 
 def _uploads(spark: SparkSession, path: str | None, table: str) -> DataFrame:
     if _is_upload_table(path):
-        return spread_over_cores(spark.read.schema(SCHEMAS[table]).parquet(path))
+        return spark.read.schema(SCHEMAS[table]).parquet(path)
     return read_files(spark, path)

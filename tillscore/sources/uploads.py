@@ -127,15 +127,21 @@ def rejects_among(statuses: DataFrame) -> DataFrame:
     return skipped.select("file_id", "file_path", "reason", "detail")
 
 
-def latest_uploads(statuses: DataFrame) -> DataFrame:
-    """Each path's latest upload, which replaces the earlier ones even if it is rejected."""
-    latest = F.max_by("file_id", F.struct("arrived_at", "file_id"))
-    return statuses.groupBy("file_path").agg(latest.alias("file_id"))
+def mark_replaced(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Add `is_replaced` by `file_id`: whether a later upload, even a rejected one, has its path.
+
+    No file is opened to decide this, and the rows are not shuffled unless many are replaced.
+    """
+    listed = uploads.select("file_id", "file_path", "arrived_at")
+    latest = F.max_by("file_id", F.struct("arrived_at", "file_id")).alias("file_id")
+    replaced = listed.join(listed.groupBy("file_path").agg(latest), "file_id", "left_anti")
+    marks = materialise(replaced.select("file_id"), "replaced").withColumn("is_replaced", F.lit(True))
+    return lookup(rows, marks, ["file_id"]).fillna({"is_replaced": False})
 
 
-def current_contents(parsed: DataFrame) -> Ingested:
+def current_contents(uploads: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> Ingested:
     """The rows of each path's latest upload, and all rejects, with every file parsed only once."""
-    parsed = materialise(parsed, "parsed-files")
-    statuses = materialise(status_rows(parsed), "file-statuses")
-    rows = lookup(data_rows(parsed), latest_uploads(statuses), ["file_id"], "left_semi")
-    return Ingested(rows, rejects_among(statuses))
+    marked = mark_replaced(parse(spread_over_cores(uploads)), uploads)
+    needed = marked.where((F.col("row_no") == 0) | ~F.col("is_replaced")).drop("is_replaced")
+    parsed = materialise(needed, "parsed-files")
+    return Ingested(data_rows(parsed), rejects_among(parsed))

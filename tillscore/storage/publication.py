@@ -14,15 +14,13 @@ from tillscore.storage.versions import VersionedFolder
 
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Spark's source and its options for each output format. Pages are single lines written verbatim
-# by the CSV source, since it alone can give files an extension that browsers open.
+# Spark's source and its options for each output format.
 _FORMATS = {
     "parquet": ("parquet", {}),
     "csv": (
         "csv",
         {"header": True, "escape": '"', "multiLine": True, "nullValue": "NULL", **_UNTRIMMED},
     ),
-    "html": ("csv", {"extension": "htm", "sep": "\t", "escapeQuotes": False, **_UNTRIMMED}),
 }
 
 

@@ -13,6 +13,7 @@ from tillscore.storage.versions import VersionedFolder
 from tillscore.storage.workspace import materialise
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_REMEMBERED_BATCHES = 256
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -25,7 +26,7 @@ class StoredTable:
     """Parquet folders, of which the latest commit lists those that make up the table.
 
     A change writes only its own rows, and takes effect together with its `batch` label. A change
-    whose label is already recorded is skipped, so a batch can be replayed after a failure.
+    whose label is among the last 256 is skipped, so a batch can be replayed after a failure.
 
     `partition_by` names a column of few dates, numbers or booleans, such as the week.
     """
@@ -44,7 +45,7 @@ class StoredTable:
         return self._folder.current().get("folders", [])
 
     def batches(self) -> list[str]:
-        """The labels of the changes that have taken effect."""
+        """The labels of the latest changes that have taken effect, oldest first."""
         return self._folder.current().get("batches", [])
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
@@ -79,6 +80,10 @@ class StoredTable:
         touched = self.partitions_of(changes)
         self.replace(combine(self.read(touched), changes), batch, touched)
 
+    def start_over(self) -> None:
+        """Commit an empty table that remembers no batch."""
+        self._folder.commit(self._folder.next_version(), folders=[], batches=[])
+
     def _folders_of(self, partitions: Iterable) -> list[str]:
         values = {_NULL_PARTITION if value is None else str(value).lower() for value in partitions}
         return [folder for folder in self.folders() if folder.rpartition("=")[2] in values]
@@ -100,7 +105,7 @@ class StoredTable:
         self._folder.commit(
             version,
             folders=sorted(set(current.get("folders", [])) - set(superseded)) + written,
-            batches=batches if batch is None else [*batches, batch],
+            batches=batches if batch is None else [*batches, batch][-_REMEMBERED_BATCHES:],
         )
         return written
 

@@ -51,7 +51,11 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like `materialise`, but keeping the rows' partitions and order in place of their size."""
+    """Like `materialise`, but keeping the rows' partitions and order in place of their size.
+
+    If the session has no checkpoint folder, this gives it one in the application's scratch space.
+    Later checkpoints of the caller then go there too, and are removed when the application ends.
+    """
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 
 from tillscore.concurrency import run_together
 from tillscore.incremental.upload_store import UploadStore
-from tillscore.plans.publishing import publish_scorecards
-from tillscore.plans.scorecards import hourly_totals, scorecards_from_totals
+from tillscore.plans.report_job import publish_run
+from tillscore.plans.scorecards import report_totals
 from tillscore.settings import DEFAULTS, ReportSettings
-from tillscore.sources.inputs import REJECTED_FILES, rejects_table
-from tillscore.storage.publication import Dataset, Publication
+from tillscore.sources.uploads import Ingested
+from tillscore.storage.publication import Publication
 from tillscore.streaming.arrivals import catch_up
 
 
@@ -22,8 +22,9 @@ def refresh_reports(
     job_dir: str,
     out_dir: str,
     settings: ReportSettings = DEFAULTS,
+    file_format: str = "parquet",
 ) -> Publication:
-    """Land the uploads that have arrived since the last refresh, then publish the reports again.
+    """Land the uploads that have arrived since the last refresh, and publish all that a run does.
 
     `uploads` holds a stream for each of checkout_files, fee_workbooks and exclusion_files. Every
     file is parsed once. One new row or leaver can move everyone's tier, so scoring is done afresh,
@@ -40,16 +41,13 @@ def refresh_reports(
 
     checkouts, fees, lists = run_together(
         spark,
-        partial(land, "checkout_files", totals=partial(hourly_totals, settings=settings)),
+        partial(land, "checkout_files", totals=partial(report_totals, settings=settings)),
         partial(land, "fee_workbooks"),
         partial(land, "exclusion_files"),
     )
-    cards = scorecards_from_totals(checkouts.summary("totals"), fees.rows(), lists.rows(), settings)
-    rejects = rejects_table(
-        {
-            "checkout_files": checkouts.rejects(),
-            "fee_workbooks": fees.rejects(),
-            "exclusion_files": lists.rejects(),
-        }
-    )
-    return publish_scorecards(cards, out_dir, extras={REJECTED_FILES: Dataset(rejects)})
+    sources = {
+        "checkout_files": Ingested(checkouts.summary("totals"), checkouts.rejects()),
+        "fee_workbooks": Ingested(fees.rows(), fees.rejects()),
+        "exclusion_files": Ingested(lists.rows(), lists.rejects()),
+    }
+    return publish_run(sources, out_dir, settings, file_format)
