@@ -10,6 +10,8 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     checkout,
+    fee,
+    leaver,
     tuples,
     upload,
     uploads_in_order,
@@ -24,6 +26,7 @@ from tillscore.incremental.queries_sql import (
 )
 from tillscore.incremental.tier_history import TierHistory
 from tillscore.incremental.upload_store import UploadStore, describe_checkout_files
+from tillscore.operators.speed import speed_report
 from tillscore.sources.landed import LandedTables, arrival_batches
 
 
@@ -87,17 +90,73 @@ def test_a_backfill_carries_on_when_more_has_landed(spark, land, tmp_path, backf
         assert_matches_sql(backfill(spark, everything, str(tmp_path)), everything, sql)
 
 
-@pytest.mark.parametrize("day", [6, 7])
-def test_tier_history_refuses_a_date_that_it_already_covers(spark, land, tmp_path, day):
+@pytest.mark.parametrize(
+    "backfill",
+    [
+        queries.daily_totals_merge,
+        queries.fee_ledger_upsert,
+        queries.speed_tier_history,
+        queries.upsert_checkout_uploads,
+    ],
+)
+def test_a_backfill_loses_nothing_that_lands_late(spark, land, tmp_path, backfill):
+    tables = {"checkouts": [], "fee_lines": [], "checkout_files": []}
+    # Later on the same date, at the very same time, and with a time that has long passed.
+    for number, (day, hour) in enumerate([(6, 6), (6, 18), (6, 18), (4, 6)]):
+        at = {"arrived_at": datetime(2024, 3, day, hour)}
+        tables["checkouts"].append(checkout(**at))
+        tables["fee_lines"] += [fee(receipt=number + 1, **at), fee(receipt=None, **at)]
+        tables["checkout_files"].append(upload(number, "TransactionBy\nAda") | at)
+        folder = land(**tables)
+        resumed = tuples(backfill(spark, folder, str(tmp_path)))
+        assert not number or resumed == tuples(backfill(spark, folder))
+    if backfill is queries.fee_ledger_upsert:
+        assert FeeLedger(spark, str(tmp_path)).lines_without_receipt().count() == 4
+
+    stored = set(tmp_path.rglob("*"))
+    assert tuples(backfill(spark, folder, str(tmp_path))) == resumed
+    assert set(tmp_path.rglob("*")) == stored
+
+
+def test_later_rows_of_a_date_undo_its_change_of_tier(spark, land, tmp_path):
+    def history(rows, former_staff=()):
+        folder = land(checkouts=rows, former_staff=former_staff)
+        periods = queries.speed_tier_history(spark, folder, str(tmp_path))
+        return tuples(periods, "speed_tier", "valid_to")
+
+    rows = [checkout(minutes=1, arrived_at=datetime(2024, 3, 6, 6))] * 30
+    rows += [checkout(minutes=9, arrived_at=datetime(2024, 3, 7, 6))] * 40
+    assert history(rows) == [("Green", date(2024, 3, 7)), ("Red", None)]
+    rows += [checkout(minutes=1, arrived_at=datetime(2024, 3, 7, 18))] * 100
+    assert history(rows) == [("Green", None)]
+    assert history(rows, [leaver("ada lane")]) == []
+
+
+def test_period_reports_equal_reports_on_their_own_checkouts(spark, folder):
+    tables = LandedTables(spark, folder)
+    found = queries.period_speed_from_daily_totals(spark, folder).collect()
+    for period, (first, last) in queries.PERIODS.items():
+        bounds = [f"completed_at::DATE >= '{first}'"] * bool(first)
+        bounds += [f"completed_at::DATE <= '{last}'"] * bool(last)
+        checkouts = tables.checkouts.where(" AND ".join(bounds) or "true")
+        expected = sorted(speed_report(checkouts, tables.former_staff).collect())
+        rows = sorted(row[1:] for row in found if row.period == period)
+        assert [row[:2] + row[3:] for row in rows] == [row[:2] + row[3:] for row in expected]
+        # The stored seconds are rounded to four decimals.
+        means = pytest.approx([row[2] or 0 for row in expected], rel=1e-9, abs=1e-4)
+        assert [row[2] or 0 for row in rows] == means
+
+
+def test_tier_history_refuses_a_date_before_its_latest(spark, land, tmp_path):
     def arrivals(day):
         rows = [checkout("Ada", arrived_at=datetime(2024, 3, day))]
         return LandedTables(spark, land(checkouts=rows)).checkouts
 
     history = TierHistory(spark, str(tmp_path))
     for _ in range(2):
-        history.add(arrivals(7), None, "first")
+        history.add(arrivals(7), "first")
     with pytest.raises(Exception, match="already covers"):
-        history.add(arrivals(day), None, "second")
+        history.add(arrivals(6), "second")
     assert tuples(history.read()) == [("Ada", date(2024, 3, 7), None, "Gray", 1)]
 
 

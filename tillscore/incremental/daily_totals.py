@@ -11,9 +11,10 @@ from tillscore.functions.clock import date_of, in_hours, week_of
 from tillscore.operators.filters import counter_checkouts
 from tillscore.operators.speed import (
     TOTALS_SCHEMA,
+    as_totals,
     speed_report_from_totals,
-    speed_totals,
     sum_totals,
+    total_sums,
 )
 from tillscore.settings import DEFAULTS, ReportSettings
 from tillscore.storage.stored_table import StoredTable
@@ -35,17 +36,27 @@ class DailyTotals:
         self._table = StoredTable(spark, path, _SCHEMA, partition_by="week_start")
         self._settings = settings
 
-    def add(self, checkouts: DataFrame, batch: str) -> None:
-        """Add typed checkouts to their own dates, rewriting only the weeks that they touch."""
-        if batch in self.batches():
-            return
+    def summarise(self, checkouts: DataFrame) -> DataFrame:
+        """The totals of typed checkouts per date of arrival, each with its last `arrived_at`."""
         keyed = counter_checkouts(checkouts, self._settings).withColumns(
             {
                 "work_date": date_of(F.col("completed_at")),
                 "is_peak": in_hours(F.col("hour_of_day"), self._settings.peak_hours),
+                "arrival_date": date_of(F.col("arrived_at")),
             }
         )
-        totals = speed_totals(keyed, _KEYS, self._settings)
+        per_arrival = as_totals(keyed, self._settings).groupBy(*_KEYS, "arrival_date")
+        return per_arrival.agg(*total_sums(), F.max("arrived_at").alias("arrived_at"))
+
+    def add(self, checkouts: DataFrame, batch: str) -> None:
+        """Add typed checkouts to their own dates, rewriting only the weeks that they touch."""
+        self.add_summary(self.summarise(checkouts), batch)
+
+    def add_summary(self, summary: DataFrame, batch: str) -> None:
+        """`add` for checkouts that have been through `summarise`."""
+        if batch in self.batches():
+            return
+        totals = sum_totals(summary, _KEYS)
         self._table.merge(
             totals.withColumn("week_start", week_of(F.col("work_date"))),
             lambda stored, new: sum_totals(stored.unionByName(new), [*_KEYS, "week_start"]),
@@ -56,15 +67,28 @@ class DailyTotals:
         """The labels of the batches applied so far."""
         return self._table.batches()
 
+    def start_over(self) -> None:
+        """Forget all rows and batches."""
+        self._table.start_over()
+
     def read(self) -> DataFrame:
         """The totals. Seconds are rounded only here, so that rounding never adds up."""
-        rounded = self._table.read().withColumn("total_seconds", F.round("total_seconds", 4))
-        return rounded.drop("week_start")
-
-    def speed_report(self, first: date, last: date, former_staff: DataFrame | None) -> DataFrame:
-        """The speed report that the checkouts of these dates would give."""
-        period = self._table.read().where(
-            F.col("week_start").between(week_of(F.lit(first)), last)
-            & F.col("work_date").between(first, last)
-        )
-        return speed_report_from_totals(period, former_staff, self._settings)
+        return _rounded(self._table.read())
+
+    def speed_report(
+        self, first: date | None, last: date | None, former_staff: DataFrame | None
+    ) -> DataFrame:
+        """The speed report that the checkouts of these dates would give; other weeks are not read.
+
+        Either end may be open. Checkouts without a time count only if both are.
+        """
+        period, day, week = self._table.read(), F.col("work_date"), F.col("week_start")
+        if first:
+            period = period.where((week >= week_of(F.lit(first))) & (day >= first))
+        if last:
+            period = period.where((week <= last) & (day <= last))
+        return speed_report_from_totals(_rounded(period), former_staff, self._settings)
+
+
+def _rounded(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("total_seconds", F.round("total_seconds", 4)).drop("week_start")

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tillscore.storage.stored_table import StoredTable
 
 _RECEIPT = ("store_id", "receipt_id")
-_LEDGER_SCHEMA = (
+_EXPORT = ("source_file", "arrived_at")
+_ENTRY = (*_RECEIPT, *_EXPORT, "line_count", "cash_total", "programme_total")
+_LINE = ("store_id", "fee_name", "fee_at", "cash_value", "staff", "is_programme", *_EXPORT)
+_SCHEMA = (
     "store_id bigint, receipt_id string, source_file string, arrived_at timestamp_ntz, "
-    "line_count bigint, cash_total double, programme_total double"
-)
-_SET_ASIDE_SCHEMA = (
-    "store_id bigint, fee_name string, fee_at timestamp_ntz, cash_value double, staff string, "
-    "is_programme boolean, source_file string, arrived_at timestamp_ntz"
+    "line_count bigint, cash_total double, programme_total double, fee_name string, "
+    "fee_at timestamp_ntz, cash_value double, staff string, is_programme boolean, set_aside boolean"
 )
 
 
@@ -24,11 +24,13 @@ class FeeLedger:
     A batch's receipts are scattered over the whole ledger, so rewriting it for every batch would
     cost as much as the ledger is large. New entries are written beside it instead, and win over
     older ones when it is read. Every `merge_every` batches they are merged into it.
+
+    Lines without a receipt are set aside in a partition of the same table, so that one commit covers
+    both and a stop between them cannot double either.
     """
 
     def __init__(self, spark: SparkSession, path: str, merge_every: int = 8):
-        self._entries = StoredTable(spark, f"{path}/ledger", _LEDGER_SCHEMA)
-        self._set_aside = StoredTable(spark, f"{path}/without_receipt", _SET_ASIDE_SCHEMA)
+        self._table = StoredTable(spark, path, _SCHEMA, partition_by="set_aside")
         self._merge_every = merge_every
 
     def upsert(self, fee_lines: DataFrame, batch: str) -> None:
@@ -37,30 +39,39 @@ class FeeLedger:
         cash = F.col("cash_value")
         entries = (
             fee_lines.where(has_receipt)
-            .groupBy(*_RECEIPT, "source_file", "arrived_at")
+            .groupBy(*_RECEIPT, *_EXPORT)
             .agg(
                 F.count("*").alias("line_count"),
                 _total(cash).alias("cash_total"),
                 _total(F.when(F.col("is_programme"), cash)).alias("programme_total"),
             )
         )
-        self._set_aside.append(fee_lines.where(~has_receipt), batch)
-        if len(self._entries.folders()) < self._merge_every:
-            self._entries.append(entries, batch)
-        else:
-            self._entries.replace(_latest(self._entries.read().unionByName(entries)), batch)
+        is_due = sum(name.endswith("false") for name in self._table.folders()) >= self._merge_every
+        if is_due:
+            entries = _latest(self._entries().unionByName(entries))
+        lines = fee_lines.where(~has_receipt).select(*_LINE)
+        rows = entries.unionByName(lines, allowMissingColumns=True)
+        superseded = [False] if is_due else []
+        self._table.replace(rows.withColumn("set_aside", ~has_receipt), batch, superseded)
 
     def batches(self) -> list[str]:
         """The labels of the batches applied so far."""
-        return self._entries.batches()
+        return self._table.batches()
+
+    def start_over(self) -> None:
+        """Forget all rows and batches."""
+        self._table.start_over()
 
     def read(self) -> DataFrame:
         """The current entry of every receipt."""
-        return _latest(self._entries.read())
+        return _latest(self._entries())
 
     def lines_without_receipt(self) -> DataFrame:
         """The lines that cannot be matched between exports, kept for review."""
-        return self._set_aside.read()
+        return self._table.read([True]).select(*_LINE)
+
+    def _entries(self) -> DataFrame:
+        return self._table.read([False]).select(*_ENTRY)
 
 
 def _total(amount: Column) -> Column:

@@ -1,60 +1,95 @@
 """Backfills of the stored tables from the landed history, in batches of arrival dates.
 
 Each takes a session, the folder of landed tables and the folder of the stored table, which is
-scratch space if none is given. Run again on the same folder, a backfill carries on after the last
-arrival date that it applied, so run it once that date's exports are all in.
+scratch space if none is given. Run again on the same folder, a backfill applies what has landed
+since, and gives the result of a fresh run. With nothing new it changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillscore.incremental.backfill import labelled_batches, unapplied_rows
 from tillscore.incremental.daily_totals import DailyTotals
 from tillscore.incremental.fee_ledger import FeeLedger
 from tillscore.incremental.tier_history import TierHistory
 from tillscore.incremental.upload_store import UploadStore, describe_checkout_files
-from tillscore.operators.filters import apply_channel_rules
+from tillscore.operators.filters import apply_channel_rules, counter_checkouts
 from tillscore.sources.landed import LandedTables, arrival_batches
-from tillscore.storage.workspace import scratch_path
+from tillscore.storage.workspace import materialise, scratch_path
 
 BACKFILL_BATCHES = 3
 
+# The first and last date of each period to report; None leaves an end open.
+PERIODS = {
+    "early": (None, date(2024, 2, 29)),
+    "middle": (date(2024, 3, 1), date(2024, 3, 17)),
+    "late": (date(2024, 3, 18), None),
+    "all": (None, None),
+}
+
 
 def upsert_checkout_uploads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the uploaded CSVs' checkouts, re-uploads replacing earlier ones; describe each path."""
     store = UploadStore(spark, out_dir or scratch_path(spark, "uploads"), "checkout_files")
-    uploads = LandedTables(spark, data_dir).raw("checkout_files")
-    for batch, rows in arrival_batches(uploads, BACKFILL_BATCHES, store.batches()).items():
-        store.upsert(rows, batch)
-    store.compact()
+    uploads = store.unseen(LandedTables(spark, data_dir).raw("checkout_files"))
+    for rows in arrival_batches(uploads, BACKFILL_BATCHES).values():
+        store.upsert(rows)
     return describe_checkout_files(store)
 
 
 def fee_ledger_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ledger of fees per receipt, in which overlapping exports no longer double the totals."""
     ledger = FeeLedger(spark, out_dir or scratch_path(spark, "fee-ledger"))
-    fee_lines = LandedTables(spark, data_dir).fee_lines
-    for batch, rows in arrival_batches(fee_lines, BACKFILL_BATCHES, ledger.batches()).items():
+    fee_lines = unapplied_rows(LandedTables(spark, data_dir).fee_lines, ledger)
+    for rows, batch in labelled_batches(fee_lines, ledger, BACKFILL_BATCHES):
         ledger.upsert(rows, batch)
     return ledger.read()
 
 
 def daily_totals_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily speed totals per person, with late rows added to their own dates."""
-    totals = DailyTotals(spark, out_dir or scratch_path(spark, "daily-totals"))
-    checkouts = LandedTables(spark, data_dir).checkouts
-    for batch, rows in arrival_batches(checkouts, BACKFILL_BATCHES, totals.batches()).items():
-        totals.add(rows, batch)
-    return totals.read()
+    return _current_totals(spark, data_dir, out_dir).read()
+
+
+def period_speed_from_daily_totals(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    periods: Mapping[str, tuple[date | None, date | None]] = PERIODS,
+) -> DataFrame:
+    """The speed report of each period, answered from the stored daily totals alone."""
+    totals = _current_totals(spark, data_dir, out_dir)
+    former_staff = LandedTables(spark, data_dir).former_staff
+    reports = (
+        totals.speed_report(first, last, former_staff).select(F.lit(name).alias("period"), "*")
+        for name, (first, last) in periods.items()
+    )
+    return reduce(DataFrame.union, reports)
 
 
 def speed_tier_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The dates between which each person held each speed tier, as daily refreshes showed it."""
     history = TierHistory(spark, out_dir or scratch_path(spark, "tier-history"))
     tables = LandedTables(spark, data_dir)
-    checkouts = apply_channel_rules(tables.checkouts)
-    for batch, rows in arrival_batches(checkouts, BACKFILL_BATCHES, history.batches()).items():
-        history.add(rows, tables.former_staff, batch)
-    return history.read()
+    checkouts = unapplied_rows(apply_channel_rules(tables.checkouts), history)
+    for rows, batch in labelled_batches(checkouts, history, BACKFILL_BATCHES):
+        history.add(rows, batch)
+    return history.read(tables.former_staff)
+
+
+def _current_totals(spark: SparkSession, data_dir: str, out_dir: str | None) -> DailyTotals:
+    """New checkouts are read once, and the batches are cut from their totals."""
+    totals = DailyTotals(spark, out_dir or scratch_path(spark, "daily-totals"))
+    checkouts = unapplied_rows(counter_checkouts(LandedTables(spark, data_dir).checkouts), totals)
+    summary = materialise(totals.summarise(checkouts), "arrivals")
+    for rows, batch in labelled_batches(summary, totals, BACKFILL_BATCHES, F.col("txns")):
+        totals.add_summary(rows, batch)
+    return totals

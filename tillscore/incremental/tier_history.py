@@ -12,6 +12,7 @@ from tillscore.operators.speed import (
     TOTALS_SCHEMA,
     speed_totals,
     sum_totals_over,
+    total_sums,
     with_speed_figures,
 )
 from tillscore.settings import DEFAULTS, ReportSettings
@@ -20,67 +21,77 @@ from tillscore.storage.stored_table import StoredTable
 _PERIOD = ("staff", "valid_from", "valid_to", "speed_tier", "txns_at_start")
 _SCHEMA = (
     "staff string, valid_from date, valid_to date, speed_tier string, txns_at_start bigint, "
-    f"as_of date, {TOTALS_SCHEMA}, is_current boolean"
+    f"as_of date, {TOTALS_SCHEMA}, is_open boolean"
 )
 
 
 class TierHistory:
     """Periods during which a person's tier, over all checkouts that had arrived, stayed the same.
 
-    Current periods carry the running totals and are rewritten by each batch. Closed periods are
-    written once and never read again by a merge.
+    More rows can still arrive on a person's latest date and undo a change of tier on it. So the
+    current period, and one that ended on that date, stay open: they carry the running totals and are
+    rewritten by each batch. Earlier periods are written once and never read again by a merge.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: ReportSettings = DEFAULTS):
-        self._table = StoredTable(spark, path, _SCHEMA, partition_by="is_current")
+        self._table = StoredTable(spark, path, _SCHEMA, partition_by="is_open")
         self._settings = settings
 
-    def add(self, checkouts: DataFrame, former_staff: DataFrame | None, batch: str) -> None:
-        """Merge the checkouts, past the channel rules, of some whole and later arrival dates.
+    def add(self, checkouts: DataFrame, batch: str) -> None:
+        """Merge checkouts that are past the channel rules, and arrived after all earlier batches.
 
-        A date that a person's history already covers fails the batch and changes nothing.
+        A date before a person's latest fails the batch and changes nothing.
         """
         as_of = date_of(F.col("arrived_at")).alias("as_of")
         days = speed_totals(checkouts, ["staff", as_of], self._settings)
-        current = self._table.read([True]).select(
-            "staff", "as_of", *TOTALS, "valid_from", "txns_at_start"
-        )
-        steps = current.unionByName(drop_former_staff(days, former_staff), allowMissingColumns=True)
-        self._table.replace(self._periods(steps), batch, partitions=[True])
+        stored = self._table.read([True])
+        so_far = stored.where(F.col("valid_to").isNull()).select("staff", "as_of", *TOTALS)
+        settled = stored.where(F.col("valid_from") < F.col("as_of")).select(*_PERIOD).drop("valid_to")
+        tiers = self._daily_tiers(so_far, days).unionByName(settled, allowMissingColumns=True)
+        self._table.replace(_periods(tiers), batch, partitions=[True])
 
     def batches(self) -> list[str]:
         """The labels of the batches applied so far."""
         return self._table.batches()
 
-    def read(self) -> DataFrame:
-        """All periods. `valid_to` is the next period's first date, and null for a current one."""
-        return self._table.read().select(*_PERIOD)
-
-    def _periods(self, steps: DataFrame) -> DataFrame:
-        """A person's steps are their stored current period, if any, and one row per new date."""
-        is_stored = F.col("valid_from").isNotNull()
-        in_order = Window.partitionBy("staff").orderBy("as_of", "valid_from")
-        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        tiered = with_speed_figures(sum_totals_over(steps, in_order), self._settings).withColumns(
-            {
-                "tier_before": F.lag("speed_tier").over(in_order),
-                "latest": F.last(F.struct("as_of", *TOTALS)).over(whole),
-            }
+    def start_over(self) -> None:
+        """Forget all rows and batches."""
+        self._table.start_over()
+
+    def read(self, former_staff: DataFrame | None = None) -> DataFrame:
+        """The periods of current staff. `valid_to` is the next period's first date, or null."""
+        return drop_former_staff(self._table.read().select(*_PERIOD), former_staff)
+
+    def _daily_tiers(self, so_far: DataFrame, days: DataFrame) -> DataFrame:
+        """Each person's tier at the end of their latest stored date and of each new one."""
+        in_order = Window.partitionBy("staff").orderBy("as_of")
+        steps = (
+            so_far.withColumn("stored", F.lit(True))
+            .unionByName(days, allowMissingColumns=True)
+            .groupBy("staff", "as_of")
+            .agg(*total_sums(), F.max("stored").alias("stored"))
         )
-        starts_period = F.when(
-            is_stored & F.col("tier_before").isNotNull(),
+        valid_from = F.when(
+            F.col("stored") & (F.row_number().over(in_order) > 1),
             F.raise_error("the batch holds an arrival date that the history already covers"),
-        ).otherwise(~F.col("speed_tier").eqNullSafe(F.col("tier_before")))
-        return (
-            tiered.where(starts_period)
-            .withColumn("valid_to", F.lead("as_of").over(in_order))
-            .select(
-                "staff",
-                F.coalesce("valid_from", "as_of").alias("valid_from"),
-                "valid_to",
-                "speed_tier",
-                F.coalesce("txns_at_start", "txns").alias("txns_at_start"),
-                "latest.*",
-                F.col("valid_to").isNull().alias("is_current"),
-            )
+        ).otherwise(F.col("as_of"))
+        return with_speed_figures(sum_totals_over(steps, in_order), self._settings).select(
+            "staff",
+            valid_from.alias("valid_from"),
+            "speed_tier",
+            F.col("txns").alias("txns_at_start"),
+            F.struct("as_of", *TOTALS).alias("latest"),
         )
+
+
+def _periods(tiers: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("staff").orderBy("valid_from")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    neighbours = {"before": F.lag("speed_tier").over(in_order), "latest": F.last("latest").over(whole)}
+    is_open = F.col("valid_to").isNull() | (F.col("valid_to") == F.col("latest.as_of"))
+    return (
+        tiers.withColumns(neighbours)
+        .where(~F.col("speed_tier").eqNullSafe(F.col("before")))
+        .withColumn("valid_to", F.lead("valid_from").over(in_order))
+        .select(*_PERIOD, "latest.*", is_open.alias("is_open"))
+    )

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscore.operators.joins import lookup
-from tillscore.sources.inputs import PARSERS
+from tillscore.sources.inputs import PARSERS, Summary
 from tillscore.sources.landed import SCHEMAS
 from tillscore.sources.uploads import (
     STATUS_SCHEMA,
@@ -19,11 +19,10 @@ from tillscore.sources.uploads import (
     status_rows,
 )
 from tillscore.storage.stored_table import StoredTable, empty_table
+from tillscore.storage.workspace import materialise
 
 _LOAD = ["file_id", "load_id"]
 
-Summary = Callable[[DataFrame, list[str]], DataFrame]
-
 
 class UploadStore:
     """The uploads of one of the three file tables.
@@ -64,6 +63,11 @@ class UploadStore:
             self._summary_tables[name].append(summarise(data_rows(landed), _LOAD))
         self._log.append(status_rows(landed, "load_id"), batch)
 
+    def unseen(self, uploads: DataFrame) -> DataFrame:
+        """The uploads that are not stored yet, whenever they arrived."""
+        new = uploads.select("file_id").join(self._log.read(), "file_id", "left_anti")
+        return uploads.join(materialise(new, "unseen"), "file_id", "left_semi")
+
     def batches(self) -> list[str]:
         """The labels of the batches applied so far."""
         return self._log.batches()
@@ -91,7 +95,7 @@ class UploadStore:
         return rejects_among(self._log.read()).dropDuplicates(["file_id"])
 
     def compact(self) -> None:
-        """Rewrite the stored rows without those that no longer count."""
+        """Rewrite the stored rows without those that no longer count. Run it now and then."""
         for table in (self._rows, *self._summary_tables.values()):
             table.replace(self._current(table.read()))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import cached_property
 from itertools import pairwise
@@ -71,17 +70,9 @@ class LandedTables:
         return self.checkouts, self.fee_lines, self.former_staff
 
 
-def arrival_batches(
-    rows: DataFrame, count: int, applied: Sequence[str] = ()
-) -> dict[str, DataFrame]:
-    """Cut a table into at most `count` spans of whole arrival dates, oldest first.
-
-    Each span is labelled with its last date. Dates up to the latest of the `applied` labels are
-    left out, so a backfill carries on where it stopped, even if the table has grown since.
-    """
+def arrival_batches(rows: DataFrame, count: int) -> dict[str, DataFrame]:
+    """Cut a table into at most `count` spans of arrival dates, oldest first, by their last date."""
     arrival_date = date_of(F.col("arrived_at"))
-    if applied:
-        rows = rows.where(arrival_date > max(map(date.fromisoformat, applied)))
     first, last = rows.agg(F.min(arrival_date), F.max(arrival_date)).first()
     if first is None:
         return {}
