@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscore.functions.clock import HOUR, interval, time_slot, week_of
+from tillscore.functions.clock import HOUR, date_of, interval, time_slot
 from tillscore.operators.filters import signup_lines, where_known
 from tillscore.operators.joins import lookup
 from tillscore.storage.stored_table import StoredTable
@@ -15,38 +15,32 @@ from tillscore.streaming.arrivals import catch_up
 # A fee and a checkout with one receipt number belong together if they are at most this far apart.
 MATCH_SECONDS = HOUR
 
+_RECEIPT = ["store_id", "receipt_id"]
+_EVENT = ["is_fee", *_RECEIPT, "staff", "at", "seconds"]
 _EVENT_SCHEMA = (
     "is_fee boolean, store_id bigint, receipt_id string, staff string, at timestamp_ntz, "
-    "seconds double, week_start date"
+    "seconds double, batch string, day date"
 )
 _MATCH_SCHEMA = (
     "store_id bigint, receipt_id string, fee_staff string, fee_at timestamp_ntz, "
-    "checkout_staff string, completed_at timestamp_ntz, seconds double, week_start date"
+    "checkout_staff string, completed_at timestamp_ntz, seconds double"
 )
 
 
 def update_signup_feed(fee_lines: DataFrame, job_dir: str) -> DataFrame:
     """Append each pair of person and receipt to a feed in the batch that first shows it.
 
-    This is an aggregate and not `dropDuplicates`, so that copies of a line are combined before the
-    shuffle. All rows of a batch share one timestamp, so a pair is new while it has only one.
+    The feed itself is the memory. It is narrowed to a batch's own pairs before anything is
+    shuffled, and copies of a line are combined before they are.
     """
     feed = StoredTable(fee_lines.sparkSession, f"{job_dir}/feed", "staff string, receipt_id string")
-    new_signups = (
-        signup_lines(fee_lines)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*feed.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-    )
 
     def append(rows: DataFrame, batch: str) -> None:
-        if batch in feed.batches():
-            # A replayed batch must still be computed, or Spark would not save its state.
-            rows.count()
-        feed.append(rows, batch)
+        pairs = materialise(rows.distinct(), "signups")
+        known = feed.read().join(pairs, feed.columns, "left_semi")
+        feed.append(pairs.join(known, feed.columns, "left_anti"), batch)
 
-    catch_up(new_signups, job_dir, append, "update")
+    catch_up(signup_lines(fee_lines).select(*feed.columns), job_dir, append)
     return feed.read()
 
 
@@ -54,25 +48,33 @@ def update_signup_matches(checkouts: DataFrame, fee_lines: DataFrame, job_dir: s
     """Append each distinct match of a sign-up with its checkout, whichever of them comes last.
 
     Either side may wait for any time, so a stream-to-stream join would hold every checkout in its
-    state. Both sides are stored by week instead, and a batch is joined to the weeks it is near.
+    state. Both sides are stored by day instead, each row once. Of the days that a batch is near,
+    only the receipts that are in the batch and have a sign-up go on to the join.
     """
     spark = checkouts.sparkSession
-    events = StoredTable(spark, f"{job_dir}/events", _EVENT_SCHEMA, "week_start")
-    matches = StoredTable(spark, f"{job_dir}/matches", _MATCH_SCHEMA, "week_start")
+    events = StoredTable(spark, f"{job_dir}/events", _EVENT_SCHEMA, "day")
+    matches = StoredTable(spark, f"{job_dir}/matches", _MATCH_SCHEMA)
 
     def match(rows: DataFrame, batch: str) -> None:
-        new = materialise(rows.distinct(), "events")
+        in_batch = F.col("batch") == batch
+        if batch in events.batches():
+            landed = events.read().where(in_batch)
+        else:
+            landed = events.append(rows.withColumn("batch", F.lit(batch)), batch)
         reach = interval(MATCH_SECONDS)
-        near = F.array(week_of(F.col("at") - reach), week_of(F.col("at") + reach))
-        weeks = events.partitions_of(new.select(F.explode(near).alias("week_start")))
-        old = events.read(weeks)
-        of_new_fees = _matches(fees=new, checkouts=old.unionByName(new))
-        found = of_new_fees.union(_matches(fees=old, checkouts=new))
-        matches.append(found.subtract(matches.read(weeks)), batch)
-        events.append(new, batch)
+        days = F.explode(F.array(date_of(F.col("at") - reach), date_of(F.col("at") + reach)))
+        near = events.read(events.partitions_of(landed.select(days.alias("day"))))
+
+        fees = materialise(lookup(near.where("is_fee"), landed, _RECEIPT, "left_semi"), "fees")
+        sales = lookup(near.where("NOT is_fee"), fees, _RECEIPT, "left_semi")
+        # An event that an earlier batch also brought has been matched already.
+        distinct = fees.unionByName(sales).groupBy(*_EVENT).agg(F.every(in_batch).alias("is_new"))
+        involved = materialise(distinct, "events")
+        new, old = involved.where("is_new"), involved.where("NOT is_new")
+        matches.append(_matches(new, involved).union(_matches(old, new)), batch)
 
     catch_up(_as_events(checkouts, fee_lines), job_dir, match)
-    return matches.read().drop("week_start")
+    return matches.read()
 
 
 def _as_events(checkouts: DataFrame, fee_lines: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def _as_events(checkouts: DataFrame, fee_lines: DataFrame) -> DataFrame:
         F.lit(False).alias("is_fee"), *shared, F.col("completed_at").alias("at"), "seconds"
     )
     fees = signup_lines(fee_lines).select(F.lit(True), *shared, "fee_at", F.lit(None))
-    return where_known(sales.union(fees), "at").withColumn("week_start", week_of(F.col("at")))
+    return where_known(sales.union(fees), "at").withColumn("day", date_of(F.col("at")))
 
 
 def _matches(fees: DataFrame, checkouts: DataFrame) -> DataFrame:
@@ -95,7 +97,6 @@ def _matches(fees: DataFrame, checkouts: DataFrame) -> DataFrame:
         F.col("staff").alias("checkout_staff"),
         at.alias("completed_at"),
         "seconds",
-        "week_start",
     )
     slots = F.array(time_slot(at - reach, slot_seconds), time_slot(at + reach, slot_seconds))
     signups = fees.where("is_fee").select(
