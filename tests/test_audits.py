@@ -1,11 +1,20 @@
 """Audits that SQL does not state, and the edges of those that it does."""
 
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from tests import brute_force
 from tests.brute_force import name_key
-from tests.support import assert_same_rows, checkout, fee, leaver, read_table, tuples
+from tests.support import (
+    assert_same_rows,
+    checkout,
+    fee,
+    leaver,
+    read_table,
+    tuples,
+    upload,
+    uploads_in_order,
+)
 from tillscore.audits import queries
 from tillscore.storage.publication import Publication
 
@@ -92,3 +101,25 @@ def test_unreadable_cells_are_set_aside_with_their_rows(spark, land, tmp_path):
         ("Ada", "transaction_time", "1:30"),
     ]
     assert tuples(review.read("fee_lines"), "staff", "raw_text") == [("Di", "$5")]
+
+
+def test_reupload_changes_equal_brute_force(spark, folder):
+    versions, expected = defaultdict(list), []
+    for file in uploads_in_order(folder, "checkout_files"):
+        reason, rows = brute_force.csv_checkouts(file["file_body"])
+        versions[file["file_path"]].append((file["file_id"], bool(reason), Counter(rows)))
+    for path, uploads in versions.items():
+        for (old_id, _, old), (new_id, rejected, new) in pairwise(uploads):
+            sizes = [rows.total() for rows in (old & new, new - old, old - new)]
+            affected = {row[0] for row in (new - old) + (old - new)}
+            expected.append((new_id, path, old_id, rejected, *sizes, len(affected)))
+    assert_same_rows(queries.reupload_changes(spark, folder).collect(), expected)
+
+
+def test_a_rejected_reupload_wipes_its_file(spark, land):
+    bodies = ["TransactionBy\nAda\nAda\nBo", 'Note,TransactionBy\nx,"Ada"\ny,Cy', "Cashier\nAda"]
+    files = [upload(number, body, "a.csv") for number, body in enumerate(bodies)]
+    assert tuples(queries.reupload_changes(spark, land(checkout_files=files))) == [
+        (1, "a.csv", 0, False, 1, 1, 2, 3),
+        (2, "a.csv", 1, True, 0, 0, 2, 2),
+    ]

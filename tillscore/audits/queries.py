@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscore.audits import cells, coverage, credit, durations, names
+from tillscore.audits import cells, coverage, credit, durations, names, reuploads
 from tillscore.sources.landed import LandedTables
 from tillscore.storage.publication import Dataset, publish
 from tillscore.storage.workspace import scratch_path
@@ -74,3 +74,8 @@ def duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far impossible and left-open checkouts distort each person's mean time."""
     tables = LandedTables(spark, data_dir)
     return durations.outlying_durations(tables.checkouts, tables.former_staff)
+
+
+def reupload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each re-uploaded transaction export changed, to catch those that shrink or wipe one."""
+    return reuploads.compare_reuploads(LandedTables(spark, data_dir).raw("checkout_files"))

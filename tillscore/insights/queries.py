@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscore.insights import coaching, pace, sketches, stores, what_if
+from tillscore.insights import coaching, pace, signup_cost, sketches, stores, what_if
 from tillscore.operators.dayparts import PEAK
 from tillscore.plans.scorecards import (
     OVERALL_ONLY,
@@ -57,6 +57,11 @@ def peak_slowdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return pace.peak_against_off_peak(tables.checkouts, tables.former_staff)
 
 
+def signup_time_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seconds that a sign-up adds to a checkout, and each person's mean time without them."""
+    return signup_cost.time_net_of_signups(*LandedTables(spark, data_dir).exports)
+
+
 def rolling_week_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's speed and tier over the trailing seven days, for every day they worked."""
     tables = LandedTables(spark, data_dir)

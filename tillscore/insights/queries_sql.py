@@ -225,3 +225,27 @@ SELECT target_seconds, min_txns, p25, p75,
        count(*) FILTER (per_100 < p25 - 1e-9) AS low_staff
 FROM cuts LEFT JOIN rated USING (target_seconds, min_txns) GROUP BY ALL
 """
+
+SIGNUP_TIME_COST_SQL = f"""
+WITH used AS (
+  SELECT staff, seconds, EXISTS (
+    FROM ({CLEAN_FEE_LINES_SQL}) fees
+    WHERE is_programme AND fees.store_id = sales.store_id AND fees.receipt_id = sales.receipt_id
+  ) AS signed_up
+  FROM ({COUNTED_CHECKOUTS_SQL}) sales WHERE receipt_id IS NOT NULL AND seconds BETWEEN 1 AND 1800
+), people AS (
+  SELECT staff, count(*) FILTER (signed_up) AS signup_txns,
+         count(*) FILTER (NOT signed_up) AS other_txns,
+         avg(seconds) FILTER (signed_up) AS signup_avg_seconds,
+         avg(seconds) FILTER (NOT signed_up) AS other_avg_seconds, sum(seconds) AS total,
+         signup_txns * other_txns / count(*) AS weight
+  FROM used GROUP BY staff
+), costed AS (
+  SELECT *, coalesce(sum(weight * (signup_avg_seconds - other_avg_seconds)) OVER ()
+                     / nullif(sum(weight) OVER (), 0), 0) AS cost_seconds
+  FROM people
+)
+SELECT * EXCLUDE (total, weight),
+       (total - cost_seconds * signup_txns) / (signup_txns + other_txns) AS net_avg_seconds
+FROM costed
+"""

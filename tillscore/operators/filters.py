@@ -95,10 +95,15 @@ def where_known(rows: DataFrame, column: str) -> DataFrame:
     return _where_parsed(rows, column, F.col(column).isNotNull())
 
 
-def plausibly_timed(checkouts: DataFrame) -> DataFrame:
-    """The checkouts with a known end and a duration that a person could have taken."""
+def plausibly_long(checkouts: DataFrame) -> DataFrame:
+    """The checkouts with a duration that a person could have taken."""
     plausible = F.col("seconds").between(SHORTEST_PLAUSIBLE_SECONDS, LONGEST_PLAUSIBLE_SECONDS)
-    return where_known(_where_parsed(checkouts, "seconds", plausible), "completed_at")
+    return _where_parsed(checkouts, "seconds", plausible)
+
+
+def plausibly_timed(checkouts: DataFrame) -> DataFrame:
+    """The checkouts with a known end and a plausible duration."""
+    return where_known(plausibly_long(checkouts), "completed_at")
 
 
 def _where_parsed(rows: DataFrame, column: str, condition: Column) -> DataFrame:
