@@ -65,5 +65,9 @@ def fetch_rows(rows: DataFrame, id_col: str, plan: DataFrame) -> DataFrame:
 
     Whole rows are shuffled at most once, by a key that cannot be hot.
     """
-    joined = keyed_rows(rows, id_col).dropDuplicates(["key"]).join(plan, "key")
+    # The join is on the key as text. Spark would cast a struct to match the plan's nullability,
+    # forget how the rows are partitioned, and shuffle them a second time.
+    as_text = {"key": F.col("key").cast("string")}
+    unique = keyed_rows(rows, id_col).withColumns(as_text).dropDuplicates(["key"])
+    joined = unique.join(plan.withColumns(as_text), "key")
     return unpacked(joined, rows, other_columns(plan, ["key"]))
