@@ -6,11 +6,10 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tillscore.llm import queries
-from tillscore.llm.pieces import decode_pieces, encode_pieces, piece_scores
+from tillscore.llm.pieces import decode_pieces, encode_pieces, viterbi_for
 from tillscore.llm.viterbi import StreamingViterbi
-from tillscore.llm.vocabulary import text_pieces
 
 
 def best_score(text, scores, unknown):
@@ -57,7 +56,7 @@ def test_streaming_finds_a_best_split(scores, text):
 
 def test_ids_are_committed_as_the_text_goes_by(piece_model):
     model = sentencepiece.SentencePieceProcessor(model_file=str(piece_model))
-    viterbi = StreamingViterbi(text_pieces(model), piece_scores(model))
+    viterbi = viterbi_for(model)
     commits = viterbi.best_path(prose("unspaced", 5000).replace(" ", ""))
     assert max(sum(step[0] for step in steps) for steps in commits) <= 4 * viterbi.window
 
@@ -85,22 +84,24 @@ def test_a_unigram_model_gives_the_ids_of_its_library(spark, tmp_path, spans_wor
         assert library.decode(row.ids) == row.text
 
 
-def test_query_gives_best_splits_that_the_library_decodes(
-    spark, data_dir, sample_documents, piece_model
-):
+def test_query_gives_the_ids_of_the_library(spark, data_dir, sample_documents, piece_model):
     library = sentencepiece.SentencePieceProcessor(model_file=str(piece_model))
     rows = queries.piece_ids(spark, data_dir).collect()
     assert len(rows) == len(sample_documents)
     for row in rows:
-        assert library.decode(row.ids) == sample_documents[row.doc_id]["text"]
+        assert row.ids == library.encode(sample_documents[row.doc_id]["text"])
         assert row.round_trip and row.n_tokens == len(row.ids)
 
-    by_id = piece_scores(library)
-    scores = {piece: by_id[piece_id] for piece_id, piece in text_pieces(library).items()}
-    for row in rows[:20]:
-        text = sample_documents[row.doc_id]["text"]
-        found = sum(by_id.get(piece_id, -99) for piece_id in row.ids)
-        assert found == pytest.approx(best_score(" " + text, scores, -99))
+
+def test_a_bpe_model_gives_the_ids_of_its_library_on_any_pieces(spark, piece_model):
+    library, draw = sentencepiece.SentencePieceProcessor(model_file=str(piece_model)), random.Random(5)
+    pieces = [piece.replace("▁", " ") for piece in library.id_to_piece(list(range(259, 32000)))]
+    texts = ["".join(draw.choices(pieces, k=200)) for _ in range(100)]
+    texts += [text.replace(" ", "") for text in texts[:20]]
+    texts += [f"x{mark * length}y" for mark in " =-.*a\r" for length in range(70)]
+    texts += [text for text in ODD_TEXTS if text and "▁" not in text]
+    for row in encode_pieces(documents(spark, texts).coalesce(2), piece_model).collect():
+        assert row.ids == library.encode(row.text), row.text
 
 
 def test_awkward_and_empty_tables_come_back_exactly(awkward, no_documents, piece_model):

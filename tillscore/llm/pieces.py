@@ -1,18 +1,19 @@
 """SentencePiece encoding by streaming Viterbi, and decoding back to exactly the same text.
 
-A unigram model's scores are log probabilities, and the ids are those of the SentencePiece library.
-A BPE model's scores are merge ranks, which cannot be added up, so Zipf's law turns them into log
-probabilities. The ids are then valid for the model and its library decodes them to the same text,
-but a word may be split differently than by replaying the merges.
+Both kinds of model give the ids of the SentencePiece library. For a unigram model the search adds up
+log probabilities. A BPE model has merge ranks instead, which cannot be added up. But a sequence of
+pieces is what merging gives exactly if every two neighbours in it are what merging gives for their
+own text, because the first merge across a boundary would happen there too. So the same search runs
+with all other neighbours forbidden, which leaves one path to each boundary.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,12 +27,10 @@ from tillscore.llm.columns import column
 from tillscore.llm.viterbi import StreamingViterbi
 from tillscore.llm.vocabulary import SPACE_MARK, byte_pieces, is_lossless, load_pieces, text_pieces
 
-_WORDS = re.compile(r" *[^ ]+| +")
 _WORD_END = re.compile(r"(?<=[^ ]) |\Z")
 _STRETCH_CHARS = 2**16
-_REMEMBERED_WORDS = 2**19
+_REMEMBERED = 2**19
 _REMEMBERED_WORD_CHARS = 32
-_ZIPF_OFFSET = 10
 
 
 def encode_pieces(
@@ -41,7 +40,8 @@ def encode_pieces(
 
     With `verify`, the ids are decoded again and `round_trip` says whether that gave the text.
     Characters outside the vocabulary become byte pieces. So does U+2581, which the library would
-    turn into a space. The model must have byte fallback and must not normalise.
+    turn into a space. The model must have byte fallback and must not normalise. User-defined
+    symbols get no special treatment.
 
     Every input row gives one output row, also if it is repeated or has nulls. Null and empty texts
     have no ids. Of equally good splits, the one with the longer last piece wins. Input columns with
@@ -72,16 +72,14 @@ def decode_pieces(
     return rows.withColumn(text_col, udf(column(ids_col)))
 
 
-def piece_scores(model) -> dict[int, float]:
-    """The log probability of each ordinary piece, up to a constant for BPE models."""
-    scores = {piece_id: model.get_score(piece_id) for piece_id in text_pieces(model)}
-    if not all(score.is_integer() for score in scores.values()):
-        return scores
-    ranked = sorted(scores, key=scores.get, reverse=True)
-    total = math.log(1 + len(ranked) / _ZIPF_OFFSET)
-    return {
-        piece_id: -math.log(rank * total) for rank, piece_id in enumerate(ranked, _ZIPF_OFFSET)
-    }
+def viterbi_for(model) -> StreamingViterbi:
+    """The search that splits texts as a loaded SentencePiece model does."""
+    pieces = text_pieces(model)
+    scores = dict(zip(pieces, model.get_score(list(pieces))))
+    are_ranks = all(score.is_integer() for score in scores.values())
+    if not are_ranks:
+        return StreamingViterbi(pieces, scores)
+    return StreamingViterbi(pieces, dict.fromkeys(pieces, 0.0), _MergeNeighbours(pieces, scores))
 
 
 def _read_model(path: str | Path) -> bytes:
@@ -95,12 +93,56 @@ def _text_prefix(model) -> str:
     return " " if model.normalize("a").startswith(SPACE_MARK) else ""
 
 
+def _word_pattern(pieces: Iterable[str]) -> re.Pattern | None:
+    """Runs of text that no piece reaches out of, so that all paths meet at the end of each.
+
+    Characters belong together if a chain of pieces joins them. There is no such pattern if a piece
+    has a space after another character.
+    """
+    joined = {pair for piece in pieces for pair in pairwise(piece.lstrip(" "))}
+    if any(" " in pair for pair in joined):
+        return None
+    kin: dict[str, frozenset[str]] = {}
+    for pair in joined:
+        if pair[0] not in kin.get(pair[1], ()):
+            family = frozenset(pair).union(*(kin.get(character, ()) for character in pair))
+            kin |= dict.fromkeys(family, family)
+    families = sorted(set(kin.values()), key=len, reverse=True)
+    runs = "".join(f"[{re.escape(''.join(sorted(family)))}]+|" for family in families)
+    return re.compile(f" *+(?:{runs}[^ ])| +")
+
+
+class _MergeNeighbours(dict):
+    """Whether merging the text of two pieces gives those two. None stands for no piece before."""
+
+    def __init__(self, pieces: Mapping[int, str], scores: Mapping[int, float]):
+        super().__init__()
+        self._pieces = pieces
+        self._ranks = {pieces[piece_id]: -score for piece_id, score in scores.items()}
+
+    def __missing__(self, ids: tuple[int | None, int]) -> bool:
+        neighbours = [self._pieces[piece_id] for piece_id in ids if piece_id is not None]
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        return self.setdefault(ids, self._merged("".join(neighbours)) == neighbours)
+
+    def _merged(self, text: str) -> list[str]:
+        parts, ranks = list(text), self._ranks
+        while True:
+            pairs = enumerate(map(str.__add__, parts, parts[1:]))
+            merges = [(ranks[pair], at, pair) for at, pair in pairs if pair in ranks]
+            if not merges:
+                return parts
+            _, at, pair = min(merges)
+            parts[at : at + 2] = [pair]
+
+
 class _WordIds(dict):
     """The packed ids of a stretch of text, remembered for a bounded number of short words."""
 
     def __init__(self, model):
         super().__init__()
-        self._viterbi = StreamingViterbi(text_pieces(model), piece_scores(model))
+        self._viterbi = viterbi_for(model)
         self._bytes = byte_pieces(model)
 
     def __missing__(self, word: str) -> bytes:
@@ -114,7 +156,7 @@ class _WordIds(dict):
                 position += length
         packed = ids.tobytes()
         if len(word) <= _REMEMBERED_WORD_CHARS:
-            if len(self) >= _REMEMBERED_WORDS:
+            if len(self) >= _REMEMBERED:
                 self.clear()
             self[word] = packed
         return packed
@@ -126,8 +168,7 @@ class _BatchEncoder:
         self._prefix = _text_prefix(model)
         self._word_ids = _WordIds(model)
         self._decode = _Decoder(model) if verify else None
-        # If no piece reaches from one word into the next, all paths meet at the end of each word.
-        self._by_word = not any(" " in piece.lstrip(" ") for piece in text_pieces(model).values())
+        self._words = _word_pattern(text_pieces(model).values())
 
     def __call__(self, texts: pa.Array) -> list:
         packed = [b"".join(self._encode(text)) for text in texts.to_pylist()]
@@ -139,13 +180,13 @@ class _BatchEncoder:
 
     def _encode(self, text: str) -> Iterator[bytes]:
         text = text and self._prefix + text
-        if not self._by_word:
+        if self._words is None:
             yield self._word_ids[text]
             return
         start = 0
         while start < len(text):
             stop = _WORD_END.search(text, start + _STRETCH_CHARS).start()
-            yield b"".join(map(self._word_ids.__getitem__, _WORDS.findall(text, start, stop)))
+            yield b"".join(map(self._word_ids.__getitem__, self._words.findall(text, start, stop)))
             start = stop
 
 

@@ -20,10 +20,19 @@ class StreamingViterbi:
     A new piece can only start at one of the last `window` boundaries, where `window` is the length
     of the longest piece. So only their scores are kept. Once the best paths to all of them pass
     through one boundary, no later text can change what lies before it, and that part is committed.
+
+    `may_follow` can forbid a piece after the last piece of a path, by the ids of the two. It must
+    leave a single way to each boundary, since the first that it allows is taken.
     """
 
-    def __init__(self, pieces: Mapping[int, str], scores: Mapping[int, float]):
+    def __init__(
+        self,
+        pieces: Mapping[int, str],
+        scores: Mapping[int, float],
+        may_follow: Mapping[tuple[int | None, int], bool] | None = None,
+    ):
         self.window = max(map(len, pieces.values()))
+        self._may_follow = may_follow
         self._unknown: Step = (1, min(scores.values()) - _UNKNOWN_PENALTY, None)
         self._pieces = ahocorasick.Automaton()
         for piece_id, piece in pieces.items():
@@ -32,11 +41,14 @@ class StreamingViterbi:
 
     def best_path(self, text: str) -> Iterator[list[Step]]:
         """The steps of the best split, a list per commit. A tie goes to the longer last piece."""
-        unknown = self._unknown
-        scores = deque([0.0], maxlen=self.window + 1)
+        unknown, may_follow = self._unknown, self._may_follow
+        # The score and the last piece of the best path to each boundary in the window.
+        best = deque([(0.0, None)], maxlen=self.window + 1)
         pending: list[Step] = []
-        reached, next_try = 0, 2 * self.window
+        score, reached, decided, next_try = 0.0, 0, None, 2 * self.window
         for last, step in self._pieces.iter(text):
+            if last == decided:
+                continue
             while reached <= last:
                 if len(pending) >= next_try:
                     settled = self._meeting_point(pending)
@@ -44,12 +56,21 @@ class StreamingViterbi:
                     del pending[:settled]
                     # Waiting longer while paths stay apart keeps the search linear.
                     next_try = 2 * max(self.window, len(pending))
-                scores.append(scores[-1] + unknown[1])
+                score += unknown[1]
+                best.append((score, None))
                 pending.append(unknown)
                 reached += 1
-            score = scores[-1 - step[0]] + step[1]
-            if score > scores[-1]:
-                scores[-1], pending[-1] = score, step
+            length, gain, piece_id = step
+            before, previous = best[-1 - length]
+            if may_follow is None:
+                if before + gain <= score:
+                    continue
+            elif may_follow[previous, piece_id]:
+                decided = last
+            else:
+                continue
+            score = before + gain
+            best[-1], pending[-1] = (score, piece_id), step
         pending += [unknown] * (len(text) - reached)
         yield _trace(pending, len(pending))
 
