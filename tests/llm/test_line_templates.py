@@ -64,9 +64,9 @@ def test_copies_and_repeats_within_a_text_count_once(spark):
     assert cleaned(documents(spark, texts)) == texts
 
 
-def test_a_template_can_stay_in_its_first_document(spark):
-    texts = [f"Visitor number {n}" for n in range(5)]
-    assert cleaned(documents(spark, texts), keep_first=True) == [texts[0], "", "", "", ""]
+def test_a_template_can_stay_in_its_first_text_and_the_copies_of_that(spark):
+    texts = [f"Visitor number {n}" for n in (0, 1, 2, 3, 4, 0)]
+    assert cleaned(documents(spark, texts), keep_first=True) == [texts[0], *[""] * 4, texts[0]]
 
 
 def test_awkward_and_empty_tables(awkward, no_documents):

@@ -61,7 +61,8 @@ def drop_template_lines(
     """Remove the lines of recurring templates from each text; add `n_lines` and `n_dropped`.
 
     Lines end at line feeds, and those that stay keep their order and their white space. Blank lines
-    always stay. Equal texts count as one document, so copies alone do not erase a text.
+    always stay. Equal texts count as one document, so copies alone do not erase a text, and they
+    come out equal.
 
     Every input row gives one output row, also if it is repeated or has nulls. A null text stays
     null and has no lines; one that loses all its lines becomes empty. For `keep_first`, null ids
@@ -134,7 +135,7 @@ def _lines_to_drop(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = lookup(lines, _templates(lines), ["shape"], "inner")
     lines = materialise(lines.select("template", "document", "key", "line_no"), "templates")
 
-    first = F.min(F.struct(F.col("key.id").isNull(), "key"))["key"].alias("first")
+    first = F.min_by("document", F.struct(F.col("key.id").isNull(), "key")).alias("first")
     recurring = (
         lines.groupBy("template")
         .agg(F.count_distinct("document").alias("documents"), first)
@@ -142,7 +143,7 @@ def _lines_to_drop(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     dropped = lookup(lines, recurring, ["template"], "inner")
     if tree.keep_first:
-        dropped = dropped.where(F.col("key") != F.col("first"))
+        dropped = dropped.where(F.col("document") != F.col("first"))
     return dropped.groupBy("key").agg(F.collect_set("line_no").alias("dropped"))
 
 
