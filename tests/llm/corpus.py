@@ -71,4 +71,5 @@ def awkward_documents(spark):
 
 
 def runs_python(frame):
-    return bool(re.search("Python|Pandas|Arrow", frame._jdf.queryExecution().sparkPlan().toString()))
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    return bool(re.search("Python|Pandas|Arrow", plan))

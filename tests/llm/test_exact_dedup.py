@@ -27,7 +27,8 @@ def test_query_matches_its_sql(spark, data_dir):
     ids=["one salted digest", "colliding digests"],
 )
 def test_groups_depend_on_the_full_text_alone(spark, match):
-    texts = ["Hot", "hOT"] * 150 + ["hut", "É", "é", "éA", "éa", "a b", "a  b", "xy", "XY", None, ""]
+    texts = ["Hot", "hOT"] * 150
+    texts += ["hut", "É", "é", "éA", "éa", "a b", "a  b", "xy", "XY", None, ""]
     equal = [[n for n, b in enumerate(texts) if lower_ascii(a) == lower_ascii(b)] for a in texts]
     expected = [(n, max(group), len(group), n == max(group)) for n, group in enumerate(equal)]
     docs = documents(spark, texts)
@@ -37,7 +38,8 @@ def test_groups_depend_on_the_full_text_alone(spark, match):
 
 
 def test_awkward_and_empty_tables(awkward, no_documents):
-    digests = Counter(sha256(lower_ascii(row.text).encode()).hexdigest() for row in awkward.collect())
+    texts = [lower_ascii(row.text) for row in awkward.collect()]
+    digests = Counter(sha256(text.encode()).hexdigest() for text in texts)
     rows = exact_duplicate_groups(awkward).collect()
     assert Counter(row.digest for row in rows) == digests
     assert all(row.group_size == digests[row.digest] for row in rows)

@@ -35,7 +35,8 @@ def without_templates(texts):
 
 
 def cleaned(docs, **settings):
-    return [row.text for row in sorted(drop_template_lines(docs, TemplateTree(**settings)).collect())]
+    rows = drop_template_lines(docs, TemplateTree(**settings)).collect()
+    return [row.text for row in sorted(rows)]
 
 
 def test_query_equals_a_plain_parse(spark, data_dir, sample_documents):

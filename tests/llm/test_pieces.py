@@ -94,7 +94,8 @@ def test_query_gives_the_ids_of_the_library(spark, data_dir, sample_documents, p
 
 
 def test_a_bpe_model_gives_the_ids_of_its_library_on_any_pieces(spark, piece_model):
-    library, draw = sentencepiece.SentencePieceProcessor(model_file=str(piece_model)), random.Random(5)
+    library = sentencepiece.SentencePieceProcessor(model_file=str(piece_model))
+    draw = random.Random(5)
     pieces = [piece.replace("▁", " ") for piece in library.id_to_piece(list(range(259, 32000)))]
     texts = ["".join(draw.choices(pieces, k=200)) for _ in range(100)]
     texts += [text.replace(" ", "") for text in texts[:20]]

@@ -74,7 +74,8 @@ def test_ablations_equal_switching_each_rule(ledger):
     found = {row.rule: row for row in quality.ablations(ledger).collect()}
     for rule in quality.RULES:
         bit = 1 << rule.bit
-        moved = [r for r in rows if bool(r.failed_rules & mask) != bool(r.failed_rules & (mask ^ bit))]
+        switched = mask ^ bit
+        moved = [r for r in rows if bool(r.failed_rules & mask) != bool(r.failed_rules & switched)]
         failing = sum(bool(row.failed_rules & bit) for row in rows)
         expected = (bool(mask & bit), failing, len(moved), sum(row.n_words for row in moved))
         assert found[rule.name][1:5] == expected

@@ -34,7 +34,8 @@ def test_every_shard_matches_the_mixture_however_rows_are_partitioned(spark):
     docs = documents(spark, [""] * len(sources), source=sources)
     rows = sorted(assign_shards(docs, 10).collect())
     found = Counter((row.shard, row.source) for row in rows)
-    assert all(abs(found[n, name] - size / 10) < 2 for n in range(10) for name, size in sizes.items())
+    for source, size in sizes.items():
+        assert all(abs(found[shard, source] - size / 10) < 2 for shard in range(10))
 
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert sorted(assign_shards(docs.repartition(3), 10).collect()) == rows

@@ -2,7 +2,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents
 from tillscore.llm import queries
 from tillscore.llm.batches import bounded_runs
 from tillscore.llm.token_counts import count_tokens

@@ -49,16 +49,18 @@ def test_query_reads_back_every_page(spark, data_dir):
 def test_copies_become_revisits_and_are_restored(spark, tmp_path, min_bytes):
     texts = [DISGUISED, "abc", None, "abc", "", *["<p>hot</p>", DISGUISED] * 20]
     pages = [(n, f"http://example.com/{n}", html) for n, html in enumerate(texts)]
-    records = archive(spark, tmp_path / "a", pages[::-1], min_bytes=min_bytes, records_per_archive=9)
+    folder = tmp_path / "archives"
+    records = archive(spark, folder, pages[::-1], min_bytes=min_bytes, records_per_archive=9)
 
     payloads = [(html or "").encode() for html in texts]
-    for row, payload in zip(sorted(warc.resolve_revisits(records).collect()), payloads, strict=True):
+    index = sorted(warc.resolve_revisits(records).collect())
+    for row, payload in zip(index, payloads, strict=True):
         first = payloads.index(payload) if len(payload) >= min_bytes else row.page_id
         kind = ("response", None) if first == row.page_id else ("revisit", first)
         assert row[1:5] == (len(payload), digest(payload.decode()), *kind)
     assert [row.payload for row in sorted(warc.restore_captures(records).collect())] == payloads
 
-    written = list(members(tmp_path / "a"))
+    written = list(members(folder))
     assert len(written) == len(pages) and sum(b"<p>hot</p>" in one for one in written) == 1
     assert all(one.startswith(b"WARC/1.1\r\n") and one.endswith(b"\r\n\r\n") for one in written)
     assert len({row.headers["warc-record-id"] for row in records.collect()}) == len(pages)
@@ -97,7 +99,8 @@ def test_awkward_and_empty_tables(spark, tmp_path, awkward):
     warc.write_archives(captures, f"{tmp_path}/odd")
     rows = warc.resolve_revisits(read_records(spark, f"{tmp_path}/odd")).collect()
     expected = {(row.doc_id, digest(row.text)) for row in awkward.collect()}
-    assert sorted(((r.page_id, r.payload_digest) for r in rows), key=str) == sorted(expected, key=str)
-    assert {(r.page_id, r.refers_to) for r in rows if r.record_type == "revisit"} == {(1, 0), (None, 0)}
+    assert {(r.page_id, r.payload_digest) for r in rows} == expected and len(rows) == len(expected)
+    revisits = {row.page_id: row.refers_to for row in rows if row.record_type == "revisit"}
+    assert revisits == {1: 0, None: 0}
     assert {r.url for r in rows} == {"about:blank", "http://example.com/a%20b%0D%0AWARC-Type:%20x"}
     assert warc.resolve_revisits(archive(spark, tmp_path / "empty", [])).count() == 0

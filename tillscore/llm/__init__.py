@@ -1 +1 @@
-"""Preparing text corpora for training language models. Nothing else in the library depends on it."""
+"""Preparing text corpora for training language models. No other package depends on this one."""

@@ -73,9 +73,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the text and label of rows that have a label and a letter; ignore the others.
 
-    The sample is bounded: a hash of the text draws about `texts_per_language` rows of each language,
-    or all if there are no more, and copies of a text count once. The model has a fixed size for up
-    to `MAX_LANGUAGES` languages. Without a usable row it knows none.
+    The sample is bounded: a hash of the text draws about `texts_per_language` rows of each
+    language, or all if there are no more, and copies of a text count once. The model has a fixed
+    size for up to `MAX_LANGUAGES` languages. Without a usable row it knows none.
     """
     sample = materialise(_sample(docs, texts_per_language, text_col, lang_col), "labelled")
     counted = sample.groupBy("lang").applyInArrow(_profile, "lang string, profile binary")
@@ -113,7 +113,8 @@ def make_codewords(languages: int) -> np.ndarray:
         splits = np.arange(1, 2 ** max(languages - 1, 0))
         return 2 * (splits >> np.arange(languages)[:, None] & 1) - 1
     random = np.random.default_rng(0)
-    halves = np.tile(np.arange(languages)[:, None] % 2 * 2 - 1, math.ceil(10 * math.log2(languages)))
+    bits = math.ceil(10 * math.log2(languages))
+    halves = np.tile(np.arange(languages)[:, None] % 2 * 2 - 1, bits)
     codes = (random.permuted(halves, axis=0) for _ in range(200))
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
 

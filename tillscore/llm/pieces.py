@@ -1,10 +1,10 @@
 """SentencePiece encoding by streaming Viterbi, and decoding back to exactly the same text.
 
-Both kinds of model give the ids of the SentencePiece library. For a unigram model the search adds up
-log probabilities. A BPE model has merge ranks instead, which cannot be added up. But a sequence of
-pieces is what merging gives exactly if every two neighbours in it are what merging gives for their
-own text, because the first merge across a boundary would happen there too. So the same search runs
-with all other neighbours forbidden, which leaves one path to each boundary.
+Both kinds of model give the ids of the SentencePiece library. For a unigram model the search adds
+up log probabilities. A BPE model has merge ranks instead, which cannot be added up. But a sequence
+of pieces is what merging gives exactly if every two neighbours in it are what merging gives for
+their own text, because the first merge across a boundary would happen there too. So the same search
+runs with all other neighbours forbidden, which leaves one path to each boundary.
 """
 
 from __future__ import annotations

@@ -78,10 +78,10 @@ def write_archives(
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """An index of the responses and revisits among `read_records`, without their payloads.
 
-    Each has its `page_id`, `url`, `record_type`, and the `payload_bytes` and `payload_digest` of the
-    full payload; a response's digest is computed from its bytes. A revisit `refers_to` the page id
-    of the response that it names, or else of the first one with its digest. If there is none, it is
-    not `resolved`, and its size and `refers_to` are null.
+    Each has its `page_id`, `url`, `record_type`, and the `payload_bytes` and `payload_digest` of
+    the full payload; a response's digest is computed from its bytes. A revisit `refers_to` the page
+    id of the response that it names, or else of the first one with its digest. If there is none, it
+    is not `resolved`, and its size and `refers_to` are null.
     """
     headers = materialise(_typed(records).drop("http_headers", "payload"), "headers")
     is_revisit = F.col("record_type") == "revisit"

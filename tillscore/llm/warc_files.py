@@ -52,8 +52,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the .warc and .warc.gz files at a path, in `RECORD_SCHEMA`.
 
     Header names are lower-cased. A block that holds an HTTP message is split into `http_headers`
-    and `payload`; any other is all payload. A task holds one compressed archive at a time. A damaged
-    archive fails the job with its name.
+    and `payload`; any other is all payload. A task holds one compressed archive at a time. A
+    damaged archive fails the job with its name.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
