@@ -1,8 +1,8 @@
 """From raw documents to a mixed and tokenised training corpus.
 
-Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last
-return the columns they were given: doc_id, text, lang, source, n_chars and any others. An empty
-table passes through every stage as an empty table.
+Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
+last return the columns they were given: doc_id, text, lang, source, n_chars and any others. An
+empty table passes through every stage as an empty table.
 """
 
 from __future__ import annotations
