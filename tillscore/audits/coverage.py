@@ -10,7 +10,7 @@ from tillscore.operators.filters import where_known, with_dropping_rule
 from tillscore.operators.former_staff import mark_former_staff
 from tillscore.operators.joins import lookup
 from tillscore.operators.sequences import group_by_run
-from tillscore.operators.tuning import spread
+from tillscore.operators.tuning import shuffle_tasks, spread
 from tillscore.settings import DEFAULTS, ReportSettings
 from tillscore.storage.workspace import materialise
 
@@ -78,11 +78,16 @@ def overlapping_fee_exports(fee_lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines")),
         "export-sets",
     )
-    members = holders.select("*", F.posexplode("files").alias("place", "file_a"))
-    later = F.slice("files", F.col("place") + 2, F.size("files")).alias("later")
+    members = holders.select("*", F.explode("files").alias("file_a"))
+    # A large set is shared among the tasks before anything grows with the square of its size.
+    tasks, last = F.lit(shuffle_tasks(holders)), F.size("files") - 1
+    shares = holders.withColumn("share", F.explode(F.sequence(F.lit(0), F.least(last, tasks - 1))))
+    later = F.slice("files", F.col("place") + 2, F.size("files"))
     pairs = (
-        spread(members.select("store_id", "file_a", "lines", later), "store_id", "file_a")
-        .select("store_id", "file_a", "lines", F.explode("later").alias("file_b"))
+        spread(shares, "files", "share")
+        .withColumn("place", F.explode(F.sequence("share", last, tasks)))
+        .withColumn("file_a", F.get("files", "place"))
+        .select("store_id", "file_a", "lines", F.explode(later).alias("file_b"))
         .groupBy("store_id", "file_a", "file_b")
         .agg(F.sum("lines").alias("shared_lines"))
     )
