@@ -187,7 +187,7 @@ def test_pages_show_whole_sheets_across_page_breaks(spark, data_dir, tmp_path):
     }
     assert [row[:2] for row in published] == [(name, n) for name in sheets for n in (1, 2)]
     for row in published:
-        page, lines = Page(row.page), sheets[row.report][row.page_no * 100 - 100 : row.page_no * 100]
+        page, lines = Page(row.page), sheets[row.report][(row.page_no - 1) * 100 :][:100]
         assert row[2:5] == (len(lines), lines[0].staff, lines[-1].staff)
         shown = [[*map(str, line[1:10]), *line[12:]] for line in lines]
         assert [cells[:-1] for cells in page.rows[1:]] == shown
@@ -202,7 +202,8 @@ def test_no_page_keeps_earlier_rows_and_other_files_stay(spark, land, tmp_path):
         settings = ReportSettings(peak_hours=(7, 8), min_txns=12, rows_per_page=2)
         return queries.publish_report_pages(spark, land(checkouts=rows), str(tmp_path), settings)
 
-    first = publish([checkout(f"Earlier {n}", at="2024-03-05 08:00:00") for n in range(3)]).collect()
+    earlier = [checkout(f"Earlier {n}", at="2024-03-05 08:00:00") for n in range(3)]
+    first = publish(earlier).collect()
     assert len(first) == 4 and all("at least 12 checkouts" in row.page for row in first)
     assert sum("7, 8." in row.page for row in first) == 2
     (tmp_path / "pages/notes.html").write_text("mine")
@@ -215,7 +216,8 @@ def test_no_page_keeps_earlier_rows_and_other_files_stay(spark, land, tmp_path):
 def test_a_large_store_is_divided_into_pages(spark, land):
     rows = [checkout(f"Name {n}") for n in range(5)] + [checkout(store_id=2)]
     reports = queries.store_reports(spark, land(checkouts=rows))
-    assert [row[:5] for row in tuples(pages.store_pages(reports, ReportSettings(rows_per_page=3)))] == [
+    paged = pages.store_pages(reports, ReportSettings(rows_per_page=3))
+    assert [row[:5] for row in tuples(paged)] == [
         (1, "overall", 1, 3, "Name 0"),
         (1, "overall", 2, 2, "Name 3"),
         (2, "overall", 1, 1, "Ada Lane"),
@@ -239,7 +241,8 @@ def test_workbooks_hold_each_store_s_reports_until_they_are_replaced(spark, land
             assert Workbook(book.workbook).has_sheet(name) == bool(expected)
             assert not expected or sheet(book.workbook, name)[1:] == expected
 
-    assert queries.store_report_workbooks(spark, land(checkouts=rows[:1]), str(tmp_path)).count() == 1
+    one_store = land(checkouts=rows[:1])
+    assert queries.store_report_workbooks(spark, one_store, str(tmp_path)).count() == 1
     assert len(sheet((tmp_path / "workbooks/store-2.xlsx").read_bytes(), "Overall")) == 1
 
 

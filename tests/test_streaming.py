@@ -159,7 +159,7 @@ def test_a_signup_matches_up_to_an_hour_away_in_another_week(inbox):
         assert [str(at) for (at,) in tuples(inbox.matches(), "fee_at")] == times[1:]
 
 
-def test_a_refresh_publishes_all_that_a_full_run_does(spark, inbox, data_dir, monkeypatch, tmp_path):
+def test_a_refresh_publishes_all_that_a_run_does(spark, inbox, data_dir, monkeypatch, tmp_path):
     files = {table: read_table(data_dir, table)[::-1] for table in PARSERS}
     inbox.deliver(**{table: rows[0::2] for table, rows in files.items()}).refresh()
     inbox.deliver(**{table: rows[1::2] for table, rows in files.items()})

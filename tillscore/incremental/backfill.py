@@ -27,8 +27,8 @@ def unapplied_rows(rows: DataFrame, table: Backfilled) -> DataFrame:
     """The landed rows that the table does not hold yet.
 
     A batch's label records its last arrival time and how many rows had arrived by then. Normally
-    what is new is what arrived later. If the count no longer holds, rows were landed with an earlier
-    time, and since rows have no key to find them by, the table starts over.
+    what is new is what arrived later. If the count no longer holds, rows were landed with an
+    earlier time, and since rows have no key to find them by, the table starts over.
     """
     mark, applied = _progress(table)
     if applied and rows.where(F.col("arrived_at") <= mark).count() != applied:

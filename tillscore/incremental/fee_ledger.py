@@ -25,8 +25,8 @@ class FeeLedger:
     cost as much as the ledger is large. New entries are written beside it instead, and win over
     older ones when it is read. Every `merge_every` batches they are merged into it.
 
-    Lines without a receipt are set aside in a partition of the same table, so that one commit covers
-    both and a stop between them cannot double either.
+    Lines without a receipt are set aside in a partition of the same table, so that one commit
+    covers both and a stop between them cannot double either.
     """
 
     def __init__(self, spark: SparkSession, path: str, merge_every: int = 8):

@@ -29,8 +29,8 @@ class TierHistory:
     """Periods during which a person's tier, over all checkouts that had arrived, stayed the same.
 
     More rows can still arrive on a person's latest date and undo a change of tier on it. So the
-    current period, and one that ended on that date, stay open: they carry the running totals and are
-    rewritten by each batch. Earlier periods are written once and never read again by a merge.
+    current period, and one that ended on that date, stay open: they carry the running totals and
+    are rewritten by each batch. Earlier periods are written once and never read again by a merge.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: ReportSettings = DEFAULTS):
@@ -46,7 +46,7 @@ class TierHistory:
         days = speed_totals(checkouts, ["staff", as_of], self._settings)
         stored = self._table.read([True])
         so_far = stored.where(F.col("valid_to").isNull()).select("staff", "as_of", *TOTALS)
-        settled = stored.where(F.col("valid_from") < F.col("as_of")).select(*_PERIOD).drop("valid_to")
+        settled = stored.where(F.col("valid_from") < F.col("as_of")).select(*_PERIOD)
         tiers = self._daily_tiers(so_far, days).unionByName(settled, allowMissingColumns=True)
         self._table.replace(_periods(tiers), batch, partitions=[True])
 
@@ -87,10 +87,10 @@ class TierHistory:
 def _periods(tiers: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("staff").orderBy("valid_from")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    neighbours = {"before": F.lag("speed_tier").over(in_order), "latest": F.last("latest").over(whole)}
     is_open = F.col("valid_to").isNull() | (F.col("valid_to") == F.col("latest.as_of"))
     return (
-        tiers.withColumns(neighbours)
+        tiers.withColumn("before", F.lag("speed_tier").over(in_order))
+        .withColumn("latest", F.last("latest").over(whole))
         .where(~F.col("speed_tier").eqNullSafe(F.col("before")))
         .withColumn("valid_to", F.lead("valid_from").over(in_order))
         .select(*_PERIOD, "latest.*", is_open.alias("is_open"))

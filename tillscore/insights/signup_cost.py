@@ -22,8 +22,8 @@ def time_net_of_signups(
 ) -> DataFrame:
     """Each person's mean time with and without a sign-up, and with the cost of sign-ups taken off.
 
-    People are compared with themselves, so the cost is not inflated if slow people happen to recruit
-    well. Each difference is weighted by the inverse of its variance.
+    People are compared with themselves, so the cost is not inflated if slow people happen to
+    recruit well. Each difference is weighted by the inverse of its variance.
     """
     signups = materialise(signup_lines(fee_lines).select(*_RECEIPT).distinct(), "signups")
     timed = plausibly_long(apply_channel_rules(checkouts, settings).dropna(subset="receipt_id"))

@@ -111,8 +111,8 @@ def links_within_one_edit(texts: DataFrame, within: Sequence[str]) -> DataFrame:
 
     Texts that share all that comes before and after one character, or one gap, are mutually one
     edit apart. Each is linked to the least of them, which connects them without listing all pairs.
-    There cannot be more of them than there are characters. Only hashes are shuffled for each cut, so
-    the bytes grow in step with a text's length. The few links are then checked on the texts.
+    There cannot be more of them than there are characters. Only hashes are shuffled for each cut,
+    so the bytes grow in step with a text's length. The few links are then checked on the texts.
     """
     named = texts.withColumn("name", F.unhex(F.sha1("text")))
     # Even cuts are the gaps between characters, and odd cuts the characters.

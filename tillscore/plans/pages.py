@@ -27,7 +27,7 @@ _DOCUMENT = (
     f"<style>{_STYLE}</style></head><body><h1>%s</h1>%s</body></html>"
 )
 _BODY = "<p>%s</p><table><thead><tr>%s</tr></thead><tbody>%s</tbody></table><nav>%s</nav>"
-_NO_ROWS = (_DOCUMENT % ("Scorecard", "Scorecard", "<p>This page is empty at present.</p>")).encode()
+_NO_ROWS = (_DOCUMENT % ("Scorecard", "Scorecard", "<p>This page is now empty.</p>")).encode()
 _FILE_NAME = rf"({OVERALL}|{PEAK})-\d+\.html"
 
 CHAIN_PAGES = FixedFiles("pages", _FILE_NAME, _NO_ROWS)
@@ -143,8 +143,8 @@ def _table_row(wording: Mapping[str, str]) -> Column:
 
 def _cells(tag: str, *values: Column) -> Column:
     """A null value gets no cell."""
-    cells = (F.concat(F.lit(f"<{tag}>"), value.cast("string"), F.lit(f"</{tag}>")) for value in values)
-    return F.concat_ws("", *cells)
+    opening, closing = F.lit(f"<{tag}>"), F.lit(f"</{tag}>")
+    return F.concat_ws("", *(F.concat(opening, value.cast("string"), closing) for value in values))
 
 
 def _link(step: int, text: str) -> Column:

@@ -62,8 +62,8 @@ def publish_run(
 ) -> Publication:
     """Publish both scorecards, the thresholds, both one-sheets, their pages and the skipped files.
 
-    `sources` holds the `report_totals` of checkout_files, the lines of fee_workbooks and the entries
-    of exclusion_files. The pages follow once the datasets are committed.
+    `sources` holds the `report_totals` of checkout_files, the lines of fee_workbooks and the
+    entries of exclusion_files. The pages follow once the datasets are committed.
     """
     cards, sheets = score_for_display(*(sources[table].rows for table in inputs.PARSERS), settings)
     rejects = inputs.rejects_table({table: source.rejects for table, source in sources.items()})

@@ -49,8 +49,8 @@ def report_totals(
 ) -> DataFrame:
     """All that a report run needs to know of some checkouts, for any hours and any leavers.
 
-    Each checkout is in two rows: one per `hour_of_day` for the scorecards, and one per `day`, marked
-    `is_daily`, for recent progress.
+    Each checkout is in two rows: one per `hour_of_day` for the scorecards, and one per `day`,
+    marked `is_daily`, for recent progress.
     """
     is_daily = F.col("is_daily")
     both_ways = (

@@ -34,8 +34,8 @@ def publish_workbooks(
 ) -> DataFrame:
     """Write a workbook per store at a fixed path, and return each with its counts and thresholds.
 
-    A workbook is one file, so one task writes it. Spark sorts the rows, and the task holds only what
-    it has compressed so far.
+    A workbook is one file, so one task writes it. Spark sorts the rows, and the task holds only
+    what it has compressed so far.
     """
     peak_name = "Peak_3to7pm" if settings.peak_hours == DEFAULTS.peak_hours else "Peak"
     rows = store_reports.withColumns(

@@ -135,7 +135,7 @@ def mark_replaced(rows: DataFrame, uploads: DataFrame) -> DataFrame:
     listed = uploads.select("file_id", "file_path", "arrived_at")
     latest = F.max_by("file_id", F.struct("arrived_at", "file_id")).alias("file_id")
     replaced = listed.join(listed.groupBy("file_path").agg(latest), "file_id", "left_anti")
-    marks = materialise(replaced.select("file_id"), "replaced").withColumn("is_replaced", F.lit(True))
+    marks = materialise(replaced.select("file_id", F.lit(True).alias("is_replaced")), "replaced")
     return lookup(rows, marks, ["file_id"]).fillna({"is_replaced": False})
 
 

@@ -41,8 +41,8 @@ class FixedFiles:
             unused = self.read(spark, out_dir).select("path").join(in_use, "path", "left_anti")
             contents = contents.union(unused.withColumn("content", F.lit(self.vacated)))
         files.create_folder(spark, f"{out_dir}/{self.folder}")
-        written = contents.mapInArrow(partial(_write, files.qualified(spark, out_dir)), "path string")
-        written.write.format("noop").mode("append").save()
+        write = partial(_write, files.qualified(spark, out_dir))
+        contents.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
     def read(self, spark: SparkSession, out_dir: str) -> DataFrame:
         """The `path` and `content` of each of the job's files, vacated ones included."""

@@ -6,6 +6,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
+from string import ascii_uppercase
 from xml.sax.saxutils import escape, quoteattr
 
 MAX_ROWS = 1_048_576
@@ -46,7 +47,7 @@ def _rows(rows: Iterable[Row]) -> Iterator[str]:
     for number, row in enumerate(rows, 1):
         if number > MAX_ROWS or len(row) > 26:
             raise ValueError(f"a sheet can have {MAX_ROWS} rows, and here 26 columns")
-        cells = (_cell(f"{chr(ord('A') + place)}{number}", value) for place, value in enumerate(row))
+        cells = (_cell(f"{letter}{number}", value) for letter, value in zip(ascii_uppercase, row))
         yield f'<row r="{number}">{"".join(cells)}</row>'
 
 
