@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import csv_checkouts
 from tests.support import assert_same_rows, configured, read_table, tuples, upload
-from tillscore.sources import queries
+from tillscore.sources import large_csv, queries
 from tillscore.sources.checkout_csv import read_checkout_export, read_checkout_files
 from tillscore.sources.uploads import RejectedFile
+from tillscore.storage.workspace import materialise
 
 VALUES = ["staff", "minutes", "completed_at", "order_type", "order_source", "order_method"]
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.openCostInBytes": "0"}
@@ -81,6 +82,26 @@ def test_one_file_is_read_by_many_tasks_and_survives_the_trip(spark, tmp_path):
         assert sorted(row.staff for row in read.collect()) == sorted(names)
 
 
+def test_only_splits_with_broken_records_are_stored(spark, tmp_path, monkeypatch):
+    names = [f'Ada "{number}"' for number in range(6000)]
+    names[2000], names[3000], names[4000] = "two\nlines", "TransactionBy", "gap" + "\n" * 900 + "."
+    with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([["TransactionBy"], *([name] for name in names)])
+    stored = []
+
+    def recording(rows, label):
+        stored.append((label, materialise(rows, label)))
+        return stored[-1][1]
+
+    monkeypatch.setattr(large_csv, "materialise", recording)
+    # Some splits hold nothing but empty lines of the long cell.
+    splits = {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.maxPartitionNum": "8"}
+    with configured(spark, splits):
+        read = read_checkout_export(spark, str(tmp_path / "export.csv"))
+        assert sorted(row.staff for row in read.collect()) == sorted(names)
+    assert 900 < sum(rows.count() for label, rows in stored if label == "lines") < 1100
+
+
 def test_an_export_without_the_staff_column_is_refused(spark, tmp_path):
     (tmp_path / "export.csv").write_text("Cashier,TransactionTime\nAda,1\n")
     with pytest.raises(RejectedFile, match="missing_column"):

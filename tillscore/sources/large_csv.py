@@ -1,8 +1,9 @@
 """Cutting CSV files of any size into records, with many tasks per file.
 
 Files are read as lines, which Spark can split. A first pass finds each file's header and checks
-that every line is a whole record, as it nearly always is. Files with line breaks inside quoted
-cells take a longer way, on which their lines are joined up again, still split by split.
+that every line is a whole record, as it nearly always is. Splits with line breaks inside quoted
+cells take a longer way, on which their lines are joined up again. The other splits of the same file
+are neither shuffled nor stored.
 """
 
 from __future__ import annotations
@@ -47,66 +48,102 @@ def scan_csv_files(spark: SparkSession, path: str, header_mark: str) -> CsvScan:
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("text"),
     )
-    files = _outline(_as_records(lines), header_mark)
+    splits = _outline_splits(lines, header_mark)
+    files = _outline_files(splits)
     # Where just one line has the mark, the header can be told from data without knowing its place.
     is_plain = ~F.col("is_cut_off") & (F.col("marked_records") <= 1)
-    records = _as_records(lines).where(~F.col("record").contains(header_mark))
+    is_unmarked = ~F.col("text").contains(header_mark)
+    data = lines.where(is_unmarked)
 
-    awkward = files.where(~is_plain)
+    awkward = files.where(~is_plain).select("uri", F.col("split").alias("header_split"))
     if not awkward.isEmpty():
-        joined = _as_records(_join_broken_records(lookup(lines, awkward, ["uri"], "left_semi")))
-        joined_files = _outline(joined, header_mark)
-        records = lookup(records, awkward, ["uri"], "left_anti").unionByName(
-            joined.join(joined_files, [*_SPLIT, "place"], "left_anti")
+        joined, states = _join_broken_records(lines, lookup(splits, awkward, ["uri"], "inner"))
+        joined_files = _outline_files(_outline_splits(joined, header_mark))
+        untouched = lookup(lines, states.select(*_SPLIT, "is_repaired"), _SPLIT).where(
+            F.coalesce(~F.col("is_repaired"), is_unmarked)
         )
+        repaired = joined.join(joined_files, [*_SPLIT, "place"], "left_anti")
+        data = untouched.drop("is_repaired").unionByName(repaired)
         files = files.where(is_plain).unionByName(joined_files)
 
     described = files.select("uri", "header", "is_cut_off", *file_identity(F.col("uri")))
     return CsvScan(
         listed_files(scan).join(described.drop("file_id", "store_id"), "file_path", "left"),
-        records.select("uri", "record"),
+        data.where(_is_filled()).select("uri", _record().alias("record")),
     )
 
 
-def _as_records(lines: DataFrame) -> DataFrame:
+def _is_filled() -> Column:
+    return ~F.col("text").isin("", "\r")
+
+
+def _record() -> Column:
     text = F.col("text")
-    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.where(~text.isin("", "\r")).select(*_SPLIT, "place", record.alias("record"))
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def _outline(records: DataFrame, header_mark: str) -> DataFrame:
-    """Per file: its first record's place and text, and whether any record ends inside quotes."""
-    record = F.col("record")
-    marked = F.when(record.contains(header_mark), record).otherwise("")
+def _stays_inside() -> Column:
+    """Whether a line that starts within a quoted cell also ends within one."""
+    return ~F.col("text").contains('"') | ends_inside_quotes(F.concat(F.lit('"'), "text"))
+
+
+def _outline_splits(lines: DataFrame, header_mark: str) -> DataFrame:
+    """Per split: its `first` record, and whether any line `opens` or `closes` a quoted cell."""
+    marked = F.when(F.col("text").contains(header_mark), _record()).otherwise("")
     # With the text among the keys, every aggregate has a fixed size and no line needs sorting.
-    per_split = records.groupBy(*_SPLIT, marked.alias("header")).agg(
-        F.min("place").alias("place"),
+    per_header = lines.groupBy(*_SPLIT, marked.alias("header")).agg(
+        F.min(F.when(_is_filled(), F.col("place"))).alias("place"),
         F.count("*").alias("records"),
-        F.bool_or(ends_inside_quotes(record)).alias("is_cut_off"),
+        F.bool_or(ends_inside_quotes(F.col("text"))).alias("opens"),
+        F.bool_or(~_stays_inside()).alias("closes"),
     )
-    per_file = per_split.groupBy("uri").agg(
-        F.min(F.struct("split", "place", "header")).alias("first"),
+    record = F.when(F.col("place").isNotNull(), F.struct("split", "place", "header"))
+    per_split = per_header.groupBy(*_SPLIT).agg(
+        F.min(record).alias("first"),
         F.sum(F.when(F.col("header") != "", F.col("records")).otherwise(0)).alias("marked_records"),
-        F.bool_or("is_cut_off").alias("is_cut_off"),
+        F.bool_or("opens").alias("opens"),
+        F.bool_or("closes").alias("closes"),
+    )
+    return materialise(per_split, "split-outline")
+
+
+def _outline_files(splits: DataFrame) -> DataFrame:
+    """Per file: its first record's place and text, and whether any record ends inside quotes."""
+    per_file = splits.groupBy("uri").agg(
+        F.min("first").alias("first"),
+        F.sum("marked_records").alias("marked_records"),
+        F.bool_or("opens").alias("is_cut_off"),
     )
     return materialise(per_file.select("uri", "first.*", "marked_records", "is_cut_off"), "outline")
 
 
-def _join_broken_records(lines: DataFrame) -> DataFrame:
-    """Join the lines that belong to one record. A cut-off file becomes a lone opening quote.
+def _join_broken_records(lines: DataFrame, outline: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The whole records of the splits that need repair, and whether each split `is_repaired`.
 
     Whether a line ends inside a quoted cell can depend on all lines before it. But each line either
     forces that state, flips it or leaves it alone, and so does each run of lines. So the effect of
-    every split is found first, and from those the state in which every split starts.
+    every split is found first, and from those the state in which every split starts. A split in
+    which no line opens a cell can at most close one, so its outline already tells its effect.
+
+    A cut-off file becomes a lone opening quote.
     """
-    lines = materialise(_with_effects(lines), "lines")
-    splits = materialise(_split_states(lines), "splits")
+
+    def lines_of(chosen: DataFrame) -> DataFrame:
+        chosen = materialise(chosen.select(*_SPLIT), "chosen-splits")
+        return materialise(_with_effects(lookup(lines, chosen, _SPLIT, "left_semi")), "lines")
+
+    is_stored = F.col("opens") | (F.col("split") == F.col("header_split"))
+    stored = lines_of(outline.where(is_stored))
+    splits = materialise(_split_states(stored, outline.where(~is_stored)), "splits")
+    reached = splits.where("split_starts_inside AND NOT is_stored AND NOT is_cut_off")
+    if not reached.isEmpty():
+        stored = stored.unionByName(lines_of(reached))
 
     def state(effect: str) -> Column:
         unforced = F.col("split_starts_inside") != F.col(f"{effect}.flips")
         return F.coalesce(f"{effect}.forced", unforced, "split_starts_inside")
 
-    stated = lines.join(splits.where("NOT is_cut_off"), list(_SPLIT)).withColumns(
+    stated = stored.join(splits.where("NOT is_cut_off"), list(_SPLIT)).withColumns(
         {"starts_inside": state("before"), "ends_inside": state("after")}
     )
     is_partial = F.col("starts_inside") | F.col("ends_inside")
@@ -114,13 +151,13 @@ def _join_broken_records(lines: DataFrame) -> DataFrame:
     across_splits = _glue(within_splits.where(is_partial), ["uri"])
     cut_off = splits.where("is_cut_off").withColumns({"place": F.lit(0), "text": F.lit('"')})
     records = stated.where(~is_partial), within_splits.where(~is_partial), across_splits, cut_off
-    return reduce(DataFrame.union, (rows.select(*_SPLIT, "place", "text") for rows in records))
+    joined = reduce(DataFrame.union, (rows.select(*_SPLIT, "place", "text") for rows in records))
+    return joined, splits.withColumn("is_repaired", F.expr("is_stored OR split_starts_inside"))
 
 
 def _with_effects(lines: DataFrame) -> DataFrame:
     """Add the joint effect of the split's lines `before` each line, and `after` it."""
-    from_outside = ends_inside_quotes(F.col("text"))
-    from_inside = ~F.col("text").contains('"') | ends_inside_quotes(F.concat(F.lit('"'), "text"))
+    from_outside, from_inside = ends_inside_quotes(F.col("text")), _stays_inside()
     own_effect = {
         "forced": F.when(from_outside == from_inside, from_outside),
         "flips": from_outside & ~from_inside,
@@ -143,15 +180,24 @@ def _accumulate_effects(steps: DataFrame, within: Sequence[str]) -> DataFrame:
     )
 
 
-def _split_states(lines: DataFrame) -> DataFrame:
-    last_lines = lines.groupBy(*_SPLIT).agg(
+def _split_states(stored: DataFrame, others: DataFrame) -> DataFrame:
+    last_lines = stored.groupBy(*_SPLIT).agg(
         F.max("place").alias("place"),
         F.max_by("after.forced", "place").alias("forced"),
         F.max_by("after.flips", "place").alias("flips"),
+        F.lit(True).alias("is_stored"),
+    )
+    outlined = others.select(
+        *_SPLIT,
+        F.lit(0).alias("place"),
+        F.when(F.col("closes"), False).alias("forced"),
+        F.lit(False).alias("flips"),
+        F.lit(False).alias("is_stored"),
     )
     ends_inside = F.coalesce("forced", "flips")
-    return _accumulate_effects(last_lines, ["uri"]).select(
+    return _accumulate_effects(last_lines.unionByName(outlined), ["uri"]).select(
         *_SPLIT,
+        "is_stored",
         F.lag(ends_inside, 1, False).over(_in_file_order(["uri"])).alias("split_starts_inside"),
         F.max_by(ends_inside, "split").over(Window.partitionBy("uri")).alias("is_cut_off"),
     )
