@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import configured
-from tillscore.operators.filters import plausibly_timed
+from tests.support import configured, tuples
+from tillscore.operators.filters import aggregate_in_store_if_any, plausibly_timed
 from tillscore.operators.joins import lookup
 from tillscore.operators.similarity import pairs_within_two_edits
 from tillscore.plans import queries
@@ -76,3 +76,19 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, plan_of, how):
 def test_expanded_names_are_never_broadcast(spark, plan_of):
     texts = spark.range(3).select(F.col("id").cast("string").alias("text"))
     assert "SortMergeJoin [remnant" in plan_of(pairs_within_two_edits(texts, texts))
+
+
+@pytest.mark.parametrize("first_in_store, counted", [(0, 40_000), (39_999, 1), (40_000, 40_000)])
+def test_the_in_store_rule_costs_no_second_scan(spark, first_in_store, counted):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(40_000, numPartitions=8).mapInArrow(counting, "id long")
+    rows = rows.withColumns({"staff": F.lit("Ada"), "is_in_store": rows.id >= first_in_store})
+    totals = aggregate_in_store_if_any(rows, ["staff"], lambda r, keys: r.groupBy(*keys).count())
+    assert tuples(totals) == [("Ada", counted)]
+    assert 40_000 <= read.value <= 45_000

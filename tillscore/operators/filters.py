@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +13,14 @@ from tillscore.operators.former_staff import former_spellings
 from tillscore.operators.joins import lookup
 from tillscore.operators.tuning import computed_once
 from tillscore.settings import DEFAULTS, ReportSettings
+from tillscore.storage.workspace import materialise
 
 # Outside these limits a duration is a clock fault or a till that was left open.
 SHORTEST_PLAUSIBLE_SECONDS = 1
 LONGEST_PLAUSIBLE_SECONDS = 1800
 
+_GLANCE_ROWS = 1000
+
 
 def drop_deliveries(checkouts: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Drop deliveries, whose duration says nothing about the queue at the till."""
@@ -46,6 +49,22 @@ def keep_in_store_if_any(rows: DataFrame, scope: Sequence[str] = ()) -> DataFram
     return lookup(rows, preferred, [*scope, "is_in_store"], "left_semi")
 
 
+def aggregate_in_store_if_any(
+    rows: DataFrame,
+    keys: Sequence[str | Column],
+    aggregate: Callable[[DataFrame, Sequence[str | Column]], DataFrame],
+) -> DataFrame:
+    """`aggregate(keep_in_store_if_any(rows), keys)` in one scan, even if no row is in-store.
+
+    An in-store sale among the first few rows settles the rule at once. Otherwise both kinds of row
+    are aggregated apart, and the rule is decided on the result.
+    """
+    if any(row.is_in_store for row in rows.select("is_in_store").take(_GLANCE_ROWS)):
+        return aggregate(rows.where("is_in_store"), keys)
+    either_way = materialise(aggregate(rows, [*keys, "is_in_store"]), "totals")
+    return keep_in_store_if_any(either_way).drop("is_in_store")
+
+
 def apply_channel_rules(checkouts: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """No deliveries, no non-stop orders, and of the rest only in-store sales if there are any.
 

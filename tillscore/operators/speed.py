@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillscore.functions.display import mmss
 from tillscore.functions.metrics import mean_seconds, percent, round_half_even
 from tillscore.functions.tiers import speed_tier
-from tillscore.operators.filters import apply_channel_rules, keep_in_store_if_any
+from tillscore.operators.filters import aggregate_in_store_if_any, counter_checkouts
 from tillscore.operators.former_staff import drop_former_staff
 from tillscore.settings import DEFAULTS, ReportSettings
 from tillscore.storage.workspace import materialise
@@ -69,7 +69,8 @@ def counted_totals(
     settings: ReportSettings = DEFAULTS,
 ) -> DataFrame:
     """The totals of the checkouts that the reports count, per person and any further keys."""
-    totals = speed_totals(apply_channel_rules(checkouts, settings), ["staff", *by], settings)
+    rows = counter_checkouts(checkouts, settings)
+    totals = aggregate_in_store_if_any(as_totals(rows, settings), ["staff", *by], sum_totals)
     return drop_former_staff(totals, former_staff)
 
 
@@ -77,7 +78,11 @@ def duration_histogram(
     checkouts: DataFrame, former_staff: DataFrame | None, settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
     """`txns` per person and distinct `seconds` of the counted checkouts, null included."""
-    counts = apply_channel_rules(checkouts, settings).groupBy("staff", "seconds").count()
+    counts = aggregate_in_store_if_any(
+        counter_checkouts(checkouts, settings),
+        ["staff", "seconds"],
+        lambda rows, keys: rows.groupBy(*keys).count(),
+    )
     current = drop_former_staff(counts.withColumnRenamed("count", "txns"), former_staff)
     return materialise(current, "durations")
 
@@ -114,6 +119,6 @@ def speed_report_from_totals(
     totals: DataFrame, former_staff: DataFrame | None, settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
     """The same report from stored totals of `counter_checkouts` that keep `is_in_store` apart."""
-    per_person = sum_totals(keep_in_store_if_any(totals), ["staff"])
+    per_person = aggregate_in_store_if_any(totals, ["staff"], sum_totals)
     current = drop_former_staff(per_person, former_staff)
     return with_speed_figures(current, settings).select(*SPEED_COLUMNS)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tillscore.functions.channels import ORDER_COLUMNS
 from tillscore.functions.clock import date_of, week_of
 from tillscore.operators.dayparts import PEAK, Dayparts, signups_per_report, speed_per_report
 from tillscore.operators.filters import (
+    aggregate_in_store_if_any,
     apply_channel_rules,
     counter_checkouts,
     keep_in_store_if_any,
@@ -72,7 +74,8 @@ def scorecards_from_totals(
 ) -> Scorecards:
     """`build_scorecards` for checkouts that are already reduced to totals per hour of the day."""
     dayparts = _or_peak(dayparts, settings)
-    speed = speed_per_report(keep_in_store_if_any(totals), ["staff"], dayparts)
+    per_report = partial(speed_per_report, dayparts=dayparts)
+    speed = aggregate_in_store_if_any(totals, ["staff"], per_report)
     signups = signups_per_report(fee_lines, ["staff"], dayparts, settings)
     return _score_current_staff(speed, signups, former_staff, settings)
 
