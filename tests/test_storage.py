@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples
+from tillscore.storage import stored_table
 from tillscore.storage.publication import Dataset, Publication, publish
 from tillscore.storage.stored_table import StoredTable
 from tillscore.storage.versions import VersionedFolder
@@ -74,3 +75,18 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table.merge(spark.createDataFrame([(None, 3)], schema), add)
     assert tuples(table.read()) == [(None, 5), (MONDAY, 1)]
     assert table.read([MONDAY]).inputFiles() == untouched
+
+
+@pytest.mark.parametrize("partition_by, folders", [(None, 2), ("late", 3)])
+def test_many_appends_leave_few_folders_and_every_row(
+    spark, tmp_path, monkeypatch, partition_by, folders
+):
+    monkeypatch.setattr(stored_table, "_FOLDERS_PER_TIER", 2)
+    table = StoredTable(spark, str(tmp_path), "id bigint, late boolean", partition_by)
+    for number in range(6):
+        rows = spark.range(number, number + 1).withColumn("late", F.lit(number == 2))
+        assert tuples(table.append(rows, str(number)), "id") == [(number,)]
+    table.append(rows, "5")
+    assert tuples(table.read()) == [(number, number == 2) for number in range(6)]
+    assert len(table.folders()) == folders
+    assert table.batches() == list("012345")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tillscore.storage.workspace import materialise
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _REMEMBERED_BATCHES = 256
+_FOLDERS_PER_TIER = 16
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -28,6 +30,9 @@ class StoredTable:
     A change writes only its own rows, and takes effect together with its `batch` label. A change
     whose label is among the last 256 is skipped, so a batch can be replayed after a failure.
 
+    Once a partition has 16 folders whose rows were rewritten equally often, they become one. Both
+    the list of folders and the rewrites of a row thus grow with the logarithm of the batch count.
+
     `partition_by` names a column of few dates, numbers or booleans, such as the week.
     """
 
@@ -60,7 +65,9 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add rows, and return a scan of what was added."""
-        return self._scan(self._write(rows, [], batch))
+        written = self._write(rows, [], batch)
+        self._combine_full_tiers()
+        return self._scan(written)
 
     def replace(
         self, rows: DataFrame, batch: str | None = None, partitions: Iterable | None = None
@@ -68,6 +75,7 @@ class StoredTable:
         """Add rows in place of the whole table, or in place of the given partitions."""
         superseded = self.folders() if partitions is None else self._folders_of(partitions)
         self._write(rows, superseded, batch)
+        self._combine_full_tiers()
 
     def merge(
         self,
@@ -86,7 +94,19 @@ class StoredTable:
 
     def _folders_of(self, partitions: Iterable) -> list[str]:
         values = {_NULL_PARTITION if value is None else str(value).lower() for value in partitions}
-        return [folder for folder in self.folders() if folder.rpartition("=")[2] in values]
+        return [folder for folder in self.folders() if self._partition_of(folder) in values]
+
+    def _partition_of(self, folder: str) -> str | None:
+        return self._partition_by and folder.rpartition("=")[2]
+
+    def _combine_full_tiers(self) -> None:
+        current = self._folder.current()
+        tiers = dict.fromkeys(current["folders"], 0) | current.get("tiers", {})
+        places = {folder: (self._partition_of(folder), tier) for folder, tier in tiers.items()}
+        sizes = Counter(places.values())
+        if full := [folder for folder in places if sizes[places[folder]] >= _FOLDERS_PER_TIER]:
+            self._write(self._scan(full), full, None, tier=1 + max(map(tiers.get, full)))
+            self._combine_full_tiers()
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -95,16 +115,21 @@ class StoredTable:
         reader = self._spark.read.schema(self._schema).option("basePath", root)
         return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*self.columns)
 
-    def _write(self, rows: DataFrame, superseded: list[str], batch: str | None) -> list[str]:
+    def _write(
+        self, rows: DataFrame, superseded: list[str], batch: str | None, tier: int = 0
+    ) -> list[str]:
         current = self._folder.current()
         batches = current.get("batches", [])
         if batch in batches:
             return []
         version = self._folder.next_version()
         written = self._write_files(rows.select(*self.columns), version)
+        folders = sorted(set(current.get("folders", [])) - set(superseded)) + written
+        tiers = current.get("tiers", {}) | dict.fromkeys(written, tier)
         self._folder.commit(
             version,
-            folders=sorted(set(current.get("folders", [])) - set(superseded)) + written,
+            folders=folders,
+            tiers={folder: tiers[folder] for folder in folders if tiers.get(folder)},
             batches=batches if batch is None else [*batches, batch][-_REMEMBERED_BATCHES:],
         )
         return written
