@@ -6,6 +6,7 @@ split, but the format limits a sheet to about a million rows, so none can domina
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from decimal import Decimal
 from fnmatch import fnmatchcase
 from functools import partial
@@ -74,7 +75,7 @@ def _fee_cells(name_pattern: str, path: str, body: bytes) -> list[tuple]:
         raise RejectedFile(NAME_MISMATCH, f"the name is not like {name_pattern}")
     try:
         workbook = Workbook(body)
-        sheet = dict(workbook.rows(SHEET)) if workbook.has_sheet(SHEET) else None
+        sheet = _wanted_columns(workbook.rows(SHEET)) if workbook.has_sheet(SHEET) else None
     except MemoryError:
         raise
     except Exception as error:
@@ -95,6 +96,16 @@ def _fee_cells(name_pattern: str, path: str, body: bytes) -> list[tuple]:
     return rows
 
 
+def _wanted_columns(rows: Iterable[tuple[int, dict[int, Cell]]]) -> dict[int, dict[int, Cell]]:
+    """Rows by number. From the headers on, cells of other columns are let go as they are read."""
+    sheet, wanted = {}, None
+    for number, cells in rows:
+        if number == 1:
+            wanted = [column for column, header in cells.items() if header in HEADERS.values()]
+        sheet[number] = cells if wanted is None else {at: cells.get(at) for at in wanted}
+    return sheet
+
+
 def _as_text(value: Cell) -> str | None:
     """Numbers in plain digits, so that receipt 123.0 equals receipt "123"."""
     if isinstance(value, float):

@@ -61,8 +61,7 @@ def read_files(spark: SparkSession, path: str | None) -> DataFrame:
 
 def listed_files(scan: DataFrame) -> DataFrame:
     """The identity of every file behind a scan, including empty ones, which give it no row."""
-    uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-    return scan.sparkSession.createDataFrame(uris).select(*file_identity(F.col("uri")))
+    return files.scanned_uris(scan).select(*file_identity(F.col("uri")))
 
 
 def file_identity(uri: Column) -> list[Column]:
