@@ -49,6 +49,17 @@ def test_many_languages_from_a_bounded_sample(spark):
     assert np.mean([row.lang_pred == row.lang for row in rows]) > 0.98
 
 
+def test_copies_and_texts_without_letters_do_not_crowd_out_a_language(spark):
+    labels = ["first", "second"] * 5
+    texts = [invented(label, n) for n, label in enumerate(labels)]
+    filler = [texts[0]] * 2000 + [str(n) for n in range(2000)] + [None]
+    plain = documents(spark, texts, lang=labels)
+    crowded = plain.union(documents(spark, filler, lang=["first"] * len(filler)))
+    expected, learned = (train_language_model(docs.coalesce(2), 10) for docs in (plain, crowded))
+    assert learned.languages == ("first", "second")
+    np.testing.assert_allclose(learned.weights, expected.weights, atol=1e-5)
+
+
 @pytest.mark.parametrize("languages, distance", [(2, 1), (4, 4), (6, 16), (7, 10), (60, 15)])
 def test_codewords_lie_far_apart(languages, distance):
     codewords = make_codewords(languages)

@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscore.llm.batches import map_texts
@@ -73,9 +73,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the text and label of rows that have a label and a letter; ignore the others.
 
-    The sample is bounded: a hash of the text draws about `texts_per_language` rows of each
-    language, or all if there are no more, and copies of a text count once. The model has a fixed
-    size for up to `MAX_LANGUAGES` languages. Without a usable row it knows none.
+    The sample is bounded: a hash draws about `texts_per_language` different texts of each language,
+    or all if there are no more, however many copies they have. The model has a fixed size for up to
+    `MAX_LANGUAGES` languages. Without a usable row it knows none.
     """
     sample = materialise(_sample(docs, texts_per_language, text_col, lang_col), "labelled")
     counted = sample.groupBy("lang").applyInArrow(_profile, "lang string, profile binary")
@@ -107,6 +107,11 @@ def identify_language(
     return map_texts(docs, text_col, schema, lambda: partial(_predict, model, min_lead))
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text can have a language at all."""
+    return text.rlike(_LETTER)
+
+
 def make_codewords(languages: int) -> np.ndarray:
     """Every split of a few languages in two; for more, the best of some random balanced codes."""
     if languages <= 6:
@@ -122,8 +127,9 @@ def make_codewords(languages: int) -> np.ndarray:
 def _sample(docs: DataFrame, texts_per_language: int, text_col: str, lang_col: str) -> DataFrame:
     labelled = docs.select(
         column(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text")
-    ).where(F.col("lang").isNotNull())
-    sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    ).where(F.col("lang").isNotNull() & has_letter(F.col("text")))
+    different_texts = F.greatest(F.approx_count_distinct("text"), F.lit(1))
+    sizes = labelled.groupBy("lang").agg(different_texts).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} different labels")
     shares = F.map_from_arrays(
@@ -131,8 +137,7 @@ def _sample(docs: DataFrame, texts_per_language: int, text_col: str, lang_col: s
         F.lit([texts_per_language / size for _, size in sizes]).cast("array<double>"),
     )
     drawn = labelled.where(uniform(F.col("text")) < shares[F.col("lang")])
-    usable = drawn.where(F.col("text").rlike(_LETTER))
-    return usable.select("lang", F.make_valid_utf8("text").alias("text")).distinct()
+    return drawn.select("lang", F.make_valid_utf8("text").alias("text")).distinct()
 
 
 def _lowered(texts: pa.Array) -> list[bytes]:
@@ -200,8 +205,8 @@ def _predict(model: LanguageModel, min_lead: float, texts: pa.Array):
     # The first column, which wins only if all are 0, stands for no language.
     scores = np.zeros((len(texts), 1 + max(len(model.languages), 1)))
     if model.languages:
-        has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
-        scores[:, 1:] = model.decode(model.margins(texts)) * has_letter[:, None]
+        lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+        scores[:, 1:] = model.decode(model.margins(texts)) * lettered[:, None]
     second, best = np.sort(scores, axis=1)[:, -2:].T
     names = pa.array([UNDETERMINED, *model.languages]).take(scores.argmax(axis=1))
     return names, best, (best == 0) | (best - second < min_lead)
