@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillscore.llm import queries
 from tillscore.llm.columns import column
-from tillscore.llm.language import identify_language
+from tillscore.llm.language import has_letter, identify_language
 from tillscore.llm.line_templates import TemplateTree, drop_template_lines
 from tillscore.llm.mixing import mix_sources, weights_in_turn
 from tillscore.llm.pieces import encode_pieces
@@ -24,11 +24,14 @@ from tillscore.storage.workspace import materialise
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language is ambiguous, which includes null texts and those of no letter.
 
-    The model is learned from the documents' own labels, so without any label nothing is kept. Rows
-    that stay are unchanged, repeats and nulls included.
+    The model is learned from the documents' own labels. Without any label no language can be told
+    from another, and every text with a letter stays. Rows that stay are unchanged, repeats and
+    nulls included.
     """
-    texts = docs.select("text", _whole_row(docs))
-    identified = identify_language(texts, queries.language_model(docs))
+    model = queries.language_model(docs)
+    if not model.languages:
+        return docs.where(has_letter(F.col("text")))
+    identified = identify_language(docs.select("text", _whole_row(docs)), model)
     return identified.where(~F.col("ambiguous")).select("row.*")
 
 
