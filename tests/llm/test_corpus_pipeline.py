@@ -1,6 +1,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from tests.llm.corpus import documents, prose
 from tillscore.llm.pieces import decode_pieces
 from tillscore.llm.queries import read_documents
 from tillscore.storage.workspace import materialise
@@ -34,5 +35,11 @@ def test_awkward_documents(spark, awkward):
     assert {(row.score, row.n_dropped, row.copies) for row in rows} == {("mine",) * 3}
 
 
+def test_a_corpus_without_labels_keeps_every_text_with_a_letter(spark):
+    docs = documents(spark, [prose(1), None, "12 34", "漢字"], lang=[None] * 4)
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "").collect()
+    assert sorted(row.doc_id for row in kept) == [0, 3]
+
+
 def test_no_documents(spark, no_documents):
     assert through_all_stages(spark, no_documents)[-1].count() == 0
