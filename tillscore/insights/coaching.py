@@ -54,10 +54,15 @@ def progress_report(
 
 
 def progress_from_totals(
-    daily: DataFrame, fee_lines: DataFrame, settings: ReportSettings = DEFAULTS
+    daily: DataFrame,
+    fee_lines: DataFrame,
+    settings: ReportSettings = DEFAULTS,
+    former_staff: DataFrame | None = None,
 ) -> DataFrame:
-    """`progress_report` for counted checkouts that are already reduced to totals per `day`."""
-    last_day = F.lit(daily.agg(F.max("day")).first()[0]).cast("date")
+    """`progress_report` for checkouts that passed the channel rules, as totals per `day`."""
+    last_days = daily.groupBy("staff").agg(F.max("day").alias("day"))
+    current = drop_former_staff(last_days, former_staff)
+    last_day = F.lit(current.agg(F.max("day")).first()[0]).cast("date")
     is_recent = F.datediff(last_day, "day") < RECENT_DAYS
     periods = {"recent": is_recent, "earlier": ~is_recent}
 
@@ -82,7 +87,7 @@ def progress_from_totals(
         .agg(*(F.count_if(period).alias(f"{period}_signups") for period in periods))
     )
     figures = speed.join(signups, "staff", "left").fillna(0, ["recent_signups", "earlier_signups"])
-    return figures.withColumn("progress", _progress(settings))
+    return drop_former_staff(figures, former_staff).withColumn("progress", _progress(settings))
 
 
 def _progress(settings: ReportSettings) -> Column:

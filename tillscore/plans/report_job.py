@@ -11,7 +11,6 @@ from tillscore.concurrency import run_together
 from tillscore.insights.coaching import progress_from_totals
 from tillscore.operators.dayparts import OVERALL, PEAK
 from tillscore.operators.filters import keep_in_store_if_any
-from tillscore.operators.former_staff import drop_former_staff
 from tillscore.operators.scoring import Scorecards
 from tillscore.plans import pages
 from tillscore.plans.publishing import publish_scorecards
@@ -69,8 +68,12 @@ def publish_run(
     rejects = inputs.rejects_table({table: source.rejects for table, source in sources.items()})
     extras = {f"one_sheet_{name}": Dataset(sheet, file_format) for name, sheet in sheets.items()}
     extras[inputs.REJECTED_FILES] = Dataset(rejects, file_format)
-    publication = publish_scorecards(cards, out_dir, file_format, extras)
-    pages.publish_pages(pages.chain_pages(stacked(sheets), settings), pages.CHAIN_PAGES, out_dir)
+    publication, planned_pages = run_together(
+        rejects.sparkSession,
+        partial(publish_scorecards, cards, out_dir, file_format, extras),
+        partial(pages.chain_pages, stacked(sheets), settings),
+    )
+    pages.publish_pages(planned_pages, pages.CHAIN_PAGES, out_dir)
     return publication
 
 
@@ -84,8 +87,8 @@ def score_for_display(
     hourly = totals.where("NOT is_daily")
 
     def recent_progress() -> DataFrame:
-        daily = drop_former_staff(keep_in_store_if_any(totals.where("is_daily")), former_staff)
-        figures = progress_from_totals(daily, fee_lines, settings)
+        daily = keep_in_store_if_any(totals.where("is_daily"))
+        figures = progress_from_totals(daily, fee_lines, settings, former_staff)
         return materialise(figures.select("staff", "progress"), "progress")
 
     cards, progress = run_together(
