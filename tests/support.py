@@ -125,10 +125,10 @@ def uploads_in_order(folder, table):
 
 
 def run_sql(folder, sql):
-    """The result of DuckDB SQL over a folder of landed tables, as an Arrow table."""
+    """The result of DuckDB SQL over all tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
