@@ -1,5 +1,6 @@
 import zlib
 from base64 import b32encode
+from collections import Counter
 from datetime import UTC, datetime
 from hashlib import sha1
 from pathlib import Path
@@ -66,6 +67,15 @@ def test_copies_become_revisits_and_are_restored(spark, tmp_path, min_bytes):
     assert len({row.headers["warc-record-id"] for row in records.collect()}) == len(pages)
 
 
+@pytest.mark.parametrize("min_bytes, responses", [(0, 1), (5, 30)])
+def test_each_repeat_of_a_row_gets_its_own_record(spark, tmp_path, min_bytes, responses):
+    records = archive(spark, tmp_path / "archives", [(7, "u", "same")] * 30, min_bytes=min_bytes)
+    index = warc.resolve_revisits(records).select("record_type", "refers_to", "payload_bytes")
+    expected = [("response", None, 4)] * responses + [("revisit", 7, 4)] * (30 - responses)
+    assert Counter(index.collect()) == Counter(expected)
+    assert len({row.headers["warc-record-id"] for row in records.collect()}) == 30
+
+
 def test_crawls_are_deduplicated_against_each_other(spark, tmp_path):
     archive(spark, tmp_path / "crawl1", [(5, "u", "same"), (6, "v", "same")])
     archive(spark, tmp_path / "crawl2", [(1, "w", "same"), (2, "x", "new")])
@@ -98,9 +108,9 @@ def test_awkward_and_empty_tables(spark, tmp_path, awkward):
     captures = warc.page_captures(awkward.withColumn("url", url), id_col="doc_id", html_col="text")
     warc.write_archives(captures, f"{tmp_path}/odd")
     rows = warc.resolve_revisits(read_records(spark, f"{tmp_path}/odd")).collect()
-    expected = {(row.doc_id, digest(row.text)) for row in awkward.collect()}
-    assert {(r.page_id, r.payload_digest) for r in rows} == expected and len(rows) == len(expected)
+    expected = Counter((row.doc_id, digest(row.text)) for row in awkward.collect())
+    assert Counter((row.page_id, row.payload_digest) for row in rows) == expected
     revisits = {row.page_id: row.refers_to for row in rows if row.record_type == "revisit"}
-    assert revisits == {1: 0, None: 0}
+    assert revisits == {1: 0, None: 0, 101: 101}
     assert {r.url for r in rows} == {"about:blank", "http://example.com/a%20b%0D%0AWARC-Type:%20x"}
     assert warc.resolve_revisits(archive(spark, tmp_path / "empty", [])).count() == 0

@@ -2,7 +2,7 @@
 
 Only headers are shuffled by payload digest, reduced to one original per digest before the shuffle,
 so a payload that fills a third of the crawl is no burden. Payloads move at most once, by a key of
-their own, on the way to the writer.
+their own, on the way to the writer; revisits are written from their headers alone.
 
 A *capture* is a row of `page_id`, `url`, `captured_at` (a WARC date), `http_headers` and `payload`.
 """
@@ -55,9 +55,9 @@ def write_archives(
 
     Of captures with equal payloads of at least `min_bytes`, the one with the smallest id is a
     response and the others revisit it. Smaller payloads are all responses. Null ids come last, and
-    a hash of the cells decides between equal ids. Identical rows are one capture. A null URL is
-    written as about:blank, and white space in a URL is percent-encoded. No captures give a folder
-    without records.
+    a hash of the cells decides between equal ids. Each repeat of a row gets a record of its own. A
+    null URL is written as about:blank, and white space in a URL is percent-encoded. No captures
+    give a folder without records.
     """
     captures = captures.select(*_CAPTURE)
     headers = materialise(_fresh_headers(captures), "headers")
@@ -67,11 +67,12 @@ def write_archives(
         .groupBy("digest")
         .agg(F.min(precedence).alias("original"))
     )
-    revisited = F.when(F.col("original.key") != F.col("key"), F.col("original"))
-    plan = lookup(headers, originals, ["digest"]).select(
-        "key", "record_id", "target", "digest", revisited.alias("original")
-    )
-    records = fetch_rows(captures, "page_id", plan).select(_record().alias("record"))
+    revisited = F.when(F.col("original.record_id") != F.col("record_id"), F.col("original"))
+    plan = lookup(headers, originals, ["digest"]).withColumn("original", revisited)
+    is_revisit = F.col("original").isNotNull()
+    responses = fetch_rows(captures, "page_id", plan.where(~is_revisit).drop(*_CAPTURE))
+    revisits = plan.where(is_revisit).withColumn("payload", F.lit(b""))
+    records = responses.select(_record()).union(revisits.select(_record()))
     write_records(records, folder, records_per_archive)
 
 
@@ -124,12 +125,14 @@ def _fresh_headers(captures: DataFrame) -> DataFrame:
         target = F.replace(target, F.lit(character), F.lit(f"%{ord(character):02X}"))
     headers = captures.select(
         row_key(captures, "page_id"),
-        "captured_at",
+        *("page_id", "captured_at", "http_headers"),
         target.alias("target"),
         F.sha1("payload").alias("digest"),
         F.octet_length("payload").alias("payload_bytes"),
-    ).distinct()
-    name = F.sha1(F.concat_ws(" ", F.col("key").cast("string"), "target", "digest"))
+    )
+    # This number tells identical rows apart. The headers are stored before use, so retries agree.
+    serial = F.monotonically_increasing_id().cast("string")
+    name = F.sha1(F.concat_ws(" ", F.col("key").cast("string"), "target", "digest", serial))
     record_id = F.regexp_replace(
         name, "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "<urn:uuid:$1-$2-5$3-8$4-$5>"
     )
@@ -153,8 +156,7 @@ def _record() -> Column:
             F.octet_length("http_headers") > 0, "application/http;msgtype=response"
         ),
     }
-    payload = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
-    return record(headers, F.concat("http_headers", payload))
+    return record(headers, F.concat("http_headers", "payload")).alias("record")
 
 
 def _base32(sha1_hex: Column) -> Column:
