@@ -80,8 +80,9 @@ def speed_tier_history(spark: SparkSession, data_dir: str, out_dir: str | None =
     history = TierHistory(spark, out_dir or scratch_path(spark, "tier-history"))
     tables = LandedTables(spark, data_dir)
     checkouts = unapplied_rows(apply_channel_rules(tables.checkouts), history)
-    for rows, batch in labelled_batches(checkouts, history, BACKFILL_BATCHES):
-        history.add(rows, batch)
+    summary = materialise(history.summarise(checkouts), "arrivals")
+    for rows, batch in labelled_batches(summary, history, BACKFILL_BATCHES, F.col("txns")):
+        history.add_summary(rows, batch)
     return history.read(tables.former_staff)
 
 

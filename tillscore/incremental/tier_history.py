@@ -10,7 +10,7 @@ from tillscore.operators.former_staff import drop_former_staff
 from tillscore.operators.speed import (
     TOTALS,
     TOTALS_SCHEMA,
-    speed_totals,
+    as_totals,
     sum_totals_over,
     total_sums,
     with_speed_figures,
@@ -37,13 +37,22 @@ class TierHistory:
         self._table = StoredTable(spark, path, _SCHEMA, partition_by="is_open")
         self._settings = settings
 
+    def summarise(self, checkouts: DataFrame) -> DataFrame:
+        """Each person's totals per date of arrival, with the last `arrived_at` among them."""
+        as_of = date_of(F.col("arrived_at")).alias("as_of")
+        per_arrival = as_totals(checkouts, self._settings).groupBy("staff", as_of)
+        return per_arrival.agg(*total_sums(), F.max("arrived_at").alias("arrived_at"))
+
     def add(self, checkouts: DataFrame, batch: str) -> None:
         """Merge checkouts that are past the channel rules, and arrived after all earlier batches.
 
         A date before a person's latest fails the batch and changes nothing.
         """
-        as_of = date_of(F.col("arrived_at")).alias("as_of")
-        days = speed_totals(checkouts, ["staff", as_of], self._settings)
+        self.add_summary(self.summarise(checkouts), batch)
+
+    def add_summary(self, summary: DataFrame, batch: str) -> None:
+        """`add` for checkouts that have been through `summarise`."""
+        days = summary.drop("arrived_at")
         stored = self._table.read([True])
         so_far = stored.where(F.col("valid_to").isNull()).select("staff", "as_of", *TOTALS)
         settled = stored.where(F.col("valid_from") < F.col("as_of")).select(*_PERIOD)
