@@ -1,6 +1,8 @@
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from tests.llm.corpus import documents, prose, runs_python, words_of
 from tillscore.llm import queries
 from tillscore.llm.line_templates import TemplateTree, drop_template_lines
@@ -12,11 +14,9 @@ def parse(line):
     if 2 * sum(a != b for a, b in zip(tokens, masked)) <= len(tokens):
         tokens = masked
     tail = tokens[2:]
-    count = max(1, min(len(tail), 12))
-    edges = [number * len(tail) // count for number in range(count + 1)]
     leaf = (len(tokens), *tokens[:2])
-    fields = [(leaf, a, *tail[a:b]) for a, b in zip(edges, edges[1:])]
-    return fields, min(len(tokens) // 5 * count // max(len(tail), 1), count - 1)
+    fields = [(leaf, place, token) for place, token in enumerate(tokens)]
+    return fields, min(len(tokens) // 5, max(len(tail) - 1, 0))
 
 
 def without_templates(texts):
@@ -39,6 +39,17 @@ def cleaned(docs, **settings):
     return [row.text for row in sorted(rows)]
 
 
+def notices(length, variable, count):
+    words = prose(f"notice {length}", length).split()
+    return [
+        " ".join(
+            word + prose(f"{n} {place}", 3).replace(" ", "") if place in variable else word
+            for place, word in enumerate(words)
+        )
+        for n in range(count)
+    ]
+
+
 def test_query_equals_a_plain_parse(spark, data_dir, sample_documents):
     texts = [sample_documents[doc_id]["text"] for doc_id in sorted(sample_documents)]
     result = queries.texts_without_boilerplate(spark, data_dir)
@@ -60,6 +71,23 @@ def test_variable_fields_are_generalised_and_everything_else_stays(spark):
     assert cleaned(documents(spark, texts)) == stays
 
 
+def test_a_long_template_with_three_scattered_variable_words_is_dropped(spark):
+    assert cleaned(documents(spark, notices(60, (10, 30, 50), 1000))) == [""] * 1000
+
+
+@pytest.mark.parametrize("length", [20, 500])
+def test_a_fifth_of_a_line_may_vary_and_no_more(spark, length):
+    fifth = range(4, length, 5)
+    assert cleaned(documents(spark, notices(length, fifth, 5))) == [""] * 5
+    texts = notices(length, [3, *fifth], 5)
+    assert cleaned(documents(spark, texts)) == texts
+
+
+def test_repeated_rows_share_their_template_with_the_others(spark):
+    docs = documents(spark, notices(40, (10, 20, 30), 5))
+    assert cleaned(docs.union(docs.where("doc_id = 0"))) == [""] * 6
+
+
 def test_copies_and_repeats_within_a_text_count_once(spark):
     texts = [prose("copied")] * 9 + ["chorus line\n" * 9] + [f"rare\n{prose(n)}" for n in range(4)]
     assert cleaned(documents(spark, texts)) == texts

@@ -5,12 +5,12 @@ an online log parsing approach with fixed depth tree", 2017):
 
 1. Tokens that are plainly values, such as numbers, addresses and paths, become a wildcard.
 2. A line's token count and leading tokens lead to its leaf.
-3. Within a leaf, a field whose value is much rarer than the rest of the line becomes a wildcard
-   too. What remains is the line's template. Counts decide this, so row order does not matter.
+3. Within a leaf, a token that is much rarer than the rest of the line becomes a wildcard too.
+   What remains is the line's template. Counts decide this, so row order does not matter.
 4. Templates that occur in enough different documents are dropped.
 
-Only built-in expressions are used. The steps shuffle hashes, counted before each shuffle, and the
-texts move at most once, to meet the numbers of their lines to drop.
+Only built-in expressions are used. The steps shuffle hashes, counted before each shuffle. The texts
+move at most twice: to have similar lines compared, and to meet the numbers of their lines to drop.
 """
 
 from __future__ import annotations
@@ -33,21 +33,19 @@ _VALUE = rf"(?<!\S)[^\s{_VALUE_MARKS}]*+[{_VALUE_MARKS}]\S*"
 class TemplateTree:
     """How lines are parsed into templates, and which templates are dropped.
 
-    `depth` leading tokens choose the leaf. The other tokens are the fields; a line with more than
-    `max_fields` of them is divided evenly into that many fields of several tokens. At most
-    `variable_share` of a line may turn into wildcards by being rare. A template is dropped from
-    `min_documents` different texts on; with `keep_first` it stays in the one with the smallest id.
+    `depth` leading tokens choose the leaf. At most `variable_share` of a line's tokens may turn
+    into wildcards by being rare. A template is dropped from `min_documents` different texts on;
+    with `keep_first` it stays in the one with the smallest id.
     """
 
     depth: int = 2
-    max_fields: int = 12
     variable_share: float = 0.2
     min_documents: int = 5
     keep_first: bool = False
 
     def __post_init__(self):
-        if self.depth < 0 or self.max_fields < 1 or self.min_documents < 2:
-            raise ValueError("needs depth >= 0, max_fields >= 1 and min_documents >= 2")
+        if self.depth < 0 or self.min_documents < 2:
+            raise ValueError("needs depth >= 0 and min_documents >= 2")
         if not 0 <= self.variable_share < 1:
             raise ValueError("variable_share must be at least 0 and below 1")
 
@@ -68,8 +66,9 @@ def drop_template_lines(
     null and has no lines; one that loses all its lines becomes empty. For `keep_first`, null ids
     come last and a hash of the cells breaks ties. Input columns with the new names are replaced.
     """
-    lines = materialise(_parse(docs, tree, id_col, text_col), "lines")
-    drops = materialise(_lines_to_drop(lines, tree), "drops")
+    texts = docs.select(row_key(docs, id_col), text_of(text_col).alias("text"))
+    lines = materialise(_parse(texts, tree), "lines")
+    drops = materialise(_lines_to_drop(lines, texts, tree), "drops")
 
     dropped = F.coalesce("dropped", F.array().cast("array<int>"))
     rows = keyed_rows(docs, id_col).join(drops, "key", "left")
@@ -86,33 +85,42 @@ def drop_template_lines(
     return unpacked(rows, docs, ["n_lines", "n_dropped"])
 
 
-def _parse(docs: DataFrame, tree: TemplateTree, id_col: str, text_col: str) -> DataFrame:
-    """One row per line with a token: where it stands, its `leaf` and its hashed `fields`."""
-    text = text_of(text_col)
+def _parse(texts: DataFrame, tree: TemplateTree) -> DataFrame:
+    """One row per line with a token: where it stands, its `leaf`, `shape` and hashed `chunks`.
+
+    Lines of one template differ in at most `spare` tokens, so of `spare` + 1 chunks one is equal.
+    """
     place = ["key", "document", "line_no"]
-    texts = docs.select(row_key(docs, id_col), F.xxhash64(text).alias("document"), text.alias("t"))
+    texts = texts.withColumn("document", F.xxhash64("text"))
     lines = texts.select(
-        "key", "document", F.posexplode(F.split("t", "\n")).alias("line_no", "line")
+        "key", "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     ).where(F.col("line").rlike(r"\S"))
-    tokens = F.regexp_extract_all(_masked(F.col("line")), F.lit(WORD), 0)
-    lines = lines.select(*place, tokens.alias("tokens"))
+    lines = lines.select(*place, _tokens(F.col("line")).alias("tokens"))
 
     length = F.array_size("tokens")
     tail = F.greatest(length - tree.depth, F.lit(0)).cast("long")
-    count = F.greatest(F.least(tail, F.lit(tree.max_fields)), F.lit(1))
+    lines = lines.withColumns({"tail": tail, "spare": _most_variable_tokens(length, tail, tree)})
 
-    def field(number: Column) -> Column:
-        start, stop = (F.floor(edge * tail / count).cast("int") for edge in (number, number + 1))
-        return F.hash(F.slice("tokens", tree.depth + 1 + start, stop - start))
+    def chunk(number: Column) -> Column:
+        start, stop = (
+            (edge * F.col("tail") / (F.col("spare") + 1)).cast("int")
+            for edge in (number, number + 1)
+        )
+        return F.hash(number, F.slice("tokens", tree.depth + 1 + start, stop - start))
 
     return lines.select(
         *place,
+        "spare",
         F.xxhash64(length, F.slice("tokens", 1, tree.depth)).alias("leaf"),
-        F.transform(F.sequence(F.lit(0), count - 1), field).alias("fields"),
-        _most_variable_fields(length, tail, count, tree).alias("spare"),
+        F.xxhash64("tokens").alias("shape"),
+        F.transform(F.sequence(F.lit(0), "spare"), chunk).alias("chunks"),
     )
 
 
+def _tokens(line: Column) -> Column:
+    return F.regexp_extract_all(_masked(line), F.lit(WORD), 0)
+
+
 def _masked(line: Column) -> Column:
     """A line that is mostly values, such as a row of a table, only matches its own copies."""
     few_values = 2 * F.regexp_count(line, F.lit(_VALUE)) <= word_count(line)
@@ -120,20 +128,20 @@ def _masked(line: Column) -> Column:
     return F.when(maskable, F.regexp_replace(line, _VALUE, _WILDCARD)).otherwise(line)
 
 
-def _most_variable_fields(length: Column, tail: Column, count: Column, tree: TemplateTree):
-    """How many fields may become wildcards. At least one always stays."""
+def _most_variable_tokens(length: Column, tail: Column, tree: TemplateTree) -> Column:
+    """How many tokens may become wildcards. At least one after the leading ones always stays."""
     tokens = F.floor(length * tree.variable_share + 1e-9)
-    return F.least(F.floor(tokens * count / F.greatest(tail, F.lit(1))), count - 1).cast("int")
+    return F.least(tokens, F.greatest(tail - 1, F.lit(0))).cast("int")
 
 
-def _lines_to_drop(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+def _lines_to_drop(lines: DataFrame, texts: DataFrame, tree: TemplateTree) -> DataFrame:
     """The `dropped` line numbers of each `key` that has any."""
     # A template cannot recur more often than its leaf, which rules out most prose at once.
     busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
-    lines = lookup(lines, busy, ["leaf"], "left_semi")
-    lines = materialise(lines.withColumn("shape", F.xxhash64("leaf", "fields")), "candidates")
-    lines = lookup(lines, _templates(lines), ["shape"], "inner")
-    lines = materialise(lines.select("template", "document", "key", "line_no"), "templates")
+    lines = materialise(lookup(lines, busy, ["leaf"], "left_semi"), "busy")
+    lines = lookup(lines, _templates(lines, texts), ["shape"])
+    template = F.coalesce("template", "shape").alias("template")
+    lines = materialise(lines.select(template, "document", "key", "line_no"), "templates")
 
     first = F.min_by("document", F.struct(F.col("key.id").isNull(), "key")).alias("first")
     recurring = (
@@ -147,23 +155,56 @@ def _lines_to_drop(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return dropped.groupBy("key").agg(F.collect_set("line_no").alias("dropped"))
 
 
-def _templates(lines: DataFrame) -> DataFrame:
-    """The `template` of each distinct `shape` of line.
+def _templates(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `template` of each `shape` that shares a chunk with another. The rest match no other.
 
-    A field's support is the number of lines in the leaf with the same value in the same place. The
-    `spare` fields of least support may vary, and do so if they have at most half the support of
-    every other field. Equal lines therefore always share a template.
+    A token's support is the number of lines in the leaf with the same token in the same place. The
+    `spare` tokens of least support may vary, and do so if they have at most half the support of
+    every other token. Equal lines therefore always share a template.
     """
-    shapes = lines.groupBy("shape", "leaf", "spare", "fields").count()
-    fields = shapes.select("*", F.posexplode("fields").alias("place", "value")).drop("fields")
-    node = ["leaf", "place", "value"]
-    supports = fields.groupBy(*node).agg(F.sum("count").alias("support"))
+    shapes = lines.groupBy("shape", "leaf", "spare", "chunks").agg(
+        F.count("*").alias("count"),
+        F.min("key.cells").alias("cells"),
+        F.min_by("line_no", "key.cells").alias("line_no"),
+    )
+    shapes = materialise(shapes, "shapes")
+    shared = _chunks(shapes).groupBy("leaf", "chunk").count().where(F.col("count") > 1)
+    shared = materialise(shared.drop("count"), "shared")
+    # Lines that share no chunk still add to the supports of those in their leaf that do.
+    shapes = lookup(shapes, shared.select("leaf").distinct(), ["leaf"], "left_semi")
+    shapes = materialise(_with_lines(shapes, texts), "compared")
+    similar = lookup(_chunks(shapes), shared, ["leaf", "chunk"], "left_semi")
+    candidates = shapes.join(similar.select("shape").distinct(), "shape", "left_semi")
+
+    supports = _nodes(shapes).groupBy("node").agg(F.sum("count").alias("support"))
+    support = F.coalesce("support", F.lit(1)).alias("support")
     supported = (
-        lookup(fields, supports, node, "inner")
-        .groupBy("shape", "leaf", "spare")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "value", "support"))).alias("fields"))
+        lookup(_nodes(candidates), supports.where(F.col("support") > 1), ["node"])
+        .groupBy("shape", "spare")
+        .agg(F.collect_list(F.struct("node", support)).alias("nodes"))
     )
-    least_fixed = F.sort_array("fields.support")[F.col("spare")]
-    fixed = F.filter("fields", lambda field: 2 * field["support"] > least_fixed)
-    template = F.xxhash64("leaf", fixed["place"], fixed["value"])
-    return supported.select("shape", template.alias("template"))
+    # Behind a generator, the supports are sorted once per line instead of once per token.
+    least_fixed = F.explode(F.array(F.sort_array("nodes.support")[F.col("spare")]))
+    supported = supported.withColumn("least_fixed", least_fixed)
+    fixed = F.filter("nodes", lambda node: 2 * node["support"] > F.col("least_fixed"))
+    return supported.select("shape", F.xxhash64(F.sort_array(fixed["node"])).alias("template"))
+
+
+def _chunks(shapes: DataFrame) -> DataFrame:
+    return shapes.select("shape", "leaf", F.explode("chunks").alias("chunk"))
+
+
+def _with_lines(shapes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add to each shape the `line` that its `cells` and `line_no` point to."""
+    wanted = shapes.groupBy("cells").agg(F.collect_list(F.struct(*shapes.columns)).alias("wanted"))
+    texts = texts.select("key.cells", "text").join(wanted, "cells").dropDuplicates(["cells"])
+    texts = texts.select("wanted", F.split("text", "\n").alias("lines"))
+    line = F.col("lines")[F.col("line_no")].alias("line")
+    return texts.select("lines", F.inline("wanted")).select(*shapes.columns, line)
+
+
+def _nodes(shapes: DataFrame) -> DataFrame:
+    """One row per token of each shape. Its `node` is a hash of the leaf, place and token."""
+    tokens = shapes.select("*", F.posexplode(_tokens(F.col("line"))).alias("place", "token"))
+    node = F.xxhash64("leaf", "place", "token").alias("node")
+    return tokens.select("shape", "spare", "count", node)
