@@ -28,10 +28,14 @@ def without_templates(texts):
         least_fixed = sorted(support[field] for field in fields)[spare]
         template_of[line] = tuple(field for field in fields if 2 * support[field] > least_fixed)
         users[template_of[line]].add(text)
-    return [
-        "\n".join(line for line in text.split("\n") if len(users[template_of.get(line)]) < 5)
-        for text in texts
-    ]
+
+    def stays(text, line):
+        sharing = users[template_of.get(line)]
+        if 2 <= len(sharing) < 5 and len(words_of(line)) > 50:
+            return text == min(sharing, key=texts.index)
+        return len(sharing) < 5
+
+    return ["\n".join(line for line in text.split("\n") if stays(text, line)) for text in texts]
 
 
 def cleaned(docs, **settings):
@@ -88,6 +92,16 @@ def test_repeated_rows_share_their_template_with_the_others(spark):
     assert cleaned(docs.union(docs.where("doc_id = 0"))) == [""] * 6
 
 
+def test_a_long_line_in_a_few_texts_stays_only_in_the_first(spark):
+    pair, four, five = [prose("pair", 51)] * 2, notices(70, (9, 40), 4), notices(80, (9,), 5)
+    shorter = [prose("shorter", 50)] * 4
+    lines = [*pair, *four, *five, *shorter]
+    texts = [f"{prose(n)}\n{line}" for n, line in enumerate(lines)]
+    whole = {0, 2, 11, 12, 13, 14}
+    expected = [text if n in whole else prose(n) for n, text in enumerate(texts)]
+    assert cleaned(documents(spark, texts)) == expected
+
+
 def test_copies_and_repeats_within_a_text_count_once(spark):
     texts = [prose("copied")] * 9 + ["chorus line\n" * 9] + [f"rare\n{prose(n)}" for n in range(4)]
     assert cleaned(documents(spark, texts)) == texts

@@ -36,12 +36,16 @@ class TemplateTree:
     `depth` leading tokens choose the leaf. At most `variable_share` of a line's tokens may turn
     into wildcards by being rare. A template is dropped from `min_documents` different texts on;
     with `keep_first` it stays in the one with the smallest id.
+
+    A line of over `long_tokens` tokens does not recur by chance, so two texts are enough. Below
+    `min_documents` texts it is a shared passage rather than boilerplate, and stays in the first.
     """
 
     depth: int = 2
     variable_share: float = 0.2
     min_documents: int = 5
     keep_first: bool = False
+    long_tokens: int = 50
 
     def __post_init__(self):
         if self.depth < 0 or self.min_documents < 2:
@@ -89,6 +93,7 @@ def _parse(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     """One row per line with a token: where it stands, its `leaf`, `shape` and hashed `chunks`.
 
     Lines of one template differ in at most `spare` tokens, so of `spare` + 1 chunks one is equal.
+    The template recurs if `needed` different texts have it.
     """
     place = ["key", "document", "line_no"]
     texts = texts.withColumn("document", F.xxhash64("text"))
@@ -111,6 +116,7 @@ def _parse(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     return lines.select(
         *place,
         "spare",
+        F.when(length > tree.long_tokens, 2).otherwise(tree.min_documents).alias("needed"),
         F.xxhash64(length, F.slice("tokens", 1, tree.depth)).alias("leaf"),
         F.xxhash64("tokens").alias("shape"),
         F.transform(F.sequence(F.lit(0), "spare"), chunk).alias("chunks"),
@@ -137,21 +143,21 @@ def _most_variable_tokens(length: Column, tail: Column, tree: TemplateTree) -> C
 def _lines_to_drop(lines: DataFrame, texts: DataFrame, tree: TemplateTree) -> DataFrame:
     """The `dropped` line numbers of each `key` that has any."""
     # A template cannot recur more often than its leaf, which rules out most prose at once.
-    busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
+    busy = lines.groupBy("leaf", "needed").count().where(F.col("count") >= F.col("needed"))
     lines = materialise(lookup(lines, busy, ["leaf"], "left_semi"), "busy")
     lines = lookup(lines, _templates(lines, texts), ["shape"])
     template = F.coalesce("template", "shape").alias("template")
-    lines = materialise(lines.select(template, "document", "key", "line_no"), "templates")
+    lines = materialise(lines.select(template, "needed", "document", "key", "line_no"), "templates")
 
     first = F.min_by("document", F.struct(F.col("key.id").isNull(), "key")).alias("first")
     recurring = (
-        lines.groupBy("template")
+        lines.groupBy("template", "needed")
         .agg(F.count_distinct("document").alias("documents"), first)
-        .where(F.col("documents") >= tree.min_documents)
+        .where(F.col("documents") >= F.col("needed"))
     )
     dropped = lookup(lines, recurring, ["template"], "inner")
-    if tree.keep_first:
-        dropped = dropped.where(F.col("document") != F.col("first"))
+    stays_once = F.lit(tree.keep_first) | (F.col("documents") < tree.min_documents)
+    dropped = dropped.where(~stays_once | (F.col("document") != F.col("first")))
     return dropped.groupBy("key").agg(F.collect_set("line_no").alias("dropped"))
 
 
