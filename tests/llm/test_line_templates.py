@@ -8,32 +8,40 @@ from tillscore.llm import queries
 from tillscore.llm.line_templates import TemplateTree, drop_template_lines
 
 
-def parse(line):
+def parse(line, loose):
     tokens = words_of(line)
     masked = ["<*>" if re.search("[0-9@/]", token) else token for token in tokens]
-    if 2 * sum(a != b for a, b in zip(tokens, masked)) <= len(tokens):
+    few_values = 2 * sum(a != b for a, b in zip(tokens, masked)) <= len(tokens)
+    if few_values or any(map(str.isalpha, masked[0])):
         tokens = masked
     tail = tokens[2:]
     leaf = (len(tokens), *tokens[:2])
     fields = [(leaf, place, token) for place, token in enumerate(tokens)]
+    if loose and len(tokens) < 10:
+        return fields, min(len(tokens) // 2, len(tail))
     return fields, min(len(tokens) // 5, max(len(tail) - 1, 0))
 
 
-def without_templates(texts):
+def texts_sharing(texts, loose):
     lines = [(text, line) for text in texts for line in text.split("\n") if words_of(line)]
-    support = Counter(field for _, line in lines for field in parse(line)[0])
+    support = Counter(field for _, line in lines for field in parse(line, loose)[0])
     template_of, users = {}, defaultdict(set)
     for text, line in lines:
-        fields, spare = parse(line)
+        fields, spare = parse(line, loose)
         least_fixed = sorted(support[field] for field in fields)[spare]
         template_of[line] = tuple(field for field in fields if 2 * support[field] > least_fixed)
         users[template_of[line]].add(text)
+    return {line: users[template] for line, template in template_of.items()}
+
+
+def without_templates(texts):
+    strict, loose = texts_sharing(texts, loose=False), texts_sharing(texts, loose=True)
 
     def stays(text, line):
-        sharing = users[template_of.get(line)]
+        sharing = strict.get(line, ())
         if 2 <= len(sharing) < 5 and len(words_of(line)) > 50:
             return text == min(sharing, key=texts.index)
-        return len(sharing) < 5
+        return len(sharing) < 5 and len(loose.get(line, ())) < 50
 
     return ["\n".join(line for line in text.split("\n") if stays(text, line)) for text in texts]
 
@@ -102,6 +110,22 @@ def test_a_long_line_in_a_few_texts_stays_only_in_the_first(spark):
     assert cleaned(documents(spark, texts)) == expected
 
 
+def test_values_after_a_leading_word_are_masked_however_many(spark):
+    rows = [f"{n} apples 1{n} 2{n}\n| {n} 1{n} 2{n}" for n in range(5)]
+    texts = [f"Updated 2024-03-1{n} 10:0{n}\n{row}\nPage {n} / 9" for n, row in enumerate(rows)]
+    assert cleaned(documents(spark, texts)) == rows
+
+
+def test_half_of_a_short_line_may_vary_if_many_texts_have_it(spark):
+    # The bylines and their names are made up for the test.
+    stays = [f"It was {prose(n, 5)}" + (f"\nAsk for {prose(n, 1)}" if n else "") for n in range(50)]
+    texts = [
+        f"Posted by {prose(n, 1)}\n{rest}\nPosted by {prose(n, 2)} in the forum"
+        for n, rest in enumerate(stays)
+    ]
+    assert cleaned(documents(spark, texts)) == stays
+
+
 def test_copies_and_repeats_within_a_text_count_once(spark):
     texts = [prose("copied")] * 9 + ["chorus line\n" * 9] + [f"rare\n{prose(n)}" for n in range(4)]
     assert cleaned(documents(spark, texts)) == texts

@@ -26,6 +26,7 @@ from tillscore.storage.workspace import materialise
 
 _WILDCARD = "<*>"
 _VALUE_MARKS = "0-9@/"
+_LEADING_WORD = rf"^\s*+(?=\S*?\p{{L}})[^\s{_VALUE_MARKS}]++(?!\S)"
 _VALUE = rf"(?<!\S)[^\s{_VALUE_MARKS}]*+[{_VALUE_MARKS}]\S*"
 
 
@@ -39,6 +40,9 @@ class TemplateTree:
 
     A line of over `long_tokens` tokens does not recur by chance, so two texts are enough. Below
     `min_documents` texts it is a shared passage rather than boilerplate, and stays in the first.
+
+    A line of under `short_tokens` tokens may also vary in up to half of them. Short sentences
+    agree that far by chance, so such a template is dropped only from `common_documents` texts on.
     """
 
     depth: int = 2
@@ -46,6 +50,8 @@ class TemplateTree:
     min_documents: int = 5
     keep_first: bool = False
     long_tokens: int = 50
+    short_tokens: int = 10
+    common_documents: int = 50
 
     def __post_init__(self):
         if self.depth < 0 or self.min_documents < 2:
@@ -90,7 +96,7 @@ def drop_template_lines(
 
 
 def _parse(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """One row per line with a token: where it stands, its `leaf`, `shape` and hashed `chunks`.
+    """One row per line and rule: where the line stands, its `leaf`, `shape` and hashed `chunks`.
 
     Lines of one template differ in at most `spare` tokens, so of `spare` + 1 chunks one is equal.
     The template recurs if `needed` different texts have it.
@@ -104,7 +110,7 @@ def _parse(texts: DataFrame, tree: TemplateTree) -> DataFrame:
 
     length = F.array_size("tokens")
     tail = F.greatest(length - tree.depth, F.lit(0)).cast("long")
-    lines = lines.withColumns({"tail": tail, "spare": _most_variable_tokens(length, tail, tree)})
+    lines = lines.select("*", tail.alias("tail"), F.inline_outer(_rules(length, tail, tree)))
 
     def chunk(number: Column) -> Column:
         start, stop = (
@@ -116,9 +122,9 @@ def _parse(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     return lines.select(
         *place,
         "spare",
-        F.when(length > tree.long_tokens, 2).otherwise(tree.min_documents).alias("needed"),
-        F.xxhash64(length, F.slice("tokens", 1, tree.depth)).alias("leaf"),
-        F.xxhash64("tokens").alias("shape"),
+        "needed",
+        F.xxhash64("spare", length, F.slice("tokens", 1, tree.depth)).alias("leaf"),
+        F.xxhash64("spare", "tokens").alias("shape"),
         F.transform(F.sequence(F.lit(0), "spare"), chunk).alias("chunks"),
     )
 
@@ -128,16 +134,27 @@ def _tokens(line: Column) -> Column:
 
 
 def _masked(line: Column) -> Column:
-    """A line that is mostly values, such as a row of a table, only matches its own copies."""
+    """A line of mostly values that no word leads, such as a table row, only matches its copies."""
     few_values = 2 * F.regexp_count(line, F.lit(_VALUE)) <= word_count(line)
-    maskable = line.rlike(f"[{_VALUE_MARKS}]") & few_values
+    maskable = line.rlike(f"[{_VALUE_MARKS}]") & (line.rlike(_LEADING_WORD) | few_values)
     return F.when(maskable, F.regexp_replace(line, _VALUE, _WILDCARD)).otherwise(line)
 
 
-def _most_variable_tokens(length: Column, tail: Column, tree: TemplateTree) -> Column:
-    """How many tokens may become wildcards. At least one after the leading ones always stays."""
-    tokens = F.floor(length * tree.variable_share + 1e-9)
-    return F.least(tokens, F.greatest(tail - 1, F.lit(0))).cast("int")
+def _rules(length: Column, tail: Column, tree: TemplateTree) -> Column:
+    """How many tokens of a line are `spare`, so may vary, and how many texts are then `needed`.
+
+    A short line has a second, looser rule. It is dropped if it recurs under either.
+    """
+
+    def rule(spare: Column, needed: Column) -> Column:
+        return F.struct(spare.cast("int").alias("spare"), needed.alias("needed"))
+
+    few = F.least(F.floor(length * tree.variable_share + 1e-9), F.greatest(tail - 1, F.lit(0)))
+    half = F.least(F.floor(length / 2), tail)
+    strict = rule(few, F.when(length > tree.long_tokens, 2).otherwise(tree.min_documents))
+    loose = rule(half, F.lit(max(tree.common_documents, tree.min_documents)))
+    is_short = (length < tree.short_tokens) & (half > few)
+    return F.when(is_short, F.array(strict, loose)).otherwise(F.array(strict))
 
 
 def _lines_to_drop(lines: DataFrame, texts: DataFrame, tree: TemplateTree) -> DataFrame:
