@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch results, however rows arrive and wherever a job is stopped."""
 
 import random
+import re
 from datetime import datetime
 from itertools import count
 
@@ -11,6 +12,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     checkout,
+    configured,
     fee,
     read_table,
     tuples,
@@ -83,6 +85,23 @@ def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path)
 
 
+@pytest.fixture
+def shuffled(spark, monkeypatch, capsys):
+    """The number of rows in each shuffle that leads to a written table."""
+    frame, counts = type(spark.range(0)), []
+    writer = frame.write.fget
+
+    def measure_and_write(rows):
+        rows.collect()
+        rows.explain("formatted")
+        stages = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+        counts.extend(map(float, stages))
+        return writer(rows)
+
+    monkeypatch.setattr(frame, "write", property(measure_and_write))
+    return counts
+
+
 def crash_after_a_commit(monkeypatch, job):
     """Stop a job between writing a table and recording the batch, so that the batch comes again."""
     commit = VersionedFolder.commit
@@ -159,6 +178,33 @@ def test_a_signup_matches_up_to_an_hour_away_in_another_week(inbox):
         assert [str(at) for (at,) in tuples(inbox.matches(), "fee_at")] == times[1:]
 
 
+def test_a_checkout_is_shuffled_once_when_signups_are_not_broadcast(spark, inbox, shuffled):
+    sales = [checkout(receipt_id=str(number)) for number in range(5000)]
+    inbox.deliver(checkouts=sales, fee_lines=[fee(receipt=number) for number in range(1, 21)])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert inbox.matches().count() == 20
+    assert 5000 <= sum(shuffled) < 5500
+
+
+def test_a_small_batch_shuffles_only_its_own_receipts(inbox, shuffled):
+    sales = [checkout(receipt_id=str(number)) for number in range(1, 2001)]
+    fees = [fee(receipt=number) for number in range(1, 2001)]
+    assert inbox.deliver(checkouts=sales[1:], fee_lines=fees[:-1]).matches().count() == 1998
+    shuffled.clear()
+    assert inbox.deliver(checkouts=sales[:2], fee_lines=fees[-2:]).matches().count() == 2000
+    assert 0 < sum(shuffled) < 50
+
+
+def test_a_large_batch_matches_earlier_rows_once(inbox):
+    before, after = "2024-03-05 23:45:00", "2024-03-06 00:15:00"
+    sales = [checkout(at=before, receipt_id=str(number)) for number in range(1, 120_000)]
+    fees = [fee(receipt=number, at=after) for number in range(1, 5)]
+    inbox.deliver(checkouts=[sales[0], sales[2]], fee_lines=fees[1:3])
+    assert tuples(inbox.matches(), "receipt_id") == [("3",)]
+    inbox.deliver(checkouts=sales[1:], fee_lines=[fees[0], *fees[2:]])
+    assert tuples(inbox.matches(), "receipt_id") == [("1",), ("2",), ("3",), ("4",)]
+
+
 def test_a_refresh_publishes_all_that_a_run_does(spark, inbox, data_dir, monkeypatch, tmp_path):
     files = {table: read_table(data_dir, table)[::-1] for table in PARSERS}
     inbox.deliver(**{table: rows[0::2] for table, rows in files.items()}).refresh()

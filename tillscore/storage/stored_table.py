@@ -63,9 +63,14 @@ class StoredTable:
         values = rows.select(self._partition_by).distinct()
         return [row[0] for row in values.select(values[0].cast("string")).collect()]
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add rows, and return a scan of what was added."""
-        written = self._write(rows, [], batch)
+    def append(
+        self, rows: DataFrame, batch: str | None = None, rebalance: bool = True
+    ) -> DataFrame:
+        """Add rows, and return a scan of what was added.
+
+        Without `rebalance` they are not shuffled, and each task writes a file per partition.
+        """
+        written = self._write(rows, [], batch, rebalance=rebalance)
         self._combine_full_tiers()
         return self._scan(written)
 
@@ -116,14 +121,19 @@ class StoredTable:
         return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*self.columns)
 
     def _write(
-        self, rows: DataFrame, superseded: list[str], batch: str | None, tier: int = 0
+        self,
+        rows: DataFrame,
+        superseded: list[str],
+        batch: str | None,
+        tier: int = 0,
+        rebalance: bool = True,
     ) -> list[str]:
         current = self._folder.current()
         batches = current.get("batches", [])
         if batch in batches:
             return []
         version = self._folder.next_version()
-        written = self._write_files(rows.select(*self.columns), version)
+        written = self._write_files(rows.select(*self.columns), version, rebalance)
         folders = sorted(set(current.get("folders", [])) - set(superseded)) + written
         tiers = current.get("tiers", {}) | dict.fromkeys(written, tier)
         self._folder.commit(
@@ -134,13 +144,13 @@ class StoredTable:
         )
         return written
 
-    def _write_files(self, rows: DataFrame, version: str) -> list[str]:
+    def _write_files(self, rows: DataFrame, version: str, rebalance: bool) -> list[str]:
         path = f"{self._folder.path}/{version}"
         if self._partition_by is None:
             rows.write.parquet(path)
             return [version]
         # Rebalancing gives each partition few files and still splits a large one between tasks.
-        balanced = rows.hint("rebalance", self._partition_by)
+        balanced = rows.hint("rebalance", self._partition_by) if rebalance else rows
         balanced.write.parquet(path, partitionBy=self._partition_by)
         names = files.list_names(self._spark, path, f"{self._partition_by}=")
         return [f"{version}/{name}" for name in names]

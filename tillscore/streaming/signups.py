@@ -15,6 +15,9 @@ from tillscore.streaming.arrivals import catch_up
 # A fee and a checkout with one receipt number belong together if they are at most this far apart.
 MATCH_SECONDS = HOUR
 
+# The receipts of a batch of at most this many rows are broadcast, to pick out their sign-ups.
+_SMALL_BATCH_ROWS = 100_000
+
 _RECEIPT = ["store_id", "receipt_id"]
 _EVENT = ["is_fee", *_RECEIPT, "staff", "at", "seconds"]
 _EVENT_SCHEMA = (
@@ -48,8 +51,9 @@ def update_signup_matches(checkouts: DataFrame, fee_lines: DataFrame, job_dir: s
     """Append each distinct match of a sign-up with its checkout, whichever of them comes last.
 
     Either side may wait for any time, so a stream-to-stream join would hold every checkout in its
-    state. Both sides are stored by day instead, each row once. Of the days that a batch is near,
-    only the receipts that are in the batch and have a sign-up go on to the join.
+    state. Both sides are stored by day instead, each row once and without a shuffle. A batch's
+    checkouts are shuffled once, to find those whose receipt has a sign-up. Only these and the
+    batch's sign-ups are looked up among the stored rows and go on to the join.
     """
     spark = checkouts.sparkSession
     events = StoredTable(spark, f"{job_dir}/events", _EVENT_SCHEMA, "day")
@@ -60,15 +64,14 @@ def update_signup_matches(checkouts: DataFrame, fee_lines: DataFrame, job_dir: s
         if batch in events.batches():
             landed = events.read().where(in_batch)
         else:
-            landed = events.append(rows.withColumn("batch", F.lit(batch)), batch)
-        reach = interval(MATCH_SECONDS)
-        days = F.explode(F.array(date_of(F.col("at") - reach), date_of(F.col("at") + reach)))
-        near = events.read(events.partitions_of(landed.select(days.alias("day"))))
+            landed = events.append(rows.withColumn("batch", F.lit(batch)), batch, rebalance=False)
+        near = events.read(events.partitions_of(_days_in_reach(landed)))
 
-        fees = materialise(lookup(near.where("is_fee"), landed, _RECEIPT, "left_semi"), "fees")
-        sales = lookup(near.where("NOT is_fee"), fees, _RECEIPT, "left_semi")
+        arrived = materialise(_with_a_signup(landed, near.where("is_fee")), "arrived")
+        earlier = _on_same_receipts(near.where(~in_batch), arrived)
+        both = arrived.withColumn("is_new", F.lit(True)).union(earlier.select("*", F.lit(False)))
         # An event that an earlier batch also brought has been matched already.
-        distinct = fees.unionByName(sales).groupBy(*_EVENT).agg(F.every(in_batch).alias("is_new"))
+        distinct = both.groupBy(*_EVENT).agg(F.every("is_new").alias("is_new"))
         involved = materialise(distinct, "events")
         new, old = involved.where("is_new"), involved.where("NOT is_new")
         matches.append(_matches(new, involved).union(_matches(old, new)), batch)
@@ -86,6 +89,34 @@ def _as_events(checkouts: DataFrame, fee_lines: DataFrame) -> DataFrame:
     return where_known(sales.union(fees), "at").withColumn("day", date_of(F.col("at")))
 
 
+def _days_in_reach(events: DataFrame) -> DataFrame:
+    """Each event's receipt, with the one or two days on which its matches and repeats can lie."""
+    at, reach = F.col("at"), interval(MATCH_SECONDS)
+    days = F.array_distinct(F.array(date_of(at - reach), date_of(at + reach)))
+    return events.select(*_RECEIPT, F.explode(days).alias("day"))
+
+
+def _with_a_signup(landed: DataFrame, signups: DataFrame) -> DataFrame:
+    """A batch's fees, and those of its checkouts whose receipt is among `signups`."""
+    receipts = signups.select(*_RECEIPT)
+    if landed.count() <= _SMALL_BATCH_ROWS:
+        receipts = receipts.join(F.broadcast(landed.select(*_RECEIPT)), _RECEIPT, "left_semi")
+    events = landed.select(*_EVENT)
+    # The receipts grow with the chain, so each task hashes its share, and no checkout is sorted.
+    sales = events.where("NOT is_fee").join(receipts.hint("shuffle_hash"), _RECEIPT, "left_semi")
+    return events.where("is_fee").unionByName(sales)
+
+
+def _on_same_receipts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored events that an arrived one may match or repeat.
+
+    Days on which nothing is stored are left out first, so that the rest can often be broadcast.
+    """
+    days = F.broadcast(stored.select("day").distinct())
+    wanted = materialise(_days_in_reach(arrived).join(days, "day").distinct(), "receipts")
+    return stored.join(wanted, [*_RECEIPT, "day"], "left_semi").select(*_EVENT)
+
+
 def _matches(fees: DataFrame, checkouts: DataFrame) -> DataFrame:
     """Joining on a slot of time too keeps a much-used receipt number from pairing all its uses."""
     reach, slot_seconds = interval(MATCH_SECONDS), 2 * MATCH_SECONDS
