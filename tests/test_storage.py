@@ -77,6 +77,14 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert table.read([MONDAY]).inputFiles() == untouched
 
 
+def test_the_folders_name_the_partitions_that_hold_rows(spark, tmp_path):
+    schema = "week date, total bigint"
+    table = StoredTable(spark, str(tmp_path), schema, partition_by="week")
+    assert table.partitions() == set()
+    table.append(spark.createDataFrame([(MONDAY, 1), (None, 2)], schema))
+    assert table.partitions() == set(table.partitions_of(table.read())) == {"2024-03-04", None}
+
+
 @pytest.mark.parametrize("partition_by, folders", [(None, 2), ("late", 3)])
 def test_many_appends_leave_few_folders_and_every_row(
     spark, tmp_path, monkeypatch, partition_by, folders

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from datetime import datetime
 from itertools import count
 
@@ -102,6 +103,25 @@ def shuffled(spark, monkeypatch, capsys):
     return counts
 
 
+@pytest.fixture
+def passes(spark, monkeypatch):
+    """For each folder, the number of counts, collects and writes whose scans list it."""
+    frame, folders = type(spark.range(0)), Counter()
+
+    def noting(action):
+        def note_and_run(rows):
+            files = (uri.rpartition("/job/")[2] for uri in rows.inputFiles())
+            folders.update({file.rpartition("/")[0] for file in files})
+            return action(rows)
+
+        return note_and_run
+
+    monkeypatch.setattr(frame, "count", noting(frame.count))
+    monkeypatch.setattr(frame, "collect", noting(frame.collect))
+    monkeypatch.setattr(frame, "write", property(noting(frame.write.fget)))
+    return folders
+
+
 def crash_after_a_commit(monkeypatch, job):
     """Stop a job between writing a table and recording the batch, so that the batch comes again."""
     commit = VersionedFolder.commit
@@ -205,6 +225,38 @@ def test_a_large_batch_matches_earlier_rows_once(inbox):
     assert tuples(inbox.matches(), "receipt_id") == [("1",), ("2",), ("3",), ("4",)]
 
 
+def test_matching_does_not_read_rows_to_count_them_or_list_their_days(inbox, passes):
+    days = ["2024-03-04", "2024-03-05", "2024-03-06"]
+    sales = [checkout(at=f"{day} 10:00:00", receipt_id=day) for day in days]
+    inbox.deliver(checkouts=sales[:2]).matches()
+    assert [passes[f"events/version=1/day={day}"] for day in days[:2]] == [1, 1]
+    passes.clear()
+    matches = inbox.deliver(checkouts=sales[2:], fee_lines=[fee(receipt=days[1])]).matches()
+    assert tuples(matches, "receipt_id") == [(days[1],)]
+    assert passes["events/version=1/day=2024-03-04"] == 0
+    # A stored day in reach is searched for sign-ups, and then for the batch's receipts.
+    assert passes["events/version=1/day=2024-03-05"] == 2
+
+
+def test_old_and_new_uses_of_one_receipt_are_paired_once(inbox):
+    before, after = "2024-03-05 23:45:00", "2024-03-06 00:15:00"
+    sales = [checkout(name, None, after, receipt_id="MANUAL") for name in (None, "Bo")]
+    fees = [fee(name, "MANUAL", before) for name in (None, "Di")]
+    assert inbox.deliver(checkouts=sales[:1] * 2, fee_lines=fees[:1]).matches().count() == 1
+    matches = inbox.deliver(checkouts=sales * 2, fee_lines=fees * 2).matches()
+    pairs = [("Di", "Bo"), ("Di", "nan"), ("nan", "Bo"), ("nan", "nan")]
+    assert tuples(matches, "fee_staff", "checkout_staff") == pairs
+
+
+def test_matching_gets_past_empty_batches_and_reaches_the_ends_of_the_calendar(inbox):
+    times = ["0001-01-01 00:10:00", "9999-12-31 23:50:00"]
+    assert inbox.deliver(fee_lines=[fee(at=at) for at in times]).matches().isEmpty()
+    inbox.deliver(checkouts=[], fee_lines=[fee(receipt=None), fee(at=None)])
+    inbox.deliver(checkouts=[checkout(), checkout(at="soon", receipt_id="1")])
+    inbox.deliver(checkouts=[checkout(at=at, receipt_id="1") for at in times])
+    assert tuples(inbox.matches().selectExpr("string(fee_at)")) == [(at,) for at in times]
+
+
 def test_a_refresh_publishes_all_that_a_run_does(spark, inbox, data_dir, monkeypatch, tmp_path):
     files = {table: read_table(data_dir, table)[::-1] for table in PARSERS}
     inbox.deliver(**{table: rows[0::2] for table, rows in files.items()}).refresh()

@@ -58,6 +58,11 @@ class StoredTable:
         folders = self.folders() if partitions is None else self._folders_of(partitions)
         return self._scan(folders)
 
+    def partitions(self) -> set[str | None]:
+        """The partitions that hold rows, as text. Their folders name them, so no row is read."""
+        names = map(self._partition_of, self.folders())
+        return {None if name == _NULL_PARTITION else name for name in names}
+
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions into which the rows fall, as text."""
         values = rows.select(self._partition_by).distinct()

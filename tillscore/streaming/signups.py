@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillscore.functions.clock import HOUR, date_of, interval, time_slot
@@ -60,21 +60,20 @@ def update_signup_matches(checkouts: DataFrame, fee_lines: DataFrame, job_dir: s
     matches = StoredTable(spark, f"{job_dir}/matches", _MATCH_SCHEMA)
 
     def match(rows: DataFrame, batch: str) -> None:
-        in_batch = F.col("batch") == batch
-        if batch in events.batches():
-            landed = events.read().where(in_batch)
-        else:
-            landed = events.append(rows.withColumn("batch", F.lit(batch)), batch, rebalance=False)
-        near = events.read(events.partitions_of(_days_in_reach(landed)))
-
-        arrived = materialise(_with_a_signup(landed, near.where("is_fee")), "arrived")
-        earlier = _on_same_receipts(near.where(~in_batch), arrived)
-        both = arrived.withColumn("is_new", F.lit(True)).union(earlier.select("*", F.lit(False)))
+        days_so_far = events.partitions()
+        landed, size, days = _store(events, rows, batch)
+        stored_days = sorted(days_so_far.intersection(days))
+        near = events.read(days)
+
+        arrived = materialise(_with_a_signup(landed, size, near.where("is_fee")), "arrived")
+        involved = arrived.withColumn("is_new", F.lit(True))
+        if stored_days:
+            earlier = near.where(F.col("batch") != batch)
+            old = _on_same_receipts(events, earlier, arrived, stored_days)
+            involved = involved.union(old.withColumn("is_new", F.lit(False)))
         # An event that an earlier batch also brought has been matched already.
-        distinct = both.groupBy(*_EVENT).agg(F.every("is_new").alias("is_new"))
-        involved = materialise(distinct, "events")
-        new, old = involved.where("is_new"), involved.where("NOT is_new")
-        matches.append(_matches(new, involved).union(_matches(old, new)), batch)
+        distinct = involved.groupBy(*_EVENT).agg(F.every("is_new").alias("is_new"))
+        matches.append(_matches(materialise(distinct, "events"), stored_days), batch)
 
     catch_up(_as_events(checkouts, fee_lines), job_dir, match)
     return matches.read()
@@ -89,17 +88,41 @@ def _as_events(checkouts: DataFrame, fee_lines: DataFrame) -> DataFrame:
     return where_known(sales.union(fees), "at").withColumn("day", date_of(F.col("at")))
 
 
+def _store(events: StoredTable, rows: DataFrame, batch: str) -> tuple[DataFrame, int, list[str]]:
+    """Store a batch once. Return a scan of it, its number of rows and the days in its reach.
+
+    The latter two are gathered during the write. Only a replayed batch is read for them.
+    """
+    first, last = map(F.collect_set, _first_and_last_day())
+    days = F.array_union(first, last).cast("array<string>")
+    figures = [F.count("*").alias("size"), days.alias("days")]
+    if batch in events.batches():
+        landed = events.read().where(F.col("batch") == batch)
+        found = landed.agg(*figures).first()
+    else:
+        written = Observation()
+        labelled = rows.withColumn("batch", F.lit(batch)).observe(written, *figures)
+        landed = events.append(labelled, batch, rebalance=False)
+        found = written.get
+    return landed, found["size"], found["days"]
+
+
+def _first_and_last_day() -> tuple[Column, Column]:
+    """The days, often the same, on which an event's matches and repeats can lie."""
+    at, reach = F.col("at"), interval(MATCH_SECONDS)
+    return date_of(at - reach), date_of(at + reach)
+
+
 def _days_in_reach(events: DataFrame) -> DataFrame:
     """Each event's receipt, with the one or two days on which its matches and repeats can lie."""
-    at, reach = F.col("at"), interval(MATCH_SECONDS)
-    days = F.array_distinct(F.array(date_of(at - reach), date_of(at + reach)))
+    days = F.array_distinct(F.array(*_first_and_last_day()))
     return events.select(*_RECEIPT, F.explode(days).alias("day"))
 
 
-def _with_a_signup(landed: DataFrame, signups: DataFrame) -> DataFrame:
+def _with_a_signup(landed: DataFrame, size: int, signups: DataFrame) -> DataFrame:
     """A batch's fees, and those of its checkouts whose receipt is among `signups`."""
     receipts = signups.select(*_RECEIPT)
-    if landed.count() <= _SMALL_BATCH_ROWS:
+    if size <= _SMALL_BATCH_ROWS:
         receipts = receipts.join(F.broadcast(landed.select(*_RECEIPT)), _RECEIPT, "left_semi")
     events = landed.select(*_EVENT)
     # The receipts grow with the chain, so each task hashes its share, and no checkout is sorted.
@@ -107,38 +130,52 @@ def _with_a_signup(landed: DataFrame, signups: DataFrame) -> DataFrame:
     return events.where("is_fee").unionByName(sales)
 
 
-def _on_same_receipts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _on_same_receipts(
+    events: StoredTable, stored: DataFrame, arrived: DataFrame, stored_days: list[str]
+) -> DataFrame:
     """The stored events that an arrived one may match or repeat.
 
     Days on which nothing is stored are left out first, so that the rest can often be broadcast.
+    Days on which no receipt is wanted are not read.
     """
-    days = F.broadcast(stored.select("day").distinct())
-    wanted = materialise(_days_in_reach(arrived).join(days, "day").distinct(), "receipts")
-    return stored.join(wanted, [*_RECEIPT, "day"], "left_semi").select(*_EVENT)
+    on_stored_days = _days_in_reach(arrived).where(F.col("day").isin(stored_days))
+    wanted = materialise(on_stored_days.distinct(), "receipts")
+    searched = stored.where(F.col("day").isin(events.partitions_of(wanted)))
+    return searched.join(wanted, [*_RECEIPT, "day"], "left_semi").select(*_EVENT)
 
 
-def _matches(fees: DataFrame, checkouts: DataFrame) -> DataFrame:
-    """Joining on a slot of time too keeps a much-used receipt number from pairing all its uses."""
+def _matches(events: DataFrame, stored_days: list[str]) -> DataFrame:
+    """The matches among the events in which the fee or the checkout `is_new`.
+
+    Joining on a slot of time too keeps a much-used receipt number from pairing all its uses, and
+    joining on whether the fee is new keeps it from pairing its earlier uses again. Every checkout
+    meets the new fees. Only a new one in reach of `stored_days` also meets the old ones.
+    """
     reach, slot_seconds = interval(MATCH_SECONDS), 2 * MATCH_SECONDS
     at = F.col("at")
-    sales = checkouts.where("NOT is_fee").select(
+    first, last = _first_and_last_day()
+    meets_old_fees = F.col("is_new") & (first.isin(stored_days) | last.isin(stored_days))
+    fees_to_meet = F.when(meets_old_fees, F.lit([True, False])).otherwise(F.lit([True]))
+    sales = events.where("NOT is_fee").select(
         "store_id",
         "receipt_id",
         time_slot(at, slot_seconds).alias("slot"),
+        F.explode(fees_to_meet).alias("fee_is_new"),
         F.col("staff").alias("checkout_staff"),
         at.alias("completed_at"),
         "seconds",
     )
     slots = F.array(time_slot(at - reach, slot_seconds), time_slot(at + reach, slot_seconds))
-    signups = fees.where("is_fee").select(
+    signups = events.where("is_fee").select(
         "store_id",
         "receipt_id",
         F.explode(slots).alias("slot"),
+        F.col("is_new").alias("fee_is_new"),
         F.col("staff").alias("fee_staff"),
         at.alias("fee_at"),
     )
     return (
-        lookup(signups, sales, ["store_id", "receipt_id", "slot"], "inner")
+        lookup(signups, sales, ["store_id", "receipt_id", "slot", "fee_is_new"], "inner")
         .where(F.col("completed_at").between(F.col("fee_at") - reach, F.col("fee_at") + reach))
-        .drop("slot")
+        .drop("slot", "fee_is_new")
     )
