@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import count
 
 import pytest
@@ -190,6 +190,24 @@ def test_a_late_checkout_joins_shifts_of_different_weeks(inbox, late):
     assert tuples(joined, "shift_start", "shift_end", "txns") == [(first, last, 3)]
 
 
+def test_shifts_read_the_pieces_and_the_weeks_they_rewrite_once(inbox, passes):
+    inbox.deliver(checkouts=[checkout(at="2024-03-05 10:00:00")]).shifts()
+    shifts = inbox.deliver(checkouts=[checkout(at="2024-03-05 11:00:00")]).shifts()
+    assert [times for folder, times in passes.items() if "shift-pieces" in folder] == [1, 1]
+    assert passes["shifts/version=1/week_start=2024-03-04"] == 1
+    assert tuples(shifts, "txns") == [(2,)]
+
+
+def test_a_shift_of_several_weeks_grows_after_batches_without_a_time(inbox):
+    start = datetime(2024, 2, 4, 23)
+    times = [start + timedelta(hours=2 * step) for step in range(200)]
+    inbox.deliver(checkouts=[checkout(None, at=at) for at in times[:-1]])
+    inbox.deliver(checkouts=[]).deliver(checkouts=[checkout(at=None), checkout(at="soon")])
+    assert tuples(inbox.shifts()) == [(1, "nan", start, times[-2], 199, 199)]
+    inbox.deliver(checkouts=[checkout(None, None, times[-1])] * 2)
+    assert tuples(inbox.shifts()) == [(1, "nan", start, times[-1], 201, 199)]
+
+
 def test_a_signup_matches_up_to_an_hour_away_in_another_week(inbox):
     times = ["2024-03-10 23:29:59", "2024-03-10 23:30:00", "2024-03-11 01:30:00"]
     assert inbox.deliver(fee_lines=[fee(at=at) for at in times]).matches().isEmpty()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillscore.functions.clock import interval, week_of
@@ -29,9 +29,10 @@ def update_shifts(
     shifts = StoredTable(checkouts.sparkSession, f"{job_dir}/shifts", _SCHEMA, "week_start")
 
     def absorb(rows: DataFrame, batch: str) -> None:
-        pieces = materialise(_with_weeks(shift_pieces(rows, settings)), "shift-pieces")
-        new_weeks = shifts.partitions_of(pieces)
-        neighbours = shifts.read().where(_reaches_any(new_weeks))
+        pieces, new_weeks = _set_aside(_with_weeks(shift_pieces(rows, settings)))
+        # The batch's own weeks are rewritten in any case, so only the others are searched.
+        others = shifts.read(shifts.partitions().difference(new_weeks))
+        neighbours = others.where(_reaches_any(new_weeks))
         weeks = {*new_weeks, *shifts.partitions_of(neighbours)}
         joined = join_into_shifts(shifts.read(weeks).unionByName(pieces))
         shifts.replace(_with_weeks(joined), batch, weeks)
@@ -40,6 +41,14 @@ def update_shifts(
     return shifts.read().drop("week_start", "reach_from", "reach_to")
 
 
+def _set_aside(pieces: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Write pieces to a scratch table. Return a scan of it, and the weeks seen while writing."""
+    written = Observation()
+    weeks = F.collect_set("week_start").cast("array<string>").alias("weeks")
+    scan = materialise(pieces.observe(written, weeks), "shift-pieces")
+    return scan, written.get["weeks"]
+
+
 def _with_weeks(shifts: DataFrame) -> DataFrame:
     """Add the week that stores a shift, and the first and last week whose checkouts could join it.
 
