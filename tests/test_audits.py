@@ -89,6 +89,20 @@ def test_overlaps_are_found_across_midnight_and_touching_is_not_one(spark, land)
     assert tuples(overlaps) == [(1, "Nested", 3, 2, 2), (1, "Touching", 2, 0, 1)]
 
 
+def test_overlaps_ignore_repeats_and_untimed_rows_but_not_missing_keys(spark, land):
+    # Both of the first two durations round to 60 seconds, and cross from one slot into the next.
+    timed = [(1, "03:00:30"), (1.001, "03:00:30"), (0.25, "03:00:30"), (1, "02:59:30")]
+    untimed = [(None, "03:00:30"), (0, "03:00:30"), (31, "03:00:30"), (1, "soon")]
+    rows = [
+        checkout(None, minutes, f"2024-03-05 {end}", store_id=store)
+        for store in (None, 1)
+        for minutes, end in timed + untimed
+    ]
+    folder = land(checkouts=[*rows * 3, checkout("Ada", at=None)])
+    overlaps = queries.overlapping_checkouts(spark, folder)
+    assert set(tuples(overlaps)) == {(None, "nan", 3, 2, 2), (1, "nan", 3, 2, 2)}
+
+
 def test_unreadable_cells_are_set_aside_with_their_rows(spark, land, tmp_path):
     folder = land(
         checkouts=[checkout("Ada", "1:30", "soon"), checkout("Bo", "NA", None), checkout("Cy")],

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import configured, tuples
+from tillscore.audits.queries import overlapping_checkouts
 from tillscore.operators.filters import aggregate_in_store_if_any, plausibly_timed
 from tillscore.operators.joins import lookup
 from tillscore.operators.similarity import pairs_within_two_edits
@@ -73,6 +74,13 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, plan_of, how):
         assert "skew=true" in plan_of(totals)
 
 
+def test_one_shuffle_serves_to_drop_repeats_and_to_sweep_for_overlaps(spark, small_dir, plan_of):
+    plan = plan_of(overlapping_checkouts(spark, small_dir))
+    steps = re.findall("Generate stack|HashAggregate|Exchange", plan[plan.index("Window") :])
+    assert steps[::-1] == ["Exchange", "HashAggregate", "HashAggregate", "Generate stack"]
+    assert re.search(r"hashpartitioning\(store_id#\w+, staff#\w+, slot#", plan)
+
+
 def test_expanded_names_are_never_broadcast(spark, plan_of):
     texts = spark.range(3).select(F.col("id").cast("string").alias("text"))
     assert "SortMergeJoin [remnant" in plan_of(pairs_within_two_edits(texts, texts))

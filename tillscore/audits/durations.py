@@ -11,10 +11,15 @@ from tillscore.operators.joins import lookup
 from tillscore.operators.quantiles import exact_quantiles
 from tillscore.operators.sequences import WORKER
 from tillscore.operators.speed import duration_histogram
+from tillscore.operators.tuning import shuffle_tasks
 from tillscore.settings import DEFAULTS, ReportSettings
 
 SWEEP_SLOT_SECONDS = 3 * HOUR
 
+# A task of the sweep holds its rows three times: in both halves of `distinct` and in the sort.
+# It gets a third of a shuffle task's usual share, so that it needs no more memory than one.
+_SWEEP_TASKS_PER_SHUFFLE_TASK = 3
+
 # A duration is too long this many interquartile ranges above the upper quartile.
 FENCE_RANGES = 3
 FENCE_MARGIN_SECONDS = 1e-6
@@ -25,17 +30,19 @@ def simultaneous_checkouts(checkouts: DataFrame) -> DataFrame:
 
     Starts and ends are swept in time order, one slot of time per task, so a busy shared login is
     spread out. A checkout is judged in the slot where it starts, and is copied into a neighbouring
-    slot if it could overlap a checkout that starts there.
+    slot if it could overlap a checkout that starts there. Repeats of a checkout fall into the same
+    slots, so one shuffle serves both to drop them and to sweep.
     """
-    end = wall_seconds(F.col("completed_at"))
-    start = end - F.floor(F.col("seconds") + 0.5)
-    spans = plausibly_timed(checkouts).select(*WORKER, start.alias("start"), end.alias("end"))
+    length = F.floor(F.col("seconds") + 0.5)
+    start = wall_seconds(F.col("completed_at")) - length
+    spans = plausibly_timed(checkouts).select(*WORKER, start.alias("start"), length.alias("length"))
 
-    start, end = F.col("start"), F.col("end")
+    start, end = F.col("start"), F.col("start") + F.col("length")
     slots = F.sequence(_slot(start - LONGEST_PLAUSIBLE_SECONDS), _slot(end - 1))
     events = (
-        spans.distinct()
-        .withColumn("slot", F.explode(slots))
+        spans.withColumn("slot", F.explode(slots))
+        .repartition(_SWEEP_TASKS_PER_SHUFFLE_TASK * shuffle_tasks(spans), *WORKER, "slot")
+        .distinct()
         .select(*WORKER, "slot", F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)))
         .toDF(*WORKER, "slot", "at", "change")
     )
